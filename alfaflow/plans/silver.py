@@ -248,3 +248,150 @@ class Silver:
     @cached_property
     def merge_eventos(self) -> DataFrame:
         return merge_eventos(self.indicador_integrado, self.eventos_indicador)
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what each silver table holds.  The
+# raw tables are views under their own names; tests compare the DataFrame
+# builders above with these statements.
+
+def _utrim(expr: str) -> str:
+    """Unicode-whitespace trim as a DuckDB expression."""
+    ws = r"[\t\n\x0B\f\r \x85\pZ]"
+    return f"regexp_replace({expr}, '^{ws}+|{ws}+$', '', 'g')"
+
+
+def _decode(alias: str, scope: str, column: str, code: str) -> str:
+    return (f"LEFT JOIN (SELECT chave, valor FROM dicionario WHERE id_tabela = '{scope}' "
+            f"AND nome_coluna = '{column}') {alias} ON {code} = {alias}.chave")
+
+
+def _targets_sql(table: str, key_select: str, where: str) -> str:
+    parts = []
+    for year in range(2024, 2031):
+        parts.append(
+            f"SELECT TRY_CAST(ano AS BIGINT) AS ano_base, {key_select}CAST(rede AS VARCHAR) AS rede, "
+            f"TRY_CAST(taxa_alfabetizacao AS DOUBLE) AS taxa_alfabetizacao_base, "
+            f"CAST({year} AS BIGINT) AS ano_meta, CAST(meta_alfabetizacao_{year} AS DOUBLE) AS meta_taxa "
+            f"FROM {table} WHERE {where}meta_alfabetizacao_{year} IS NOT NULL")
+    return "\nUNION ALL\n".join(parts)
+
+
+_ISO_RE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?$"
+_NUM_RE = r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"
+
+# Decoded queue payloads: text fields, or _corrupt for a non-object payload.
+PAYLOAD_SQL = """
+SELECT message_id, publish_time, data,
+  CASE WHEN ok THEN json_extract_string(data, '$.tipo_evento') END AS tipo_evento,
+  CASE WHEN ok THEN json_extract_string(data, '$.id_municipio') END AS id_municipio,
+  CASE WHEN ok THEN json_extract_string(data, '$.ano') END AS ano,
+  CASE WHEN ok THEN json_extract_string(data, '$.taxa_alfabetizacao') END AS taxa_alfabetizacao,
+  CASE WHEN ok THEN json_extract_string(data, '$.timestamp_evento') END AS timestamp_evento,
+  CASE WHEN ok THEN NULL ELSE data END AS _corrupt
+FROM (SELECT *, COALESCE(CASE WHEN json_valid(data) THEN json_type(data) = 'OBJECT' END, false) AS ok
+      FROM mensagens_evento)
+"""
+
+TYPED_EVENT_SQL = f"""
+SELECT message_id, publish_time, data, id_municipio,
+  CASE WHEN regexp_matches(ano, '^-?\\d+$') THEN TRY_CAST(ano AS BIGINT) END AS ano,
+  CASE WHEN regexp_matches(taxa_alfabetizacao, '{_NUM_RE}')
+       THEN TRY_CAST(taxa_alfabetizacao AS DOUBLE) END AS taxa_alfabetizacao_evento,
+  CASE WHEN regexp_matches(timestamp_evento, '{_ISO_RE}')
+       THEN TRY_CAST(replace(replace(timestamp_evento, 'T', ' '), 'Z', '') AS TIMESTAMP) END
+       AS timestamp_evento,
+  _corrupt
+FROM payload
+"""
+
+SILVER_CTES = f"""
+payload AS ({PAYLOAD_SQL}),
+typed_event AS ({TYPED_EVENT_SQL}),
+s_dim_municipio AS (
+  SELECT DISTINCT CAST(id_municipio AS VARCHAR) AS id_municipio, {_utrim('nome')} AS nome_municipio,
+    upper({_utrim('sigla_uf')}) AS sigla_uf, {_utrim('nome_regiao')} AS nome_regiao
+  FROM diretorio_municipio WHERE id_municipio IS NOT NULL),
+s_dim_uf AS (
+  SELECT DISTINCT upper({_utrim('sigla')}) AS sigla_uf, {_utrim('nome')} AS nome_uf,
+    {_utrim('regiao')} AS nome_regiao
+  FROM diretorio_uf WHERE sigla IS NOT NULL),
+s_indicador_municipio AS (
+  SELECT TRY_CAST(d.ano AS BIGINT) AS ano, CAST(d.id_municipio AS VARCHAR) AS id_municipio,
+    COALESCE(ds.valor, CAST(d.serie AS VARCHAR)) AS serie, COALESCE(dr.valor, CAST(d.rede AS VARCHAR)) AS rede,
+    TRY_CAST(d.taxa_alfabetizacao AS DOUBLE) AS taxa_alfabetizacao,
+    TRY_CAST(d.media_portugues AS DOUBLE) AS media_portugues
+  FROM indicador_municipio d
+  {_decode('ds', 'municipio', 'serie', 'CAST(d.serie AS VARCHAR)')}
+  {_decode('dr', 'municipio', 'rede', 'CAST(d.rede AS VARCHAR)')}
+  WHERE d.id_municipio IS NOT NULL AND d.taxa_alfabetizacao IS NOT NULL),
+s_indicador_uf AS (
+  SELECT TRY_CAST(d.ano AS BIGINT) AS ano, upper({_utrim('d.sigla_uf')}) AS sigla_uf,
+    COALESCE(ds.valor, CAST(d.serie AS VARCHAR)) AS serie, COALESCE(dr.valor, CAST(d.rede AS VARCHAR)) AS rede,
+    TRY_CAST(d.taxa_alfabetizacao AS DOUBLE) AS taxa_alfabetizacao,
+    TRY_CAST(d.media_portugues AS DOUBLE) AS media_portugues
+  FROM indicador_uf d
+  {_decode('ds', 'uf', 'serie', 'CAST(d.serie AS VARCHAR)')}
+  {_decode('dr', 'uf', 'rede', 'CAST(d.rede AS VARCHAR)')}
+  WHERE d.sigla_uf IS NOT NULL AND d.taxa_alfabetizacao IS NOT NULL),
+s_metas_municipio AS (
+  {_targets_sql('meta_municipio', 'CAST(id_municipio AS VARCHAR) AS id_municipio, ', 'id_municipio IS NOT NULL AND ')}),
+s_metas_uf AS (
+  {_targets_sql('meta_uf', 'upper(' + _utrim('sigla_uf') + ') AS sigla_uf, ', 'sigla_uf IS NOT NULL AND ')}),
+s_metas_brasil AS (
+  {_targets_sql('meta_brasil', '', '')}),
+s_alunos AS (
+  SELECT TRY_CAST(d.ano AS BIGINT) AS ano, CAST(d.id_municipio AS VARCHAR) AS id_municipio,
+    CAST(d.id_escola AS VARCHAR) AS id_escola, CAST(d.id_aluno AS VARCHAR) AS id_aluno,
+    COALESCE(ds.valor, CAST(d.serie AS VARCHAR)) AS serie, COALESCE(dr.valor, CAST(d.rede AS VARCHAR)) AS rede,
+    COALESCE(dp.valor, CAST(d.presenca AS VARCHAR)) AS presenca,
+    COALESCE(da.valor, CAST(d.alfabetizado AS VARCHAR)) AS alfabetizado,
+    TRY_CAST(d.proficiencia AS DOUBLE) AS proficiencia, TRY_CAST(d.peso_aluno AS DOUBLE) AS peso_aluno
+  FROM alunos d
+  {_decode('ds', 'alunos', 'serie', 'CAST(d.serie AS VARCHAR)')}
+  {_decode('dr', 'alunos', 'rede', 'CAST(d.rede AS VARCHAR)')}
+  {_decode('dp', 'alunos', 'presenca', 'CAST(d.presenca AS VARCHAR)')}
+  {_decode('da', 'alunos', 'alfabetizado', 'CAST(d.alfabetizado AS VARCHAR)')}
+  WHERE d.id_aluno IS NOT NULL),
+s_eventos_indicador AS (
+  SELECT id_municipio, ano, taxa_alfabetizacao_evento, timestamp_evento FROM typed_event
+  WHERE id_municipio IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id_municipio, ano
+    ORDER BY timestamp_evento DESC NULLS LAST, taxa_alfabetizacao_evento DESC NULLS LAST) = 1),
+s_indicador_integrado AS (
+  SELECT i.ano, i.id_municipio, m.nome_municipio, m.sigla_uf, m.nome_regiao, i.serie, i.rede,
+    i.taxa_alfabetizacao, i.media_portugues, t.meta_taxa AS meta_taxa_ano,
+    CAST(NULL AS DOUBLE) AS taxa_evento_recente, CAST(NULL AS TIMESTAMP) AS timestamp_evento_recente
+  FROM s_indicador_municipio i
+  LEFT JOIN s_dim_municipio m ON i.id_municipio = m.id_municipio
+  LEFT JOIN s_metas_municipio t ON i.id_municipio = t.id_municipio AND i.ano = t.ano_meta
+    AND lower(i.rede) = lower(t.rede)),
+s_merge_eventos AS (
+  SELECT g.ano, g.id_municipio, g.nome_municipio, g.sigla_uf, g.nome_regiao, g.serie, g.rede,
+    g.taxa_alfabetizacao, g.media_portugues, g.meta_taxa_ano,
+    CASE WHEN e.id_municipio IS NOT NULL THEN e.taxa_alfabetizacao_evento ELSE g.taxa_evento_recente END
+      AS taxa_evento_recente,
+    CASE WHEN e.id_municipio IS NOT NULL THEN e.timestamp_evento ELSE g.timestamp_evento_recente END
+      AS timestamp_evento_recente
+  FROM s_indicador_integrado g
+  LEFT JOIN s_eventos_indicador e ON g.id_municipio = e.id_municipio AND g.ano = e.ano)
+"""
+
+
+def with_silver(select: str, extra_ctes: str = "") -> str:
+    """A statement over the silver CTEs plus optional extra CTEs."""
+    more = f",\n{extra_ctes}" if extra_ctes else ""
+    return f"WITH {SILVER_CTES}{more}\n{select}"
+
+
+DIM_MUNICIPIO_SQL = with_silver("SELECT * FROM s_dim_municipio")
+DIM_UF_SQL = with_silver("SELECT * FROM s_dim_uf")
+INDICADOR_MUNICIPIO_SQL = with_silver("SELECT * FROM s_indicador_municipio")
+INDICADOR_UF_SQL = with_silver("SELECT * FROM s_indicador_uf")
+METAS_MUNICIPIO_SQL = with_silver("SELECT * FROM s_metas_municipio")
+METAS_UF_SQL = with_silver("SELECT * FROM s_metas_uf")
+METAS_BRASIL_SQL = with_silver("SELECT * FROM s_metas_brasil")
+ALUNOS_SQL = with_silver("SELECT * FROM s_alunos")
+EVENTOS_INDICADOR_SQL = with_silver("SELECT * FROM s_eventos_indicador")
+INDICADOR_INTEGRADO_SQL = with_silver("SELECT * FROM s_indicador_integrado")
+MERGE_EVENTOS_SQL = with_silver("SELECT * FROM s_merge_eventos")
