@@ -16,7 +16,8 @@ from alfaflow.functions.parse import event_time, numeric_text, whole_number
 from alfaflow.operators.aggregates import finish_weighted_share, weighted_share_parts
 from alfaflow.operators.joins import broadcast_if_small, orphans
 from alfaflow.operators.ranking import top_k
-from alfaflow.plans.silver import typed_events
+from alfaflow.plans.gold import with_gold
+from alfaflow.plans.silver import typed_events, with_silver
 
 CODE_SCOPES = (
     ("indicador_municipio", "municipio", ("serie", "rede")),
@@ -402,3 +403,209 @@ def quarantine_bad_events(messages: DataFrame) -> DataFrame:
 def valid_messages(messages: DataFrame) -> DataFrame:
     """Messages that pass every test, unchanged."""
     return classify_messages(messages).where(F.col("motivo").isNull()).select(*messages.columns)
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the analyses.
+
+_SHARE = ("CASE WHEN sum(peso_aluno) IS NULL OR sum(peso_aluno) = 0 THEN NULL ELSE 100.0 * "
+          "COALESCE(sum(CASE WHEN proficiencia >= 743 AND NOT isnan(proficiencia) THEN peso_aluno END), 0)"
+          " / sum(peso_aluno) END")
+
+DUPLICATE_STUDENT_KEYS_SQL = with_silver("""
+SELECT ano, id_aluno, CAST(sum(n) AS BIGINT) AS copias, CAST(count(*) AS BIGINT) AS versoes
+FROM (SELECT ano, id_municipio, id_escola, id_aluno, serie, rede, presenca, alfabetizado, proficiencia,
+        peso_aluno, count(*) AS n FROM s_alunos GROUP BY ALL)
+GROUP BY ano, id_aluno HAVING sum(n) > 1""")
+
+ORPHAN_INDICATOR_SQL = with_silver("""
+SELECT id_municipio, CAST(count(*) AS BIGINT) AS linhas, CAST(count(DISTINCT ano) AS BIGINT) AS anos
+FROM s_indicador_municipio i
+WHERE NOT EXISTS (SELECT 1 FROM s_dim_municipio m WHERE m.id_municipio = i.id_municipio)
+GROUP BY id_municipio""")
+
+ORPHAN_STUDENT_SQL = with_silver("""
+SELECT id_municipio, CAST(count(*) AS BIGINT) AS alunos, CAST(count(DISTINCT id_escola) AS BIGINT) AS escolas
+FROM s_alunos a
+WHERE NOT EXISTS (SELECT 1 FROM s_dim_municipio m WHERE m.id_municipio = a.id_municipio)
+GROUP BY id_municipio""")
+
+ORPHAN_EVENT_SQL = with_silver("""
+SELECT id_municipio, CAST(count(*) AS BIGINT) AS chaves FROM s_eventos_indicador e
+WHERE NOT EXISTS (SELECT 1 FROM s_dim_municipio m WHERE m.id_municipio = e.id_municipio)
+GROUP BY id_municipio""")
+
+UNDECODED_CODES_SQL = """
+WITH codes AS (
+  SELECT 'municipio' AS id_tabela, 'serie' AS nome_coluna, CAST(serie AS VARCHAR) AS chave FROM indicador_municipio
+  UNION ALL SELECT 'municipio', 'rede', CAST(rede AS VARCHAR) FROM indicador_municipio
+  UNION ALL SELECT 'uf', 'serie', CAST(serie AS VARCHAR) FROM indicador_uf
+  UNION ALL SELECT 'uf', 'rede', CAST(rede AS VARCHAR) FROM indicador_uf
+  UNION ALL SELECT 'alunos', 'serie', CAST(serie AS VARCHAR) FROM alunos
+  UNION ALL SELECT 'alunos', 'rede', CAST(rede AS VARCHAR) FROM alunos
+  UNION ALL SELECT 'alunos', 'presenca', CAST(presenca AS VARCHAR) FROM alunos
+  UNION ALL SELECT 'alunos', 'alfabetizado', CAST(alfabetizado AS VARCHAR) FROM alunos)
+SELECT id_tabela, nome_coluna, chave, CAST(count(*) AS BIGINT) AS linhas FROM codes c
+WHERE chave IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM dicionario d WHERE d.id_tabela = c.id_tabela AND d.nome_coluna = c.nome_coluna
+    AND d.chave = c.chave)
+GROUP BY ALL"""
+
+DIMENSION_NAME_CONFLICTS_SQL = with_silver("""
+SELECT id_municipio, CAST(count(*) AS BIGINT) AS variantes,
+  list_sort(list_distinct(list(nome_municipio))) AS nomes
+FROM s_dim_municipio GROUP BY id_municipio HAVING count(*) > 1""")
+
+DICTIONARY_KEY_REPEATS_SQL = """
+SELECT id_tabela, nome_coluna, chave, CAST(count(*) AS BIGINT) AS listagens,
+  CAST(count(DISTINCT valor) AS BIGINT) AS valores
+FROM dicionario GROUP BY ALL HAVING count(*) > 1"""
+
+TARGET_VINTAGE_CONFLICTS_SQL = with_silver("""
+SELECT id_municipio, lower(rede) AS rede, ano_meta, CAST(count(DISTINCT ano_base) AS BIGINT) AS vintages,
+  min(meta_taxa) AS meta_min, max(meta_taxa) AS meta_max,
+  -max((ano_base, -meta_taxa))[2] AS meta_recente
+FROM s_metas_municipio WHERE meta_taxa IS NOT NULL AND NOT isnan(meta_taxa)
+GROUP BY id_municipio, lower(rede), ano_meta HAVING count(DISTINCT meta_taxa) > 1""")
+
+UNMATCHED_TARGET_NETWORKS_SQL = with_silver("""
+SELECT 'municipio' AS nivel, rede, CAST(count(*) AS BIGINT) AS linhas,
+  (SELECT list_sort(list_distinct(list(lower(rede)))) FROM s_metas_municipio) AS rotulos_meta
+FROM s_indicador_municipio i WHERE NOT EXISTS (
+  SELECT 1 FROM s_metas_municipio t WHERE t.id_municipio = i.id_municipio AND t.ano_meta = i.ano
+    AND lower(t.rede) = lower(i.rede))
+GROUP BY rede
+UNION ALL
+SELECT 'uf', rede, CAST(count(*) AS BIGINT),
+  (SELECT list_sort(list_distinct(list(lower(rede)))) FROM s_metas_uf)
+FROM s_indicador_uf i WHERE NOT EXISTS (
+  SELECT 1 FROM s_metas_uf t WHERE t.sigla_uf = i.sigla_uf AND t.ano_meta = i.ano
+    AND lower(t.rede) = lower(i.rede))
+GROUP BY rede""")
+
+INTEGRATED_LATEST_VINTAGE_SQL = with_silver("""
+SELECT i.ano, i.id_municipio, m.nome_municipio, m.sigla_uf, m.nome_regiao, i.serie, i.rede,
+  i.taxa_alfabetizacao, i.media_portugues, t.meta_taxa AS meta_taxa_ano,
+  CAST(NULL AS DOUBLE) AS taxa_evento_recente, CAST(NULL AS TIMESTAMP) AS timestamp_evento_recente
+FROM s_indicador_municipio i
+LEFT JOIN s_dim_municipio m ON i.id_municipio = m.id_municipio
+LEFT JOIN newest t ON i.id_municipio = t.id_municipio AND i.ano = t.ano_meta AND lower(i.rede) = t.rede""",
+"""newest AS (
+  SELECT DISTINCT id_municipio, ano_meta, lower(rede) AS rede, meta_taxa FROM s_metas_municipio t
+  WHERE ano_base = (SELECT max(ano_base) FROM s_metas_municipio u WHERE u.id_municipio = t.id_municipio
+    AND u.ano_meta = t.ano_meta AND lower(u.rede) = lower(t.rede)))""")
+
+ATTAINMENT_SHARE_SQL = with_gold("""
+SELECT sigla_uf, ano, rede, CAST(count(atingiu_meta) AS BIGINT) AS comparados,
+  CAST(count_if(atingiu_meta) AS BIGINT) AS atingiram,
+  CASE WHEN count(atingiu_meta) = 0 THEN NULL ELSE 100.0 * count_if(atingiu_meta) / count(atingiu_meta) END
+    AS pct_atingiram,
+  avg(CASE WHEN NOT isnan(gap_pontos) THEN gap_pontos END) AS gap_medio
+FROM g_meta_vs_resultado WHERE nivel = 'municipio' GROUP BY sigla_uf, ano, rede""")
+
+PROFICIENCY_BY_STATE_SQL = with_silver(f"""
+SELECT 'uf' AS nivel, sigla_uf, ano, rede, CAST(count(*) AS BIGINT) AS alunos_avaliados,
+  avg(proficiencia) AS proficiencia_media, {_SHARE} AS pct_acima_corte_743
+FROM joined GROUP BY sigla_uf, ano, rede
+UNION ALL
+SELECT 'brasil', CAST(NULL AS VARCHAR), ano, rede, CAST(count(*) AS BIGINT), avg(proficiencia), {_SHARE}
+FROM joined GROUP BY ano, rede""",
+"""joined AS (SELECT a.*, m.sigla_uf FROM s_alunos a LEFT JOIN s_dim_municipio m
+  ON a.id_municipio = m.id_municipio WHERE a.proficiencia IS NOT NULL)""")
+
+MICRODATA_VS_REPORTED_SQL = with_gold("""
+SELECT i.ano, i.id_municipio, i.rede, i.taxa_alfabetizacao AS taxa_reportada,
+  p.pct_acima_corte_743 AS taxa_microdados, p.alunos_avaliados,
+  p.pct_acima_corte_743 - i.taxa_alfabetizacao AS diferenca
+FROM s_indicador_municipio i JOIN g_proficiencia_municipio p
+  ON i.id_municipio = p.id_municipio AND i.ano = p.ano AND i.rede = p.rede""")
+
+SCHOOL_PROFICIENCY_SQL = with_silver(f"""
+SELECT ano, id_municipio, id_escola, CAST(count(*) AS BIGINT) AS alunos_avaliados,
+  avg(proficiencia) AS proficiencia_media, {_SHARE} AS pct_acima_corte_743
+FROM s_alunos WHERE proficiencia IS NOT NULL GROUP BY ano, id_municipio, id_escola""")
+
+PARTICIPATION_SQL = """
+SELECT ano, id_municipio, rede, CAST(count(*) AS BIGINT) AS alunos,
+  CAST(count_if(presenca = '1') AS BIGINT) AS presentes, CAST(count(proficiencia) AS BIGINT) AS avaliados,
+  100.0 * count_if(presenca = '1') / count(*) AS taxa_presenca,
+  100.0 * count(proficiencia) / count(*) AS taxa_avaliacao
+FROM alunos WHERE id_aluno IS NOT NULL GROUP BY ano, id_municipio, rede"""
+
+NETWORK_INEQUALITY_SQL = with_silver("""
+SELECT sigla_uf, ano, pct_privada, pct_municipal, pct_privada - pct_municipal AS diferenca FROM (
+  SELECT sigla_uf, ano,
+    CASE WHEN sum(CASE WHEN rede = '4' THEN peso_aluno END) IS NULL
+           OR sum(CASE WHEN rede = '4' THEN peso_aluno END) = 0 THEN NULL
+         ELSE 100.0 * COALESCE(sum(CASE WHEN rede = '4' AND proficiencia >= 743 AND NOT isnan(proficiencia)
+           THEN peso_aluno END), 0) / sum(CASE WHEN rede = '4' THEN peso_aluno END) END AS pct_privada,
+    CASE WHEN sum(CASE WHEN rede = '3' THEN peso_aluno END) IS NULL
+           OR sum(CASE WHEN rede = '3' THEN peso_aluno END) = 0 THEN NULL
+         ELSE 100.0 * COALESCE(sum(CASE WHEN rede = '3' AND proficiencia >= 743 AND NOT isnan(proficiencia)
+           THEN peso_aluno END), 0) / sum(CASE WHEN rede = '3' THEN peso_aluno END) END AS pct_municipal
+  FROM (SELECT a.*, m.sigla_uf FROM alunos a LEFT JOIN s_dim_municipio m ON a.id_municipio = m.id_municipio
+        WHERE a.id_aluno IS NOT NULL AND a.proficiencia IS NOT NULL AND a.rede IN ('3', '4'))
+  GROUP BY sigla_uf, ano)""")
+
+_YEARLY = """yearly AS (
+  SELECT id_municipio, serie, rede, ano,
+    avg(CASE WHEN NOT isnan(taxa_alfabetizacao) THEN taxa_alfabetizacao END) AS taxa
+  FROM s_indicador_municipio WHERE ano IS NOT NULL GROUP BY id_municipio, serie, rede, ano
+  HAVING avg(CASE WHEN NOT isnan(taxa_alfabetizacao) THEN taxa_alfabetizacao END) IS NOT NULL),
+changes AS (
+  SELECT * FROM (SELECT id_municipio, serie, rede, ano, taxa,
+    lag(ano) OVER w AS ano_anterior, lag(taxa) OVER w AS taxa_anterior
+    FROM yearly WINDOW w AS (PARTITION BY id_municipio, serie, rede ORDER BY ano))
+  WHERE ano_anterior IS NOT NULL)"""
+
+RATE_CHANGE_SQL = with_silver("""
+SELECT id_municipio, serie, rede, ano, taxa, ano_anterior, taxa_anterior, taxa - taxa_anterior AS variacao
+FROM changes""", _YEARLY)
+
+TOP_IMPROVING_SQL = with_silver("""
+SELECT c.id_municipio, n.nome_municipio, n.sigla_uf, c.serie, c.rede, c.ano, c.taxa - c.taxa_anterior AS variacao
+FROM changes c LEFT JOIN (SELECT id_municipio, min(nome_municipio) AS nome_municipio, min(sigla_uf) AS sigla_uf
+  FROM s_dim_municipio GROUP BY id_municipio) n ON c.id_municipio = n.id_municipio
+ORDER BY variacao DESC NULLS LAST, c.id_municipio NULLS FIRST, c.serie NULLS FIRST, c.rede NULLS FIRST, c.ano
+LIMIT 20""", _YEARLY)
+
+PROJECTED_2030_SQL = with_silver("""
+SELECT f.id_municipio, f.serie, f.rede, f.anos, f.inclinacao, f.projecao_2030, g.meta_2030,
+  CASE WHEN g.meta_2030 IS NULL OR f.projecao_2030 IS NULL THEN NULL
+       WHEN isnan(g.meta_2030) OR isnan(f.projecao_2030) THEN false
+       ELSE f.projecao_2030 < g.meta_2030 END AS em_risco
+FROM (SELECT id_municipio, serie, rede, CAST(count(*) AS BIGINT) AS anos,
+        regr_slope(taxa, ano - 2030) AS inclinacao, regr_intercept(taxa, ano - 2030) AS projecao_2030
+      FROM yearly GROUP BY id_municipio, serie, rede HAVING count(*) >= 2) f
+LEFT JOIN (SELECT id_municipio, lower(rede) AS rede, -max((ano_base, -meta_taxa))[2] AS meta_2030
+           FROM s_metas_municipio WHERE ano_meta = 2030 GROUP BY id_municipio, lower(rede)) g
+  ON f.id_municipio = g.id_municipio AND lower(f.rede) = g.rede""", _YEARLY)
+
+EVENT_VS_OFFICIAL_SQL = with_silver("""
+SELECT *, taxa_evento - taxa_oficial AS diferenca FROM (
+  SELECT DISTINCT i.ano, i.id_municipio, i.serie, i.rede, i.taxa_alfabetizacao AS taxa_oficial,
+    e.taxa_alfabetizacao_evento AS taxa_evento, e.timestamp_evento
+  FROM s_indicador_municipio i JOIN s_eventos_indicador e ON i.id_municipio = e.id_municipio AND i.ano = e.ano)""")
+
+LATE_EVENT_SQL = with_silver("""
+SELECT id_municipio, ano, CAST(count(*) AS BIGINT) AS eventos, CAST(count(lag_us) AS BIGINT) AS atrasados,
+  max(lag_us) / 1000000.0 AS atraso_max_s
+FROM (SELECT id_municipio, ano,
+        CASE WHEN prev > timestamp_evento THEN epoch_us(prev) - epoch_us(timestamp_evento) END AS lag_us
+      FROM (SELECT *, max(timestamp_evento) OVER (PARTITION BY id_municipio, ano ORDER BY message_id
+              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+            FROM (SELECT DISTINCT message_id, id_municipio, ano, timestamp_evento FROM typed_event
+                  WHERE id_municipio IS NOT NULL AND timestamp_evento IS NOT NULL)))
+GROUP BY id_municipio, ano""")
+
+QUARANTINE_SQL = with_silver("""
+SELECT message_id, publish_time, motivo, data FROM (
+  SELECT DISTINCT p.message_id, p.publish_time, p.data,
+    CASE WHEN p._corrupt IS NOT NULL THEN 'json_invalido'
+         WHEN p.id_municipio IS NULL THEN 'sem_municipio'
+         WHEN t.ano IS NULL THEN 'ano_invalido'
+         WHEN t.taxa_alfabetizacao_evento IS NULL OR isnan(t.taxa_alfabetizacao_evento)
+           OR t.taxa_alfabetizacao_evento < 0 OR t.taxa_alfabetizacao_evento > 100 THEN 'taxa_invalida'
+         WHEN t.timestamp_evento IS NULL THEN 'horario_invalido' END AS motivo
+  FROM payload p JOIN typed_event t ON p.message_id = t.message_id AND p.data = t.data)
+WHERE motivo IS NOT NULL""")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from alfaflow.functions.numeric import half_away_round
 from alfaflow.operators.joins import rows_at_max
 from alfaflow.operators.ranking import top_k
+from alfaflow.plans.silver import nan_test
 
 RECENT_WINDOW = "INTERVAL 5 MINUTES"
 
@@ -102,3 +103,55 @@ def run_health_daily(runs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("execucoes"),
         F.count_if(F.coalesce(F.col("__failed"), F.lit(False))).cast("bigint").alias("execucoes_com_falha"),
         F.sum("__total").alias("duracao_total_s")))
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw logs.
+
+def _round1(x: str) -> str:
+    return nan_test(f"CASE WHEN isnan({x}) THEN {x} ELSE sign({x}) * floor(abs({x}) * 10 + 0.5) / 10 + 0.0 END")
+
+
+LATEST_QUALITY_SQL = """
+SELECT regra, tabela, status, registros_afetados, detalhe FROM log_qualidade
+WHERE data_execucao = (SELECT max(data_execucao) FROM log_qualidade)
+   OR data_execucao >= CAST(now() AS TIMESTAMP) - INTERVAL 5 MINUTES
+ORDER BY status DESC, regra"""
+
+STAGE_LATENCY_SQL = f"""
+SELECT etapa, CAST(count(*) AS BIGINT) AS execucoes,
+  {_round1('avg(duracao_segundos)')} AS duracao_media_s,
+  {_round1('max(duracao_segundos)')} AS duracao_maxima_s,
+  CAST(count_if(status = 'FALHA') AS BIGINT) AS falhas
+FROM log_execucoes GROUP BY etapa ORDER BY duracao_media_s DESC"""
+
+QUALITY_INCIDENTS_SQL = """
+SELECT CAST(data_execucao AS DATE) AS dia, regra, tabela, status, registros_afetados
+FROM log_qualidade WHERE status <> 'OK'
+ORDER BY data_execucao DESC, regra, tabela LIMIT 20"""
+
+LAST_RUN_SQL = """
+SELECT etapa, status, duracao_segundos FROM log_execucoes
+WHERE id_execucao = (SELECT max(id_execucao) FROM log_execucoes)
+ORDER BY inicio, etapa"""
+
+RUN_SUMMARY_SQL = """
+SELECT id_execucao, CAST(count(DISTINCT etapa) AS BIGINT) AS etapas, sum(duracao_segundos) AS duracao_total_s,
+  COALESCE(bool_or(status = 'FALHA'), false) AS falhou, arg_max(etapa, inicio) AS ultima_etapa,
+  max(inicio) AS fim
+FROM (SELECT DISTINCT * FROM log_execucoes) GROUP BY id_execucao"""
+
+QUALITY_RULE_HISTORY_SQL = """
+SELECT regra, tabela, detalhe, CAST(count(*) AS BIGINT) AS execucoes,
+  CAST(count_if(status IS NULL OR status <> 'OK') AS BIGINT) AS nao_ok,
+  max(data_execucao) AS ultima_execucao,
+  arg_max(status, (data_execucao, status, registros_afetados)) AS ultimo_status,
+  CAST(arg_max(registros_afetados, (data_execucao, status, registros_afetados)) AS BIGINT) AS ultimos_registros
+FROM log_qualidade GROUP BY regra, tabela, detalhe"""
+
+RUN_HEALTH_DAILY_SQL = """
+SELECT try_strptime(substr(id_execucao, 1, 8), '%Y%m%d')::DATE AS dia, CAST(count(*) AS BIGINT) AS execucoes,
+  CAST(count_if(failed) AS BIGINT) AS execucoes_com_falha, sum(total) AS duracao_total_s
+FROM (SELECT id_execucao, COALESCE(bool_or(status = 'FALHA'), false) AS failed, sum(duracao_segundos) AS total
+      FROM (SELECT DISTINCT * FROM log_execucoes) GROUP BY id_execucao)
+GROUP BY 1"""

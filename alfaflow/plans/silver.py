@@ -378,10 +378,32 @@ s_merge_eventos AS (
 """
 
 
+def nan_test(sql: str) -> str:
+    """Rewrite every ``isnan(x)`` as a text test of ``x``.
+
+    DuckDB can fold ``isnan`` to false from Parquet column statistics even
+    when the column holds NaN; comparing the value's text form is immune.
+    """
+    out, i = [], 0
+    while True:
+        j = sql.find("isnan(", i)
+        if j < 0:
+            out.append(sql[i:])
+            return "".join(out)
+        out.append(sql[i:j])
+        depth, k = 1, j + len("isnan(")
+        while depth:
+            depth += {"(": 1, ")": -1}.get(sql[k], 0)
+            k += 1
+        inner = nan_test(sql[j + len("isnan("):k - 1])
+        out.append(f"(CAST(({inner}) AS VARCHAR) IN ('nan', '-nan'))")
+        i = k
+
+
 def with_silver(select: str, extra_ctes: str = "") -> str:
     """A statement over the silver CTEs plus optional extra CTEs."""
     more = f",\n{extra_ctes}" if extra_ctes else ""
-    return f"WITH {SILVER_CTES}{more}\n{select}"
+    return nan_test(f"WITH {SILVER_CTES}{more}\n{select}")
 
 
 DIM_MUNICIPIO_SQL = with_silver("SELECT * FROM s_dim_municipio")
