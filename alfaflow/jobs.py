@@ -307,3 +307,113 @@ def approx_proficiency_quantiles_by_municipality(spark: SparkSession, source_dir
 def approx_distinct_students_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _silver(spark, source_dir)
     return approx.distinct_students_by_state(s.alunos, s.dim_municipio)
+
+
+# ------------------------------------------------------- sources and layers
+
+def _lake(spark: SparkSession, source_dir: str, area: str = "") -> "Lake":
+    from alfaflow.plans.layers import Lake
+    from alfaflow.session import lake_root, source_key
+    root = f"{lake_root(spark)}/{source_key(source_dir)}"
+    return Lake(f"{root}/{area}" if area else root)
+
+
+def land_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    from alfaflow.sources.landing import land_source_tables as land
+    return land(spark, source_dir, _lake(spark, source_dir).landing)
+
+
+def bronze_snapshot_load(spark: SparkSession, source_dir: str, day=None) -> DataFrame:
+    import datetime as dt
+    from alfaflow.schemas import BATCH_TABLES, RAW_SCHEMAS
+    from alfaflow.sources.snapshots import snapshot_and_load
+    lake = _lake(spark, source_dir)
+    day = day or dt.datetime.now(dt.timezone.utc).date()
+    inputs = {t: _raw(spark, source_dir).path(t) for t in BATCH_TABLES}
+    return snapshot_and_load(spark, inputs, RAW_SCHEMAS, lake.snapshots, lake.bronze, day, BATCH_TABLES)
+
+
+def _build_silver(spark: SparkSession, source_dir: str):
+    from alfaflow.plans.layers import build_silver, queue_or_empty
+    from alfaflow.plans.silver import typed_events
+    from alfaflow.functions.events import decode_messages
+    raw = _raw(spark, source_dir)
+    lake = _lake(spark, source_dir)
+    events = typed_events(decode_messages(queue_or_empty(spark, raw)))
+    return lake, build_silver(spark, raw, lake.silver, typed_events=events)
+
+
+def silver_layer_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _build_silver(spark, source_dir)[1]
+
+
+def gold_layer_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    from alfaflow.plans.layers import build_gold
+    lake, _ = _build_silver(spark, source_dir)
+    return build_gold(spark, lake.silver, lake.gold)
+
+
+def quality_checks_run(spark: SparkSession, source_dir: str, now=None) -> DataFrame:
+    from alfaflow.plans.layers import run_quality
+    lake, _ = _build_silver(spark, source_dir)
+    return run_quality(spark, lake.silver, lake.quality_log, now=now)
+
+
+def full_refresh_run(spark: SparkSession, source_dir: str, start=None,
+                     skip_extract: bool = False) -> DataFrame:
+    from alfaflow.plans.layers import full_refresh
+    return full_refresh(spark, source_dir, _lake(spark, source_dir, "full_refresh"),
+                        start=start, skip_extract=skip_extract)
+
+
+# ----------------------------------------------------------------- streams
+
+def _stream_area(spark: SparkSession, source_dir: str, name: str) -> str:
+    return f"{_lake(spark, source_dir).root}/streams/{name}"
+
+
+def _queue(spark: SparkSession, source_dir: str):
+    from alfaflow.streaming.source import queue_stream
+    return queue_stream(spark, _raw(spark, source_dir).path("mensagens_evento"))
+
+
+def event_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    from alfaflow.streaming import jobs as streams
+    area = _stream_area(spark, source_dir, "event_stream_ingest")
+    lake = _lake(spark, source_dir)
+    bronze = lake.path("bronze", "eventos_indicador")
+    streams.land_events(_queue(spark, source_dir), f"{lake.root}/lake/eventos_indicador", bronze,
+                        f"{area}/checkpoint")
+    return streams.read_bronze_events(spark, bronze)
+
+
+def stream_latest_event(spark: SparkSession, source_dir: str) -> DataFrame:
+    from alfaflow.streaming import jobs as streams
+    area = _stream_area(spark, source_dir, "stream_latest_event")
+    streams.maintain_latest_events(_queue(spark, source_dir), f"{area}/table", f"{area}/checkpoint")
+    return streams.read_latest_events(spark, f"{area}/table")
+
+
+def stream_merge_integrated(spark: SparkSession, source_dir: str) -> DataFrame:
+    from alfaflow.schemas import INTEGRATED_COLUMNS
+    from alfaflow.streaming import jobs as streams
+    from alfaflow.streaming.source import read_latest
+    area = _stream_area(spark, source_dir, "stream_merge_integrated")
+    integrated = _silver(spark, source_dir).indicador_integrado
+    streams.merge_stream_into_integrated(_queue(spark, source_dir), integrated, f"{area}/eventos",
+                                         f"{area}/integrado", f"{area}/checkpoint")
+    return read_latest(spark, f"{area}/integrado", integrated.schema).select(*INTEGRATED_COLUMNS)
+
+
+def dedup_redelivered_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    from alfaflow.streaming import jobs as streams
+    area = _stream_area(spark, source_dir, "dedup_redelivered_messages")
+    streams.deduplicate_messages(_queue(spark, source_dir), f"{area}/entregas", f"{area}/checkpoint")
+    return streams.read_deduplicated(spark, f"{area}/entregas")
+
+
+def event_counts_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    from alfaflow.streaming import jobs as streams
+    area = _stream_area(spark, source_dir, "event_counts_hourly")
+    streams.hourly_counts(_queue(spark, source_dir), f"{area}/contagens", f"{area}/checkpoint")
+    return streams.read_hourly(spark, f"{area}/contagens")

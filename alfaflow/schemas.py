@@ -47,3 +47,33 @@ INTEGRATED_COLUMNS = (
     "taxa_alfabetizacao", "media_portugues", "meta_taxa_ano",
     "taxa_evento_recente", "timestamp_evento_recente",
 )
+
+
+def _targets() -> list[tuple[str, T.DataType]]:
+    return [(c, D) for c in TARGET_COLUMNS]
+
+
+def _levels() -> list[tuple[str, T.DataType]]:
+    return [(c, D) for c in LEVEL_COLUMNS]
+
+
+# Declared schemas of the nine raw batch tables; every column is nullable.
+RAW_SCHEMAS = {
+    "diretorio_municipio": _struct(("id_municipio", S), ("nome", S), ("sigla_uf", S), ("nome_regiao", S)),
+    "diretorio_uf": _struct(("sigla", S), ("nome", S), ("regiao", S)),
+    "dicionario": _struct(("id_tabela", S), ("nome_coluna", S), ("chave", S), ("cobertura_temporal", S),
+                          ("valor", S)),
+    "indicador_municipio": _struct(("ano", L), ("id_municipio", S), ("serie", S), ("rede", S),
+                                   ("taxa_alfabetizacao", D), ("media_portugues", D), *_levels()),
+    "indicador_uf": _struct(("ano", L), ("sigla_uf", S), ("serie", S), ("rede", S),
+                            ("taxa_alfabetizacao", D), ("media_portugues", D), *_levels()),
+    "meta_municipio": _struct(("ano", L), ("id_municipio", S), ("rede", S), ("taxa_alfabetizacao", D),
+                              *_targets(), ("nivel_alfabetizacao", L), ("percentual_participacao", D)),
+    "meta_uf": _struct(("ano", L), ("sigla_uf", S), ("rede", S), ("taxa_alfabetizacao", D), *_targets(),
+                       ("percentual_participacao", D)),
+    "meta_brasil": _struct(("ano", L), ("rede", S), ("taxa_alfabetizacao", D), *_targets(),
+                           ("percentual_participacao", D)),
+    "alunos": _struct(("ano", L), ("id_municipio", S), ("id_escola", S), ("id_aluno", S), ("caderno", S),
+                      ("serie", S), ("rede", S), ("presenca", S), ("preenchimento_caderno", S),
+                      ("alfabetizado", S), ("proficiencia", D), ("peso_aluno", D)),
+}

@@ -21,8 +21,8 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-LAKE_DIR_KEY = "alfaflow.lake.dir"
-BROADCAST_ROWS_KEY = "alfaflow.broadcast.maxRows"
+LAKE_DIR_KEY = "spark.alfaflow.lake.dir"
+BROADCAST_ROWS_KEY = "spark.alfaflow.broadcast.maxRows"
 
 
 def build_session(app_name: str = "alfaflow", master: str | None = None,
@@ -39,7 +39,7 @@ def build_session(app_name: str = "alfaflow", master: str | None = None,
 def lake_root(spark: SparkSession) -> str:
     """Root folder of the lake (landing, bronze, silver, gold, logs).
 
-    Taken from ``alfaflow.lake.dir`` when set, else a folder below
+    Taken from ``spark.alfaflow.lake.dir`` when set, else a folder below
     ``spark.sql.warehouse.dir``, which on a cluster names shared storage.
     """
     configured = spark.conf.get(LAKE_DIR_KEY, None)

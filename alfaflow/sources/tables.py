@@ -76,14 +76,16 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def replace_table_clustered(df: DataFrame, path: str, by: Sequence[str]) -> None:
+def replace_table_clustered(df: DataFrame, path: str, by: Sequence[str],
+                            spread: Sequence[str] = ()) -> None:
     """Full refresh with rows range-partitioned and sorted on ``by``.
 
     Each output file then covers a narrow key range, so readers filtering on
     the leading key skip most row groups through Parquet min/max statistics.
-    The number of ranges follows ``spark.sql.shuffle.partitions`` and AQE.
+    ``spread`` adds trailing range keys so a key holding a large share of
+    the rows is cut across several files and writer tasks instead of one.
     """
-    cols = [F.col(c) for c in by]
+    cols = [F.col(c) for c in (*by, *spread)]
     df.repartitionByRange(*cols).sortWithinPartitions(*cols).write.mode("overwrite").parquet(path)
 
 
