@@ -417,3 +417,24 @@ def event_counts_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     area = _stream_area(spark, source_dir, "event_counts_hourly")
     streams.hourly_counts(_queue(spark, source_dir), f"{area}/contagens", f"{area}/checkpoint")
     return streams.read_hourly(spark, f"{area}/contagens")
+
+
+# ---------------------------------------------------------------- models
+
+def cluster_municipality_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    from alfaflow.plans import modeling
+    s = _silver(spark, source_dir)
+    return modeling.cluster_municipality_profiles(s.indicador_municipio, s.alunos)
+
+
+def forecast_municipal_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    from alfaflow.plans import modeling
+    s = _silver(spark, source_dir)
+    return modeling.forecast_municipal_rate(s.indicador_municipio, s.alunos, s.dim_municipio)
+
+
+def risk_of_missing_2030_target(spark: SparkSession, source_dir: str) -> DataFrame:
+    from alfaflow.plans import modeling
+    s = _silver(spark, source_dir)
+    return modeling.risk_of_missing_2030_target(s.indicador_municipio, s.alunos, s.dim_municipio,
+                                                s.metas_municipio)
