@@ -1,6 +1,7 @@
 """Reusable DataFrame operators with no domain names in them."""
 
 from alfaflow.operators.joins import (
+    all_fit_broadcast,
     broadcast_if_small,
     enrich,
     merge_update,
@@ -19,6 +20,7 @@ from alfaflow.operators.aggregates import (
 )
 
 __all__ = [
+    "all_fit_broadcast",
     "broadcast_if_small",
     "enrich",
     "merge_update",

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from alfaflow.functions.events import decode_messages
+from alfaflow.operators.joins import all_fit_broadcast
 from alfaflow.plans import gold as gold_plans
 from alfaflow.plans import quality as quality_plans
 from alfaflow.plans import silver as silver_plans
@@ -70,8 +72,15 @@ class StoredSilver:
     def __init__(self, spark: SparkSession, silver_dir: str):
         self.tables = TableSource(spark, silver_dir, suffix="")
 
+    @cached_property
+    def small_fit(self) -> bool:
+        """One bounded count proving the stored dimensions and targets fit
+        the broadcast limit."""
+        return all_fit_broadcast([(self.tables.read(n), 1) for n in
+                                  ("dim_municipio", "dim_uf", "metas_municipio", "metas_uf", "metas_brasil")])
+
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name == "tables":
+        if name.startswith("_") or name in ("tables", "small_fit"):
             raise AttributeError(name)
         stored = "indicador_integrado" if name == "merge_eventos" else name
         return self.tables.read(stored)
@@ -108,7 +117,7 @@ def build_silver(spark: SparkSession, raw, silver_dir: str,
     replace_table(events, out.path("eventos_indicador"))
     stored = StoredSilver(spark, silver_dir)
     integrated = silver_plans.indicador_integrado(stored.indicador_municipio, stored.dim_municipio,
-                                                  stored.metas_municipio)
+                                                  stored.metas_municipio, stored.small_fit)
     merged = silver_plans.merge_eventos(integrated, stored.eventos_indicador)
     replace_table_clustered(merged, out.path("indicador_integrado"), ["sigla_uf", "id_municipio"])
     return out.read("indicador_integrado")

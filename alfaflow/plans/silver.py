@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from alfaflow.functions.events import decode_messages, typed_event_columns
 from alfaflow.functions.text import clean_code, unicode_trim
 from alfaflow.operators.decode import decode_codes
-from alfaflow.operators.joins import broadcast_if_small, merge_update
+from alfaflow.operators.joins import all_fit_broadcast, broadcast_if_small, merge_update
 from alfaflow.operators.ranking import latest_per_key
 from alfaflow.operators.reshape import require_not_null, unpivot_years
 from alfaflow.schemas import INTEGRATED_COLUMNS, TARGET_COLUMNS
@@ -41,7 +41,7 @@ def dim_uf(diretorio_uf: DataFrame) -> DataFrame:
             .distinct())
 
 
-def indicador_municipio(raw: DataFrame, dicionario: DataFrame) -> DataFrame:
+def indicador_municipio(raw: DataFrame, dicionario: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """Municipal indicator rows with id and rate present (tested on the raw
     values, so unparseable rates survive as NULL), grade and network decoded
     in scope ``municipio`` and measures typed."""
@@ -54,10 +54,10 @@ def indicador_municipio(raw: DataFrame, dicionario: DataFrame) -> DataFrame:
         F.col("taxa_alfabetizacao").try_cast("double").alias("taxa_alfabetizacao"),
         F.col("media_portugues").try_cast("double").alias("media_portugues"),
     )
-    return decode_codes(typed, dicionario, "municipio", ["serie", "rede"])
+    return decode_codes(typed, dicionario, "municipio", ["serie", "rede"], broadcast)
 
 
-def indicador_uf(raw: DataFrame, dicionario: DataFrame) -> DataFrame:
+def indicador_uf(raw: DataFrame, dicionario: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """State indicator rows with code and rate present, code normalised,
     grade and network decoded in scope ``uf`` and measures typed."""
     kept = require_not_null(raw, ["sigla_uf", "taxa_alfabetizacao"])
@@ -69,7 +69,7 @@ def indicador_uf(raw: DataFrame, dicionario: DataFrame) -> DataFrame:
         F.col("taxa_alfabetizacao").try_cast("double").alias("taxa_alfabetizacao"),
         F.col("media_portugues").try_cast("double").alias("media_portugues"),
     )
-    return decode_codes(typed, dicionario, "uf", ["serie", "rede"])
+    return decode_codes(typed, dicionario, "uf", ["serie", "rede"], broadcast)
 
 
 def _targets_long(raw: DataFrame, keys: list) -> DataFrame:
@@ -96,7 +96,7 @@ def metas_brasil(raw: DataFrame) -> DataFrame:
     return _targets_long(raw, [])
 
 
-def alunos(raw: DataFrame, dicionario: DataFrame) -> DataFrame:
+def alunos(raw: DataFrame, dicionario: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """Student microdata with a student id, four codes decoded in scope
     ``alunos``; absent and unscored students are kept.  Only map-side
     broadcast joins: the microdata is never shuffled here."""
@@ -113,7 +113,7 @@ def alunos(raw: DataFrame, dicionario: DataFrame) -> DataFrame:
         F.col("proficiencia").try_cast("double").alias("proficiencia"),
         F.col("peso_aluno").try_cast("double").alias("peso_aluno"),
     )
-    return decode_codes(typed, dicionario, "alunos", ["serie", "rede", "presenca", "alfabetizado"])
+    return decode_codes(typed, dicionario, "alunos", ["serie", "rede", "presenca", "alfabetizado"], broadcast)
 
 
 def typed_events(decoded: DataFrame) -> DataFrame:
@@ -142,7 +142,7 @@ def latest_events(events: DataFrame) -> DataFrame:
 
 
 def indicador_integrado(ind: DataFrame, dim: DataFrame, metas: DataFrame,
-                        broadcast_dims: bool = True) -> DataFrame:
+                        broadcast: bool | None = None) -> DataFrame:
     """Indicator rows with territory and the target of the same year and
     network (network compared case-insensitively, spaces kept).
 
@@ -153,9 +153,10 @@ def indicador_integrado(ind: DataFrame, dim: DataFrame, metas: DataFrame,
     m = dim.select(F.col("id_municipio").alias("__m_id"), "nome_municipio", "sigla_uf", "nome_regiao")
     t = metas.select(F.col("id_municipio").alias("__t_id"), F.col("ano_meta").alias("__t_ano"),
                      F.lower(F.col("rede")).alias("__t_rede"), F.col("meta_taxa").alias("meta_taxa_ano"))
-    if broadcast_dims:
-        m = broadcast_if_small(m)
-        t = broadcast_if_small(t)
+    if broadcast is None:
+        m, t = broadcast_if_small(m), broadcast_if_small(t)
+    elif broadcast:
+        m, t = F.broadcast(m), F.broadcast(t)
     joined = (ind.join(m, ind["id_municipio"] == m["__m_id"], "left")
                  .join(t, (ind["id_municipio"] == t["__t_id"]) & (ind["ano"] == t["__t_ano"])
                        & (F.lower(ind["rede"]) == t["__t_rede"]), "left"))
@@ -199,6 +200,16 @@ class Silver:
     def dicionario(self) -> DataFrame:
         return self.raw.dicionario
 
+    @cached_property
+    def small_fit(self) -> bool:
+        """Whether every dimension-sized input (dictionary, directories,
+        targets) is within the broadcast limit, proven by one bounded count
+        over the raw tables; unpivoted targets count seven rows per row."""
+        r = self.raw
+        return all_fit_broadcast([(r.dicionario, 1), (r.diretorio_municipio, 1), (r.diretorio_uf, 1),
+                                  (r.meta_municipio, len(TARGET_COLUMNS)), (r.meta_uf, len(TARGET_COLUMNS)),
+                                  (r.meta_brasil, len(TARGET_COLUMNS))])
+
     @cached_property
     def dim_municipio(self) -> DataFrame:
         return dim_municipio(self.raw.diretorio_municipio)
@@ -209,11 +220,11 @@ class Silver:
 
     @cached_property
     def indicador_municipio(self) -> DataFrame:
-        return indicador_municipio(self.raw.indicador_municipio, self.dicionario)
+        return indicador_municipio(self.raw.indicador_municipio, self.dicionario, self.small_fit)
 
     @cached_property
     def indicador_uf(self) -> DataFrame:
-        return indicador_uf(self.raw.indicador_uf, self.dicionario)
+        return indicador_uf(self.raw.indicador_uf, self.dicionario, self.small_fit)
 
     @cached_property
     def metas_municipio(self) -> DataFrame:
@@ -229,7 +240,7 @@ class Silver:
 
     @cached_property
     def alunos(self) -> DataFrame:
-        return alunos(self.raw.alunos, self.dicionario)
+        return alunos(self.raw.alunos, self.dicionario, self.small_fit)
 
     @cached_property
     def mensagens(self) -> DataFrame:
@@ -243,7 +254,8 @@ class Silver:
 
     @cached_property
     def indicador_integrado(self) -> DataFrame:
-        return indicador_integrado(self.indicador_municipio, self.dim_municipio, self.metas_municipio)
+        return indicador_integrado(self.indicador_municipio, self.dim_municipio, self.metas_municipio,
+                                   self.small_fit)
 
     @cached_property
     def merge_eventos(self) -> DataFrame:

@@ -31,6 +31,7 @@ class TableSource:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.suffix = suffix
+        self._frames: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}{self.suffix}"
@@ -39,7 +40,11 @@ class TableSource:
         return path_exists(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:
-        return as_utc_timestamps(self.spark.read.parquet(self.path(name)))
+        """The table as a lazy frame; the file listing and footer schema are
+        resolved once per source object."""
+        if name not in self._frames:
+            self._frames[name] = as_utc_timestamps(self.spark.read.parquet(self.path(name)))
+        return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
