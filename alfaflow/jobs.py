@@ -139,12 +139,14 @@ def check_municipality_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_state_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _silver(spark, source_dir)
-    return quality.check_state_reconciliation(s.indicador_municipio, s.dim_municipio, s.indicador_uf)
+    return quality.check_state_reconciliation(s.indicador_municipio, s.dim_municipio, s.indicador_uf,
+                                              broadcast=s.small_fit)
 
 
 def diverging_state_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _silver(spark, source_dir)
-    return quality.diverging_state_groups(s.indicador_municipio, s.dim_municipio, s.indicador_uf)
+    return quality.diverging_state_groups(s.indicador_municipio, s.dim_municipio, s.indicador_uf,
+                                          broadcast=s.small_fit)
 
 
 # ----------------------------------------------------------------- reports

@@ -77,7 +77,8 @@ class StoredSilver:
         """One bounded count proving the stored dimensions and targets fit
         the broadcast limit."""
         return all_fit_broadcast([(self.tables.read(n), 1) for n in
-                                  ("dim_municipio", "dim_uf", "metas_municipio", "metas_uf", "metas_brasil")])
+                                  ("dim_municipio", "dim_uf", "indicador_uf", "metas_municipio", "metas_uf",
+                                   "metas_brasil")])
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name in ("tables", "small_fit"):

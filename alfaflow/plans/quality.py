@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from alfaflow.operators.aggregates import duplicate_keys, status_row
-from alfaflow.operators.joins import orphans
+from alfaflow.operators.joins import broadcast_if_small, orphans
 
 MUNICIPALITY_BAND = (5500, 5600)
 STATE_TOLERANCE = 20.0
@@ -40,6 +40,12 @@ def _row(count: DataFrame, labels: tuple[str, str, str], now: Column | None,
     return status_row(count, "n", regra, tabela, detalhe, failing=failing, severity=severity, now=now)
 
 
+def _small(df: DataFrame, broadcast: bool | None) -> DataFrame:
+    if broadcast is None:
+        return broadcast_if_small(df)
+    return F.broadcast(df) if broadcast else df
+
+
 def _count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n"))
 
@@ -102,7 +108,7 @@ def check_municipality_count(dim: DataFrame, now: Column | None = None,
 
 
 def diverging_state_groups(ind: DataFrame, dim: DataFrame, ind_uf: DataFrame,
-                           tolerance: float = STATE_TOLERANCE) -> DataFrame:
+                           tolerance: float = STATE_TOLERANCE, broadcast: bool | None = None) -> DataFrame:
     """(state, year, grade, network) groups whose plain mean municipal rate
     differs from the official state rate by more than ``tolerance``.
 
@@ -113,7 +119,7 @@ def diverging_state_groups(ind: DataFrame, dim: DataFrame, ind_uf: DataFrame,
         F.sum("taxa_alfabetizacao").alias("__sum"),
         F.count("taxa_alfabetizacao").alias("__cnt"),
         F.count(F.lit(1)).alias("__rows"))
-    d = dim.select(F.col("id_municipio").alias("__d_id"), "sigla_uf")
+    d = _small(dim.select(F.col("id_municipio").alias("__d_id"), "sigla_uf"), broadcast)
     grouped = (per_id.join(d, per_id["id_municipio"] == d["__d_id"], "inner")
                .groupBy("sigla_uf", "ano", "serie", "rede")
                .agg(F.try_divide(F.sum("__sum"), F.sum("__cnt")).alias("media_municipal"),
@@ -121,6 +127,7 @@ def diverging_state_groups(ind: DataFrame, dim: DataFrame, ind_uf: DataFrame,
     u = ind_uf.select(F.col("sigla_uf").alias("__u_uf"), F.col("ano").alias("__u_ano"),
                       F.col("serie").alias("__u_serie"), F.col("rede").alias("__u_rede"),
                       F.col("taxa_alfabetizacao").alias("taxa_uf"))
+    u = _small(u, broadcast)
     joined = grouped.join(u, (grouped["sigla_uf"] == u["__u_uf"]) & (grouped["ano"] == u["__u_ano"])
                           & (grouped["serie"] == u["__u_serie"]) & (grouped["rede"] == u["__u_rede"]), "inner")
     diff = F.col("media_municipal") - F.col("taxa_uf")
@@ -130,10 +137,10 @@ def diverging_state_groups(ind: DataFrame, dim: DataFrame, ind_uf: DataFrame,
 
 
 def check_state_reconciliation(ind: DataFrame, dim: DataFrame, ind_uf: DataFrame,
-                               now: Column | None = None,
-                               tolerance: float = STATE_TOLERANCE) -> DataFrame:
-    return _row(_count(diverging_state_groups(ind, dim, ind_uf, tolerance)), STATE_RECONCILIATION, now,
-                severity="ALERTA")
+                               now: Column | None = None, tolerance: float = STATE_TOLERANCE,
+                               broadcast: bool | None = None) -> DataFrame:
+    return _row(_count(diverging_state_groups(ind, dim, ind_uf, tolerance, broadcast)), STATE_RECONCILIATION,
+                now, severity="ALERTA")
 
 
 def run_checks(silver, now: Column | None = None) -> DataFrame:
@@ -159,7 +166,7 @@ def run_checks(silver, now: Column | None = None) -> DataFrame:
         check_target_range(silver.metas_municipio, when_run),
         check_municipality_count(silver.dim_municipio, when_run),
         check_state_reconciliation(silver.indicador_municipio, silver.dim_municipio,
-                                   silver.indicador_uf, when_run),
+                                   silver.indicador_uf, when_run, broadcast=silver.small_fit),
     ]
     out = rows[0]
     for r in rows[1:]:

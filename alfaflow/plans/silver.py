@@ -203,12 +203,12 @@ class Silver:
     @cached_property
     def small_fit(self) -> bool:
         """Whether every dimension-sized input (dictionary, directories,
-        targets) is within the broadcast limit, proven by one bounded count
+        state results, targets) is within the broadcast limit, proven by one bounded count
         over the raw tables; unpivoted targets count seven rows per row."""
         r = self.raw
         return all_fit_broadcast([(r.dicionario, 1), (r.diretorio_municipio, 1), (r.diretorio_uf, 1),
-                                  (r.meta_municipio, len(TARGET_COLUMNS)), (r.meta_uf, len(TARGET_COLUMNS)),
-                                  (r.meta_brasil, len(TARGET_COLUMNS))])
+                                  (r.indicador_uf, 1), (r.meta_municipio, len(TARGET_COLUMNS)),
+                                  (r.meta_uf, len(TARGET_COLUMNS)), (r.meta_brasil, len(TARGET_COLUMNS))])
 
     @cached_property
     def dim_municipio(self) -> DataFrame:

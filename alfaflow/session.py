@@ -52,11 +52,11 @@ def lake_root(spark: SparkSession) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared checkpoint folder: ``spark.checkpoint.dir`` when the cluster
     names one, otherwise a folder in the lake, which is then registered."""
+    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    folder = lake_root(spark) + "/_checkpoints"
-    spark.sparkContext.setCheckpointDir(folder)
+    folder = configured.rstrip("/") if configured else lake_root(spark) + "/_checkpoints"
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(folder)
     return folder
 
 
