@@ -295,7 +295,10 @@ def late_event_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_bad_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analysis.quarantine_bad_events(_raw(spark, source_dir).mensagens_evento)
+    """Write the quarantine table of unusable queue messages and return it."""
+    path = _lake(spark, source_dir).path("quarentena", "mensagens_evento")
+    analysis.split_messages(_raw(spark, source_dir).mensagens_evento, path)
+    return spark.read.parquet(path)
 
 
 def gap_quantiles_by_state(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -405,6 +405,13 @@ def valid_messages(messages: DataFrame) -> DataFrame:
     return classify_messages(messages).where(F.col("motivo").isNull()).select(*messages.columns)
 
 
+def split_messages(messages: DataFrame, quarantine_path: str) -> DataFrame:
+    """Write the failing messages (one row per message id, with the first
+    reason) to their own table and return the usable messages unchanged."""
+    quarantine_bad_events(messages).write.mode("overwrite").parquet(quarantine_path)
+    return valid_messages(messages)
+
+
 # ----------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the analyses.
 

@@ -8,8 +8,9 @@ import os
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall-clock times, adaptive execution
-# (runtime coalescing, skew splitting, broadcast conversion) and dynamic
-# partition overwrite for dated lake snapshots.
+# (runtime coalescing, skew splitting, broadcast conversion), dynamic
+# partition overwrite for dated lake snapshots, and a RocksDB state store so
+# streaming state keyed by message id can outgrow executor memory.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -17,6 +18,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
