@@ -36,9 +36,14 @@ MESSAGE_RANGE = 1 << 20
 
 def duplicate_student_keys(students: DataFrame) -> DataFrame:
     """(ano, id_aluno) keys in more than one row, with copies and distinct
-    versions.  One shuffle on the key serves both groupings."""
-    clustered = students.repartition("ano", "id_aluno")
-    versions = clustered.groupBy(*students.columns).agg(F.count(F.lit(1)).alias("__n"))
+    versions.
+
+    Two grouped steps, both with map-side partial aggregation: identical
+    copies collapse on each task first, then versions are counted per key.
+    A key whose copies make up a large share of all rows therefore never
+    lands whole on one task.
+    """
+    versions = students.groupBy(*students.columns).agg(F.count(F.lit(1)).alias("__n"))
     per_key = versions.groupBy("ano", "id_aluno").agg(
         F.sum("__n").cast("bigint").alias("copias"),
         F.count(F.lit(1)).cast("bigint").alias("versoes"))
@@ -358,7 +363,9 @@ def late_event_report(messages: DataFrame, message_range: int = MESSAGE_RANGE) -
     ev = ev.where(F.col("id_municipio").isNotNull() & F.col("ts").isNotNull())
     ev = ev.withColumn("__range", F.floor(F.col("message_id") / F.lit(message_range)))
     keys = ["id_municipio", "ano", "__range"]
-    ev = ev.repartition(*keys).dropDuplicates([*keys, "message_id"])
+    # Redelivered copies collapse in a grouped step with map-side partial
+    # aggregation, so even a message copied many times costs one row per task.
+    ev = ev.dropDuplicates([*keys, "message_id"])
     range_max = ev.groupBy(*keys).agg(F.max("ts").alias("__range_max"))
     carried = range_max.select(*keys, F.max("__range_max").over(
         Window.partitionBy("id_municipio", "ano").orderBy("__range")

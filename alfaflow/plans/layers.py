@@ -107,9 +107,11 @@ def build_silver(spark: SparkSession, raw, silver_dir: str,
     out = TableSource(spark, silver_dir, suffix="")
     replace_table(s.dim_municipio, out.path("dim_municipio"))
     replace_table(s.dim_uf, out.path("dim_uf"))
-    replace_table_clustered(s.indicador_municipio, out.path("indicador_municipio"), ["id_municipio"])
+    replace_table_clustered(s.indicador_municipio, out.path("indicador_municipio"), ["id_municipio"],
+                            spread=["ano", "serie", "rede"])
     replace_table(s.indicador_uf, out.path("indicador_uf"))
-    replace_table_clustered(s.metas_municipio, out.path("metas_municipio"), ["id_municipio"])
+    replace_table_clustered(s.metas_municipio, out.path("metas_municipio"), ["id_municipio"],
+                            spread=["ano_meta", "ano_base"])
     replace_table(s.metas_uf, out.path("metas_uf"))
     replace_table(s.metas_brasil, out.path("metas_brasil"))
     replace_table_clustered(s.alunos, out.path("alunos"), ["id_municipio"], spread=["id_escola", "id_aluno"])
@@ -120,17 +122,20 @@ def build_silver(spark: SparkSession, raw, silver_dir: str,
     integrated = silver_plans.indicador_integrado(stored.indicador_municipio, stored.dim_municipio,
                                                   stored.metas_municipio, stored.small_fit)
     merged = silver_plans.merge_eventos(integrated, stored.eventos_indicador)
-    replace_table_clustered(merged, out.path("indicador_integrado"), ["sigla_uf", "id_municipio"])
+    replace_table_clustered(merged, out.path("indicador_integrado"), ["sigla_uf", "id_municipio"],
+                            spread=["ano", "serie", "rede"])
     return out.read("indicador_integrado")
 
 
 GOLD_TABLES = ("indicador_por_municipio", "meta_vs_resultado", "evolucao_temporal",
                "proficiencia_municipio")
+# Cluster keys of the gold tables, then trailing keys that spread a
+# low-cardinality cluster key (three levels, 27 states) over many files.
 GOLD_CLUSTERING = {
-    "indicador_por_municipio": ["sigla_uf"],
-    "meta_vs_resultado": ["nivel", "sigla_uf"],
-    "evolucao_temporal": ["nivel"],
-    "proficiencia_municipio": ["sigla_uf"],
+    "indicador_por_municipio": (["sigla_uf"], ["id_municipio", "serie", "rede"]),
+    "meta_vs_resultado": (["nivel", "sigla_uf"], ["chave", "ano", "rede"]),
+    "evolucao_temporal": (["nivel"], ["chave", "ano", "serie", "rede"]),
+    "proficiencia_municipio": (["sigla_uf"], ["id_municipio", "ano", "rede"]),
 }
 
 
@@ -141,7 +146,8 @@ def build_gold(spark: SparkSession, silver_dir: str, gold_dir: str) -> DataFrame
     rows = []
     for name in GOLD_TABLES:
         path = f"{gold_dir.rstrip('/')}/{name}"
-        replace_table_clustered(getattr(g, name), path, GOLD_CLUSTERING[name])
+        by, spread = GOLD_CLUSTERING[name]
+        replace_table_clustered(getattr(g, name), path, by, spread=spread)
         rows.append((f"gold.{name}", spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "tabela string, linhas bigint")
 
