@@ -179,6 +179,10 @@ def merge_eventos(integrado: DataFrame, eventos: DataFrame) -> DataFrame:
     return merged.select(*INTEGRATED_COLUMNS)
 
 
+# Broadcast proofs per input fingerprint (see ``Silver.small_fit``).
+_PROVEN_SMALL: dict = {}
+
+
 class Silver:
     """Lazily built silver tables over a raw-table source.
 
@@ -203,12 +207,24 @@ class Silver:
     @cached_property
     def small_fit(self) -> bool:
         """Whether every dimension-sized input (dictionary, directories,
-        state results, targets) is within the broadcast limit, proven by one bounded count
-        over the raw tables; unpivoted targets count seven rows per row."""
+        state results, targets) is within the broadcast limit, proven by one
+        bounded count over the raw tables; unpivoted targets count seven rows
+        per row.  For file sources the answer is remembered for unchanged
+        files (same paths, sizes and modification times)."""
         r = self.raw
-        return all_fit_broadcast([(r.dicionario, 1), (r.diretorio_municipio, 1), (r.diretorio_uf, 1),
-                                  (r.indicador_uf, 1), (r.meta_municipio, len(TARGET_COLUMNS)),
-                                  (r.meta_uf, len(TARGET_COLUMNS)), (r.meta_brasil, len(TARGET_COLUMNS))])
+        factor = len(TARGET_COLUMNS)
+        inputs = [("dicionario", 1), ("diretorio_municipio", 1), ("diretorio_uf", 1), ("indicador_uf", 1),
+                  ("meta_municipio", factor), ("meta_uf", factor), ("meta_brasil", factor)]
+        key = None
+        if hasattr(r, "fingerprint"):
+            from alfaflow.session import broadcast_row_limit
+            key = (broadcast_row_limit(r.spark), r.fingerprint([n for n, _ in inputs]))
+            if key in _PROVEN_SMALL:
+                return _PROVEN_SMALL[key]
+        answer = all_fit_broadcast([(getattr(r, n), f) for n, f in inputs])
+        if key is not None:
+            _PROVEN_SMALL[key] = answer
+        return answer
 
     @cached_property
     def dim_municipio(self) -> DataFrame:
