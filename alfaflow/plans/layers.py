@@ -14,6 +14,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from alfaflow.concurrent import run_all
 from alfaflow.functions.events import decode_messages
 from alfaflow.operators.joins import all_fit_broadcast
 from alfaflow.plans import gold as gold_plans
@@ -101,26 +102,33 @@ def build_silver(spark: SparkSession, raw, silver_dir: str,
 
     ``raw`` gives the batch tables and the queue (``mensagens_evento``);
     ``typed_events`` may supply already typed events instead (the bronze
-    event table).  The integrated table and the event merge are one write.
+    event table).  The nine independent tables are written side by side;
+    the integrated table and the event merge are then one write reading the
+    stored tables.
     """
     s = silver_plans.Silver(raw)
     out = TableSource(spark, silver_dir, suffix="")
-    replace_table(s.dim_municipio, out.path("dim_municipio"))
-    replace_table(s.dim_uf, out.path("dim_uf"))
-    replace_table_clustered(s.indicador_municipio, out.path("indicador_municipio"), ["id_municipio"],
-                            spread=["ano", "serie", "rede"])
-    replace_table(s.indicador_uf, out.path("indicador_uf"))
-    replace_table_clustered(s.metas_municipio, out.path("metas_municipio"), ["id_municipio"],
-                            spread=["ano_meta", "ano_base"])
-    replace_table(s.metas_uf, out.path("metas_uf"))
-    replace_table(s.metas_brasil, out.path("metas_brasil"))
-    replace_table_clustered(s.alunos, out.path("alunos"), ["id_municipio"], spread=["id_escola", "id_aluno"])
     events = (silver_plans.latest_events(typed_events) if typed_events is not None
               else s.eventos_indicador)
-    replace_table(events, out.path("eventos_indicador"))
+    small_fit = s.small_fit
+    run_all({
+        "dim_municipio": lambda: replace_table(s.dim_municipio, out.path("dim_municipio")),
+        "dim_uf": lambda: replace_table(s.dim_uf, out.path("dim_uf")),
+        "indicador_municipio": lambda: replace_table_clustered(
+            s.indicador_municipio, out.path("indicador_municipio"), ["id_municipio"],
+            spread=["ano", "serie", "rede"]),
+        "indicador_uf": lambda: replace_table(s.indicador_uf, out.path("indicador_uf")),
+        "metas_municipio": lambda: replace_table_clustered(
+            s.metas_municipio, out.path("metas_municipio"), ["id_municipio"], spread=["ano_meta", "ano_base"]),
+        "metas_uf": lambda: replace_table(s.metas_uf, out.path("metas_uf")),
+        "metas_brasil": lambda: replace_table(s.metas_brasil, out.path("metas_brasil")),
+        "alunos": lambda: replace_table_clustered(
+            s.alunos, out.path("alunos"), ["id_municipio"], spread=["id_escola", "id_aluno"]),
+        "eventos_indicador": lambda: replace_table(events, out.path("eventos_indicador")),
+    })
     stored = StoredSilver(spark, silver_dir)
     integrated = silver_plans.indicador_integrado(stored.indicador_municipio, stored.dim_municipio,
-                                                  stored.metas_municipio, stored.small_fit)
+                                                  stored.metas_municipio, small_fit)
     merged = silver_plans.merge_eventos(integrated, stored.eventos_indicador)
     replace_table_clustered(merged, out.path("indicador_integrado"), ["sigla_uf", "id_municipio"],
                             spread=["ano", "serie", "rede"])
@@ -143,13 +151,16 @@ def build_gold(spark: SparkSession, silver_dir: str, gold_dir: str) -> DataFrame
     """Write the four gold tables from stored silver; one row per table
     with its row count."""
     g = gold_plans.Gold(StoredSilver(spark, silver_dir))
-    rows = []
-    for name in GOLD_TABLES:
+    frames = {name: getattr(g, name) for name in GOLD_TABLES}
+
+    def write(name: str):
         path = f"{gold_dir.rstrip('/')}/{name}"
         by, spread = GOLD_CLUSTERING[name]
-        replace_table_clustered(getattr(g, name), path, by, spread=spread)
-        rows.append((f"gold.{name}", spark.read.parquet(path).count()))
-    return spark.createDataFrame(rows, "tabela string, linhas bigint")
+        replace_table_clustered(frames[name], path, by, spread=spread)
+        return (f"gold.{name}", spark.read.parquet(path).count())
+
+    done = run_all({name: (lambda n=name: write(n)) for name in GOLD_TABLES})
+    return spark.createDataFrame([done[n] for n in GOLD_TABLES], "tabela string, linhas bigint")
 
 
 def run_quality(spark: SparkSession, silver_dir: str, log_path: str,

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from alfaflow.concurrent import run_all
 from alfaflow.schemas import BATCH_TABLES, RAW_SCHEMAS
 
 SAMPLE_ROWS = 50
@@ -40,13 +41,15 @@ def export_sample_csv(df: DataFrame, path: str, n: int = SAMPLE_ROWS,
 def land_source_tables(spark: SparkSession, source_dir: str, landing_dir: str,
                        tables: Sequence[str] = BATCH_TABLES) -> DataFrame:
     """Land each batch table and its CSV sample; one row per table with the
-    landed row count and column count (counts come from Parquet footers)."""
-    rows = []
-    for name in tables:
+    landed row count and column count (counts come from Parquet footers).
+    Tables are landed side by side."""
+    def land(name: str):
         src = read_declared(spark, f"{source_dir.rstrip('/')}/{name}.parquet", RAW_SCHEMAS[name])
         path = extract_table(src, landing_dir, name)
         export_sample_csv(src, f"{landing_dir.rstrip('/')}/{SAMPLE_FOLDER}/{name}")
         landed = spark.read.parquet(path)
-        rows.append((name, landed.count(), len(landed.columns)))
+        return (name, landed.count(), len(landed.columns))
+
+    done = run_all({name: (lambda n=name: land(n)) for name in tables})
     schema = "tabela string, linhas bigint, colunas bigint"
-    return spark.createDataFrame(rows, schema)
+    return spark.createDataFrame([done[name] for name in tables], schema)

@@ -49,18 +49,19 @@ def snapshot_and_load(spark: SparkSession, inputs: dict[str, str], schemas: dict
     """Snapshot and load each table; one row per table (tabela, dt, linhas).
 
     A table without an input is skipped while the others load, and the run
-    then fails naming every missing table.
+    then fails naming every missing table.  Tables load side by side.
     """
+    from alfaflow.concurrent import run_all
     from alfaflow.sources.landing import read_declared
-    rows, missing = [], []
-    for name in tables:
-        src = inputs[name]
-        if not path_exists(spark, src):
-            missing.append(name)
-            continue
-        write_snapshot(read_declared(spark, src, schemas[name]), lake_dir, name, day)
+    present = [n for n in tables if path_exists(spark, inputs[n])]
+    missing = [n for n in tables if n not in present]
+
+    def load(name: str):
+        write_snapshot(read_declared(spark, inputs[name], schemas[name]), lake_dir, name, day)
         bronze = load_snapshot(spark, lake_dir, name, day, schemas[name], bronze_dir)
-        rows.append((name, day, spark.read.parquet(bronze).count()))
+        return (name, day, spark.read.parquet(bronze).count())
+
+    done = run_all({name: (lambda n=name: load(n)) for name in present})
     if missing:
         raise FileNotFoundError(f"no input for tables: {', '.join(missing)}")
-    return spark.createDataFrame(rows, "tabela string, dt date, linhas bigint")
+    return spark.createDataFrame([done[n] for n in present], "tabela string, dt date, linhas bigint")
