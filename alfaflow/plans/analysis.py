@@ -14,10 +14,10 @@ from alfaflow.functions.events import decode_messages
 from alfaflow.functions.numeric import rate_share, safe_ge
 from alfaflow.functions.parse import event_time, numeric_text, whole_number
 from alfaflow.operators.aggregates import finish_weighted_share, weighted_share_parts
-from alfaflow.operators.joins import broadcast_if_small, orphans
+from alfaflow.operators.joins import orphans
 from alfaflow.operators.ranking import top_k
 from alfaflow.plans.gold import with_gold
-from alfaflow.plans.silver import typed_events, with_silver
+from alfaflow.plans.silver import with_silver
 
 CODE_SCOPES = (
     ("indicador_municipio", "municipio", ("serie", "rede")),
