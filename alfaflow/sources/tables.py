@@ -137,11 +137,15 @@ def table_volumes(spark: SparkSession, tables: Sequence[tuple[str, str]]) -> Dat
     """Row count per (name, path) in list order; NULL for a missing table.
 
     Counts of Parquet tables come from file footers, so no rows are read.
-    Each count is a small job; the answers form one small frame.
+    Each count is a small job, run side by side; the answers form one small
+    frame.
     """
-    rows = []
-    for name, path in tables:
-        count = spark.read.parquet(path).count() if path_exists(spark, path) else None
-        rows.append((name, count))
+    from alfaflow.concurrent import run_all
+
+    def count(path: str):
+        return spark.read.parquet(path).count() if path_exists(spark, path) else None
+
+    done = run_all({str(i): (lambda p=path: count(p)) for i, (_, path) in enumerate(tables)})
+    rows = [(name, done[str(i)]) for i, (name, _) in enumerate(tables)]
     schema = T.StructType([T.StructField("tabela", T.StringType()), T.StructField("linhas", T.LongType())])
     return spark.createDataFrame(rows, schema)

@@ -143,3 +143,46 @@ def test_held_events_apply_when_rows_appear(spark, scratch_dir):
     got = [tuple(r) for r in read_latest(spark, integrated_root, full.schema).collect()]
     want = [tuple(r) for r in s.merge_eventos.collect()]
     assert not diff_rows(got, want)
+
+
+def _forget_last_commit(checkpoint: str) -> None:
+    """Drop the newest commit marker, as after a crash between a batch's
+    writes and its commit; the restart runs that batch again."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+
+
+def test_replayed_landing_batch_writes_rows_once(spark, scratch_dir):
+    source = data_dir("sf0.01")
+    prepared, inbox = os.path.join(scratch_dir, "prepared"), os.path.join(scratch_dir, "inbox")
+    os.makedirs(prepared)
+    os.makedirs(inbox)
+    paths = split_queue(source, prepared, parts=3, seed=13)
+    stage(paths, inbox, 3)
+    jsonl, bronze, checkpoint = (os.path.join(scratch_dir, n) for n in ("jsonl", "bronze", "ckpt"))
+    streams.land_events(queue_stream(spark, inbox, files_per_trigger=1), jsonl, bronze, checkpoint)
+    _forget_last_commit(checkpoint)
+    streams.land_events(queue_stream(spark, inbox, files_per_trigger=1), jsonl, bronze, checkpoint)
+    raw = spark.read.parquet(os.path.join(source, "mensagens_evento.parquet"))
+    assert streams.read_bronze_events(spark, bronze).count() == raw.count()
+    assert spark.read.json(jsonl).count() == raw.count()
+
+
+def test_replayed_latest_event_batch_changes_nothing(spark, scratch_dir):
+    source = data_dir("odd")
+    prepared, inbox = os.path.join(scratch_dir, "prepared"), os.path.join(scratch_dir, "inbox")
+    os.makedirs(prepared)
+    os.makedirs(inbox)
+    paths = split_queue(source, prepared, parts=3, seed=17)
+    stage(paths, inbox, 3)
+    table, checkpoint = os.path.join(scratch_dir, "latest"), os.path.join(scratch_dir, "ckpt")
+    streams.maintain_latest_events(queue_stream(spark, inbox, files_per_trigger=1), table, checkpoint)
+    _forget_last_commit(checkpoint)
+    streams.maintain_latest_events(queue_stream(spark, inbox, files_per_trigger=1), table, checkpoint)
+    got = [tuple(r) for r in streams.read_latest_events(spark, table).collect()]
+    want = [tuple(r) for r in batch_answer(spark, source).eventos_indicador.collect()]
+    assert not diff_rows(got, want)
