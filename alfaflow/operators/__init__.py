@@ -4,6 +4,7 @@ from alfaflow.operators.joins import (
     all_fit_broadcast,
     broadcast_if_small,
     enrich,
+    join_case_insensitive,
     merge_update,
     orphans,
     rows_at_max,
@@ -17,6 +18,7 @@ from alfaflow.operators.aggregates import (
     status_row,
     weighted_share_parts,
     finish_weighted_share,
+    reconcile_levels,
 )
 
 __all__ = [
@@ -37,4 +39,6 @@ __all__ = [
     "status_row",
     "weighted_share_parts",
     "finish_weighted_share",
+    "reconcile_levels",
+    "join_case_insensitive",
 ]

@@ -60,3 +60,25 @@ def finish_weighted_share(prefix: str = "") -> tuple[Column, Column, Column]:
     denominator = F.col(prefix + "__w_all")
     numerator = F.coalesce(F.col(prefix + "__w_hit"), F.lit(0.0))
     return (n.cast("bigint"), total / n, rate_share(numerator, denominator))
+
+
+def reconcile_levels(fine: DataFrame, coarse: DataFrame, keys: Sequence[str], measure: str,
+                     coarse_measure: str, tolerance: float) -> DataFrame:
+    """Groups of ``fine`` whose plain mean of ``measure`` differs from the
+    matching ``coarse`` row's ``coarse_measure`` by more than ``tolerance``.
+
+    The fine level is averaged before the join (partial sums per task), so
+    only one row per group meets the coarse level.  NULL keys never match and
+    a NaN difference never counts.
+    """
+    means = fine.groupBy(*keys).agg(F.avg(measure).alias("__mean"), F.count(F.lit(1)).alias("__rows"))
+    c = coarse.select(*[F.col(k).alias(f"__c_{k}") for k in keys], F.col(coarse_measure).alias("__coarse"))
+    cond = None
+    for k in keys:
+        eq = means[k] == c[f"__c_{k}"]
+        cond = eq if cond is None else cond & eq
+    joined = means.join(c, cond, "inner")
+    diff = F.col("__mean") - F.col("__coarse")
+    return joined.where(F.coalesce((F.abs(diff) > tolerance) & ~F.isnan(diff), F.lit(False))).select(
+        *keys, F.col("__rows").alias("rows"), F.col("__mean").alias("mean"), F.col("__coarse").alias("coarse"),
+        diff.alias("difference"))

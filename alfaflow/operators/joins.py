@@ -54,6 +54,17 @@ def enrich(df: DataFrame, dimension: DataFrame, keys: Sequence[str],
     return df.join(dimension, list(keys), how)
 
 
+def join_case_insensitive(left: DataFrame, right: DataFrame, keys: Sequence[str], folded: str,
+                          how: str = "left") -> DataFrame:
+    """Join on equal ``keys`` and on ``lower(folded)`` of both sides (case
+    only; spaces are kept).  The right side's key columns are dropped."""
+    cond = F.lower(left[folded]) == F.lower(right[folded])
+    for k in keys:
+        cond = cond & (left[k] == right[k])
+    joined = left.join(right, cond, how)
+    return joined.select(left["*"], *[right[c] for c in right.columns if c not in (*keys, folded)])
+
+
 def orphans(child: DataFrame, parent: DataFrame, child_key: str,
             parent_key: str | None = None) -> DataFrame:
     """Child rows whose key equals no parent key (NULL keys included)."""

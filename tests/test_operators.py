@@ -91,3 +91,45 @@ def test_unpivot_counts_non_null_cells(spark):
     out = unpivot_years(df.withColumn("id", F.monotonically_increasing_id()), ["id"], cols)
     assert out.count() == sum(v is not None for r in rows for v in r)
     assert {r["ano_meta"] for r in out.collect()} <= set(range(2024, 2031))
+
+
+def test_join_case_insensitive_folds_case_only(spark):
+    from alfaflow.operators.joins import join_case_insensitive
+    left = spark.createDataFrame([("1", "Municipal"), ("1", "Municipal "), ("2", None)], "id string, rede string")
+    right = spark.createDataFrame([("1", "MUNICIPAL", 5.0), ("2", None, 6.0)], "id string, rede string, meta double")
+    rows = sorted(map(tuple, join_case_insensitive(left, right, ["id"], "rede").collect()), key=str)
+    assert rows == sorted([("1", "Municipal", 5.0), ("1", "Municipal ", None), ("2", None, None)], key=str)
+
+
+def test_reconcile_levels_against_brute_force(spark):
+    from alfaflow.operators.aggregates import reconcile_levels
+    rng = random.Random(4)
+    fine = [(rng.choice(["a", "b", "c"]), rng.choice([1, 2]), rng.choice([None, float(rng.randint(0, 100))]))
+            for _ in range(200)]
+    coarse = [(k, y, float(rng.randint(0, 100))) for k in "abcd" for y in (1, 2)]
+    f = spark.createDataFrame(fine, "k string, y bigint, v double")
+    c = spark.createDataFrame(coarse, "k string, y bigint, w double")
+    got = {(r["k"], r["y"]): r["difference"] for r in reconcile_levels(f, c, ["k", "y"], "v", "w", 20.0).collect()}
+    want = {}
+    for k, y, w in coarse:
+        vals = [v for kk, yy, v in fine if (kk, yy) == (k, y) and v is not None]
+        if vals and abs(sum(vals) / len(vals) - w) > 20.0:
+            want[(k, y)] = sum(vals) / len(vals) - w
+    assert set(got) == set(want)
+    for key, d in want.items():
+        assert math.isclose(got[key], d, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_jsonl_round_trip_keeps_microseconds(spark, scratch_dir):
+    import datetime as dt
+    import os
+    from alfaflow.sources.jsonl import load_jsonl, write_jsonl
+    rows = [(1, "a", dt.datetime(2025, 3, 1, 10, 0, 0, 123456)), (2, None, None)]
+    schema = "message_id bigint, texto string, ts timestamp"
+    df = spark.createDataFrame(rows, schema)
+    path, target = os.path.join(scratch_dir, "jsonl"), os.path.join(scratch_dir, "bronze")
+    write_jsonl(df, path, dt.date(2025, 3, 1))
+    write_jsonl(df.limit(0), path, dt.date(2025, 3, 2))
+    back = load_jsonl(spark, path, target, schema=spark.createDataFrame([], schema + ", dt date").schema)
+    assert sorted(map(tuple, back.select("message_id", "texto", "ts").collect()), key=str) == sorted(rows, key=str)
+    assert {r["dt"] for r in spark.read.parquet(target).collect()} == {dt.date(2025, 3, 1)}
