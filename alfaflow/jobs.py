@@ -4,7 +4,8 @@ Every job takes a session and the folder holding the raw tables
 (``<folder>/<table>.parquet``) and returns a lazy DataFrame; the caller
 decides whether to show, write or collect it.  Jobs that write (landing,
 bronze, layer builds, streams) use the lake folder of the session
-(``alfaflow.session.lake_root``).
+(``alfaflow.session.lake_root``).  Jobs pin the session time zone to UTC,
+the zone of every stored time.
 """
 
 from __future__ import annotations
@@ -14,14 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from alfaflow.plans import analysis, approx, gold, quality, reports, silver
 from alfaflow.plans.gold import Gold
 from alfaflow.plans.silver import Silver
+from alfaflow.session import pin_utc
 from alfaflow.sources.tables import TableSource
 
 
 def _silver(spark: SparkSession, source_dir: str) -> Silver:
-    return Silver.from_dir(spark, source_dir)
+    return Silver(_raw(spark, source_dir))
 
 
 def _raw(spark: SparkSession, source_dir: str) -> TableSource:
+    pin_utc(spark)
     return TableSource(spark, source_dir)
 
 
@@ -318,6 +321,7 @@ def approx_distinct_students_by_state(spark: SparkSession, source_dir: str) -> D
 
 def _lake(spark: SparkSession, source_dir: str, area: str = "") -> "Lake":
     from alfaflow.plans.layers import Lake
+    pin_utc(spark)
     from alfaflow.session import lake_root, source_key
     root = f"{lake_root(spark)}/{source_key(source_dir)}"
     return Lake(f"{root}/{area}" if area else root)

@@ -39,6 +39,18 @@ def build_session(app_name: str = "alfaflow", master: str | None = None,
     return builder.getOrCreate()
 
 
+def pin_utc(spark: SparkSession) -> SparkSession:
+    """Set the session time zone to UTC when it is not already.
+
+    Every stored time is a zone-less UTC wall-clock value; reading it as a
+    timestamp, parsing event times and cutting hours or days all assume the
+    session zone is UTC.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return spark
+
+
 def lake_root(spark: SparkSession) -> str:
     """Root folder of the lake (landing, bronze, silver, gold, logs).
 
