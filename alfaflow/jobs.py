@@ -408,9 +408,14 @@ def stream_merge_integrated(spark: SparkSession, source_dir: str) -> DataFrame:
     from alfaflow.streaming import jobs as streams
     from alfaflow.streaming.source import read_latest
     area = _stream_area(spark, source_dir, "stream_merge_integrated")
-    integrated = _silver(spark, source_dir).indicador_integrado
-    streams.merge_stream_into_integrated(_queue(spark, source_dir), integrated, f"{area}/eventos",
-                                         f"{area}/integrado", f"{area}/checkpoint")
+    # The integrated rows are built once and kept for the stream's lifetime;
+    # every micro-batch merges its newest events into them.
+    integrated = _silver(spark, source_dir).indicador_integrado.persist()
+    try:
+        streams.merge_stream_into_integrated(_queue(spark, source_dir), integrated, f"{area}/eventos",
+                                             f"{area}/integrado", f"{area}/checkpoint")
+    finally:
+        integrated.unpersist()
     return read_latest(spark, f"{area}/integrado", integrated.schema).select(*INTEGRATED_COLUMNS)
 
 
