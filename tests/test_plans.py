@@ -62,3 +62,17 @@ def test_snapshot_read_prunes_other_days(spark, scratch_dir):
         write_snapshot(df, scratch_dir, "meta_brasil", day)
     text = plan(read_snapshot(spark, scratch_dir, "meta_brasil", dt.date(2025, 1, 2), RAW_SCHEMAS["meta_brasil"]))
     assert "PartitionFilters: [isnotnull(dt" in text and "2025-01-02" in text
+
+
+WINDOW_QUERIES = ["rate_change_year_over_year", "top_improving_municipalities", "late_event_report",
+                  "projected_2030_attainment", "silver_eventos_indicador", "gold_indicador_por_municipio"]
+
+
+@pytest.mark.parametrize("name", WINDOW_QUERIES)
+def test_windows_are_partitioned(spark, name):
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        getattr(jobs, name)(spark, data_dir("sf0.001")).explain("simple")
+    windows = [line for line in buffer.getvalue().splitlines() if "Window [" in line]
+    for line in windows:
+        assert "], [], [" not in line, line
