@@ -196,3 +196,17 @@ def test_empty_tables_pass_every_check_but_the_count(spark):
         assert r["registros_afetados"] == 0
         expected = "ALERTA" if key == quality.MUNICIPALITY_COUNT else "OK"
         assert r["status"] == expected, key
+
+
+def test_network_aliases_let_state_results_meet_targets(spark):
+    raw = raw_tables(
+        spark,
+        indicador_uf=[row("indicador_uf", ano=2024, sigla_uf="SP", serie="2", rede="5", taxa_alfabetizacao=50.0)],
+        meta_uf=[row("meta_uf", ano=2024, sigla_uf="SP", rede="Pública", **targets({2024: 55.0}))],
+    )
+    s = Silver(raw)
+    aliases = {"pública (estadual e municipal)": "pública"}
+    comp = gold.meta_vs_resultado(s.merge_eventos, s.indicador_uf, s.metas_uf, s.dim_uf, s.metas_brasil,
+                                  network_aliases=aliases)
+    rows = comp.where("nivel = 'uf'").collect()
+    assert len(rows) == 1 and rows[0]["gap_pontos"] == -5.0 and rows[0]["atingiu_meta"] is False
