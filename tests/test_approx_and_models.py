@@ -126,3 +126,13 @@ def test_risk_is_a_probability(spark):
     for r in out:
         assert 0.0 <= r["probabilidade_nao_atingir"] <= 1.0
         assert r["risco"] in {"alto", "medio", "baixo"}
+
+
+def test_models_run_on_rows_with_nulls_and_repeats(spark):
+    source = data_dir("odd")
+    clusters = jobs.cluster_municipality_profiles(spark, source).collect()
+    assert {r["cluster"] for r in clusters} == set(range(5))
+    forecast = jobs.forecast_municipal_rate(spark, source).collect()
+    assert forecast and all(0.0 <= r["taxa_prevista"] <= 100.0 for r in forecast)
+    risk = jobs.risk_of_missing_2030_target(spark, source).collect()
+    assert all(0.0 <= r["probabilidade_nao_atingir"] <= 1.0 for r in risk)
