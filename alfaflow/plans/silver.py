@@ -290,8 +290,8 @@ def _utrim(expr: str) -> str:
 
 
 def _decode(alias: str, scope: str, column: str, code: str) -> str:
-    return (f"LEFT JOIN (SELECT chave, valor FROM dicionario WHERE id_tabela = '{scope}' "
-            f"AND nome_coluna = '{column}') {alias} ON {code} = {alias}.chave")
+    return (f"LEFT JOIN dicionario {alias} ON {alias}.id_tabela = '{scope}' "
+            f"AND {alias}.nome_coluna = '{column}' AND {alias}.chave = {code}")
 
 
 def _targets_sql(table: str, key_select: str, where: str) -> str:
