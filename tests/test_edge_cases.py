@@ -210,3 +210,20 @@ def test_network_aliases_let_state_results_meet_targets(spark):
                                   network_aliases=aliases)
     rows = comp.where("nivel = 'uf'").collect()
     assert len(rows) == 1 and rows[0]["gap_pontos"] == -5.0 and rows[0]["atingiu_meta"] is False
+
+
+def test_latest_quality_takes_newest_and_recent_rows(spark):
+    from alfaflow.plans.reports import latest_quality
+    t0 = dt.datetime(2025, 5, 1, 12, 0, 0)
+    log = spark.createDataFrame([
+        (t0, "b", "t", "ALERTA", 1, "d"),
+        (t0 - dt.timedelta(minutes=3), "a", "t", "FALHA", 2, "d"),
+        (t0 - dt.timedelta(minutes=3), "c", "t", "OK", 0, "d"),
+        (t0 - dt.timedelta(minutes=10), "z", "t", "OK", 0, "d"),
+    ], "data_execucao timestamp, regra string, tabela string, status string, registros_afetados bigint, "
+       "detalhe string")
+    near = [(r["regra"], r["status"]) for r in latest_quality(log, t0 + dt.timedelta(minutes=1)).collect()]
+    assert near == [("c", "OK"), ("a", "FALHA"), ("b", "ALERTA")]
+    later = [r["regra"] for r in latest_quality(log, t0 + dt.timedelta(days=1)).collect()]
+    assert later == ["b"]
+    assert latest_quality(log.limit(0)).count() == 0
