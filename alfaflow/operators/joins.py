@@ -67,9 +67,12 @@ def join_case_insensitive(left: DataFrame, right: DataFrame, keys: Sequence[str]
 
 def orphans(child: DataFrame, parent: DataFrame, child_key: str,
             parent_key: str | None = None) -> DataFrame:
-    """Child rows whose key equals no parent key (NULL keys included)."""
+    """Child rows whose key equals no parent key (NULL keys included).
+
+    An anti-join needs no de-duplicated parent side, so the parent keys are
+    not shuffled for a ``distinct`` first."""
     parent_key = parent_key or child_key
-    ids = parent.select(F.col(parent_key).alias("__parent_key")).distinct()
+    ids = parent.select(F.col(parent_key).alias("__parent_key"))
     return child.join(ids, child[child_key] == ids["__parent_key"], "left_anti")
 
 

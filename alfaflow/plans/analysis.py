@@ -94,7 +94,7 @@ def undecoded_codes(raw_tables: dict[str, DataFrame], dictionary: DataFrame) ->
     codes = frames[0]
     for f in frames[1:]:
         codes = codes.unionByName(f)
-    known = dictionary.select("id_tabela", "nome_coluna", "chave").distinct()
+    known = dictionary.select("id_tabela", "nome_coluna", "chave")
     return codes.join(known, ["id_tabela", "nome_coluna", "chave"], "left_anti")
 
 
@@ -140,7 +140,7 @@ def unmatched_target_networks(ind: DataFrame, targets: DataFrame,
     def level(name: str, results: DataFrame, tg: DataFrame, key: str) -> DataFrame:
         pre = results.groupBy(key, "ano", "rede").agg(F.count(F.lit(1)).alias("__n"))
         t = tg.select(F.col(key).alias("__k"), F.col("ano_meta").alias("__a"),
-                      F.lower("rede").alias("__r")).distinct()
+                      F.lower("rede").alias("__r"))
         missing = pre.join(t, (pre[key] == t["__k"]) & (pre["ano"] == t["__a"])
                            & (F.lower(pre["rede"]) == t["__r"]), "left_anti")
         labels = tg.select(F.array_sort(F.collect_set(F.lower("rede")))).scalar()
