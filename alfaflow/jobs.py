@@ -246,6 +246,10 @@ def integrated_latest_vintage(spark: SparkSession, source_dir: str) -> DataFrame
     return analysis.integrated_latest_vintage(s.indicador_municipio, s.dim_municipio, s.metas_municipio)
 
 
+def latest_vintage_targets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.latest_vintage_targets(_silver(spark, source_dir).metas_municipio)
+
+
 def attainment_share_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.attainment_share_by_state(Gold(_silver(spark, source_dir)).meta_vs_resultado)
 

@@ -163,6 +163,17 @@ def newest_vintage_targets(targets: DataFrame) -> DataFrame:
             .select("id_municipio", "ano_meta", F.col("__rede").alias("rede"), "meta_taxa").distinct())
 
 
+def latest_vintage_targets(targets: DataFrame) -> DataFrame:
+    """Municipal targets as last reported: per municipality, case-folded
+    network and target year, the newest vintage and its distinct target
+    values (several only when that vintage repeats the key with different
+    values)."""
+    keyed = targets.select("id_municipio", F.lower("rede").alias("rede"), "ano_meta", "ano_base", "meta_taxa")
+    newest = keyed.groupBy("id_municipio", "rede", "ano_meta").agg(F.max("ano_base").alias("ano_base"))
+    return (keyed.join(newest, ["id_municipio", "rede", "ano_meta", "ano_base"], "left_semi")
+            .select("id_municipio", "rede", "ano_meta", "ano_base", "meta_taxa").distinct())
+
+
 def integrated_latest_vintage(ind: DataFrame, dim: DataFrame, targets: DataFrame) -> DataFrame:
     """Integrated indicator matched only to the newest target vintage."""
     from alfaflow.plans.silver import indicador_integrado
@@ -509,6 +520,11 @@ LEFT JOIN newest t ON i.id_municipio = t.id_municipio AND i.ano = t.ano_meta AND
   WHERE ano_base = (SELECT max(ano_base) FROM s_metas_municipio u WHERE u.id_municipio = t.id_municipio
     AND u.ano_meta = t.ano_meta AND lower(u.rede) = lower(t.rede)))""")
 
+LATEST_VINTAGE_TARGETS_SQL = with_silver("""
+SELECT DISTINCT id_municipio, lower(rede) AS rede, ano_meta, ano_base, meta_taxa FROM s_metas_municipio t
+WHERE ano_base = (SELECT max(ano_base) FROM s_metas_municipio u WHERE u.id_municipio = t.id_municipio
+  AND u.ano_meta = t.ano_meta AND lower(u.rede) = lower(t.rede))""")
+
 ATTAINMENT_SHARE_SQL = with_gold("""
 SELECT sigla_uf, ano, rede, CAST(count(atingiu_meta) AS BIGINT) AS comparados,
   CAST(count_if(atingiu_meta) AS BIGINT) AS atingiram,
