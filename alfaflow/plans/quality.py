@@ -172,3 +172,61 @@ def run_checks(silver, now: Column | None = None) -> DataFrame:
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the ten checks, without the run time:
+# one row per check with its rule, table, status, count and detail.
+
+def _check_sql(labels: tuple[str, str, str], count_sql: str, bad: str = "n > 0",
+               severity: str = "FALHA") -> str:
+    regra, tabela, detalhe = labels
+    return (f"SELECT '{regra}' AS regra, '{tabela}' AS tabela, "
+            f"CASE WHEN {bad} THEN '{severity}' ELSE 'OK' END AS status, "
+            f"CAST(n AS BIGINT) AS registros_afetados, '{detalhe}' AS detalhe "
+            f"FROM (SELECT COALESCE(({count_sql}), 0) AS n)")
+
+
+_OUT_OF_RANGE = "NOT isnan({c}) AND ({c} < 0 OR {c} > 100)"
+
+CHECK_ROWS_SQL = {
+    "check_duplicate_indicator": _check_sql(DUPLICATE_INDICATOR, """SELECT count(*) FROM (
+        SELECT 1 FROM s_indicador_municipio GROUP BY ano, id_municipio, serie, rede HAVING count(*) > 1)"""),
+    "check_duplicate_students": _check_sql(DUPLICATE_STUDENTS, """SELECT count(*) FROM (
+        SELECT 1 FROM s_alunos GROUP BY ano, id_aluno HAVING count(*) > 1)"""),
+    "check_missing_critical": _check_sql(MISSING_CRITICAL, """SELECT count(*) FROM s_merge_eventos
+        WHERE taxa_alfabetizacao IS NULL OR id_municipio IS NULL"""),
+    "check_missing_name": _check_sql(MISSING_NAME, """SELECT count(*) FROM s_merge_eventos
+        WHERE nome_municipio IS NULL""", severity="ALERTA"),
+    "check_indicator_fk": _check_sql(INDICATOR_FK, """SELECT count(*) FROM s_indicador_municipio i
+        WHERE NOT EXISTS (SELECT 1 FROM s_dim_municipio m WHERE m.id_municipio = i.id_municipio)"""),
+    "check_event_fk": _check_sql(EVENT_FK, """SELECT count(*) FROM s_eventos_indicador e
+        WHERE NOT EXISTS (SELECT 1 FROM s_dim_municipio m WHERE m.id_municipio = e.id_municipio)"""),
+    "check_rate_range": _check_sql(RATE_RANGE, "SELECT count(*) FROM s_merge_eventos WHERE "
+                                   + _OUT_OF_RANGE.format(c="taxa_alfabetizacao")),
+    "check_target_range": _check_sql(TARGET_RANGE, "SELECT count(*) FROM s_metas_municipio WHERE "
+                                     + _OUT_OF_RANGE.format(c="meta_taxa")),
+    "check_municipality_count": _check_sql(
+        MUNICIPALITY_COUNT, "SELECT count(DISTINCT id_municipio) FROM s_dim_municipio",
+        bad=f"n NOT BETWEEN {MUNICIPALITY_BAND[0]} AND {MUNICIPALITY_BAND[1]}", severity="ALERTA"),
+    "check_state_reconciliation": _check_sql(STATE_RECONCILIATION, f"""SELECT count(*) FROM (
+        SELECT m.sigla_uf, i.ano, i.serie, i.rede, avg(i.taxa_alfabetizacao) AS media
+        FROM s_indicador_municipio i JOIN s_dim_municipio m ON i.id_municipio = m.id_municipio
+        GROUP BY m.sigla_uf, i.ano, i.serie, i.rede) g
+        JOIN s_indicador_uf u ON g.sigla_uf = u.sigla_uf AND g.ano = u.ano AND g.serie = u.serie
+          AND g.rede = u.rede
+        WHERE NOT isnan(g.media - u.taxa_alfabetizacao)
+          AND abs(g.media - u.taxa_alfabetizacao) > {STATE_TOLERANCE}""", severity="ALERTA"),
+}
+
+
+def check_rows_sql(name: str) -> str:
+    """Statement for one check's row (without the run time)."""
+    from alfaflow.plans.silver import with_silver
+    return with_silver(CHECK_ROWS_SQL[name])
+
+
+def all_checks_sql() -> str:
+    """Statement for the ten rows of a quality run (without the run time)."""
+    from alfaflow.plans.silver import with_silver
+    return with_silver("\nUNION ALL\n".join(CHECK_ROWS_SQL.values()))
