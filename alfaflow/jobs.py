@@ -189,7 +189,7 @@ SOURCE_TABLE_LIST = (
 )
 
 
-# Reference SQL (DuckDB dialect) for the volumes of the tables above; the
+# Expected-result SQL (DuckDB dialect) for the volumes of the tables above; the
 # last name is not a table, so its count is NULL.
 TABLE_VOLUMES_SQL = "\nUNION ALL\n".join(
     [f"SELECT '{t}' AS tabela, CAST(count(*) AS BIGINT) AS linhas FROM {t}" for t in SOURCE_TABLE_LIST[:-1]]

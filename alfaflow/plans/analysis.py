@@ -431,7 +431,7 @@ def split_messages(messages: DataFrame, quarantine_path: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the analyses.
+# Expected-result SQL (DuckDB dialect) for the analyses.
 
 _SHARE = ("CASE WHEN sum(peso_aluno) IS NULL OR sum(peso_aluno) = 0 THEN NULL ELSE 100.0 * "
           "COALESCE(sum(CASE WHEN proficiencia >= 743 AND NOT isnan(proficiencia) THEN peso_aluno END), 0)"

@@ -257,7 +257,7 @@ def full_refresh(spark: SparkSession, source_dir: str, lake: Lake,
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for what the layer builds report.
+# Expected-result SQL (DuckDB dialect) for what the layer builds report.
 
 def _counts_sql(items: list[tuple[str, str]]) -> str:
     return "\nUNION ALL\n".join(f"SELECT '{label}' AS tabela, CAST(count(*) AS BIGINT) AS linhas FROM {src}"

@@ -175,7 +175,7 @@ def run_checks(silver, now: Column | None = None) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the ten checks, without the run time:
+# Expected-result SQL (DuckDB dialect) for the ten checks, without the run time:
 # one row per check with its rule, table, status, count and detail.
 
 def _check_sql(labels: tuple[str, str, str], count_sql: str, bad: str = "n > 0",

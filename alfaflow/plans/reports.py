@@ -106,7 +106,7 @@ def run_health_daily(runs: DataFrame) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the raw logs.
+# Expected-result SQL (DuckDB dialect) over the raw logs.
 
 def _round1(x: str) -> str:
     return nan_test(f"CASE WHEN isnan({x}) THEN {x} ELSE sign({x}) * floor(abs({x}) * 10 + 0.5) / 10 + 0.0 END")

@@ -279,7 +279,7 @@ class Silver:
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what each silver table holds.  The
+# Expected-result SQL (DuckDB dialect) stating what each silver table holds.  The
 # raw tables are views under their own names; tests compare the DataFrame
 # builders above with these statements.
 

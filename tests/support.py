@@ -1,4 +1,4 @@
-"""Helpers for comparing Spark results with DuckDB reference statements."""
+"""Helpers for comparing Spark results with DuckDB expected-result statements."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The ten quality checks, and a whole quality run, against reference
+"""The ten quality checks, and a whole quality run, against expected-result
 statements for everything but the run time."""
 
 import pytest
@@ -13,14 +13,14 @@ COLUMNS = ["regra", "tabela", "status", "registros_afetados", "detalhe"]
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CHECK_ROWS_SQL))
-def test_check_matches_reference(spark, name, scale):
+def test_check_matches_expected(spark, name, scale):
     source = data_dir(scale)
     expected = duck(source).sql(check_rows_sql(name)).fetchall()
     actual = [tuple(r) for r in getattr(jobs, name)(spark, source).select(*COLUMNS).collect()]
     assert not diff_rows(actual, expected), (actual, expected)
 
 
-def test_quality_run_matches_reference_with_one_time(spark):
+def test_quality_run_matches_expected_with_one_time(spark):
     source = data_dir("odd")
     run = jobs.quality_checks_run(spark, source)
     assert run.select("data_execucao").distinct().count() == 1
