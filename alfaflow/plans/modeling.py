@@ -188,6 +188,14 @@ def _history_features(ind: DataFrame, students: DataFrame, dim: DataFrame) -> Da
             .join(region, "id_municipio", "left"))
 
 
+def _materialised_features(ind: DataFrame, students: DataFrame, dim: DataFrame) -> DataFrame:
+    """Model features written once to the checkpoint folder; fitting and
+    scoring read them several times, and the checkpoint also cuts their
+    lineage so a lost executor does not recompute the whole history."""
+    checkpoint_root(ind.sparkSession)
+    return _prepared(_history_features(ind, students, dim)).checkpoint()
+
+
 def _prepared(df: DataFrame) -> DataFrame:
     return df.select(
         "*",
@@ -221,7 +229,7 @@ def forecast_municipal_rate(ind: DataFrame, students: DataFrame, dim: DataFrame)
     it is then applied to each key's latest year.  Keys whose history holds
     no pair still get a forecast from the shared model.
     """
-    feats = _prepared(_history_features(ind, students, dim))
+    feats = _materialised_features(ind, students, dim)
     train = feats.where(F.col("taxa_seguinte").isNotNull())
     latest = feats.where(F.col("ano_seguinte").isNull())
     if train.isEmpty():
@@ -258,7 +266,7 @@ def risk_of_missing_2030_target(ind: DataFrame, students: DataFrame, dim: DataFr
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from alfaflow.plans.analysis import newest_vintage_targets
 
-    feats = _prepared(_history_features(ind, students, dim))
+    feats = _materialised_features(ind, students, dim)
     goals = newest_vintage_targets(targets).groupBy("id_municipio", "ano_meta", "rede").agg(
         F.min("meta_taxa").alias("meta"))
     keyed = feats.withColumn("__rede", F.lower("rede"))
@@ -279,7 +287,7 @@ def risk_of_missing_2030_target(ind: DataFrame, students: DataFrame, dim: DataFr
               OneHotEncoder(inputCols=["f_region_i"], outputCols=["f_region_v"], handleInvalid="keep"),
               VectorAssembler(inputCols=["f_gap", "f_years", "f_delta", "f_micro", "f_region_v"],
                               outputCol="features"),
-              LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01)]
+              LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)]
     labels = train.select("label").distinct().count()
     if labels < 2:
         constant = train.select(F.avg("label")).first()[0]
