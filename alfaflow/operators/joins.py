@@ -31,12 +31,12 @@ def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def all_fit_broadcast(frames: list[tuple[DataFrame, int]], max_rows: int | None = None) -> bool:
-    """True when every frame, times its row multiplier, stays within the
+def each_fits_broadcast(frames: list[tuple[DataFrame, int]], max_rows: int | None = None) -> list[bool]:
+    """For each frame, whether its rows times its multiplier stay within the
     broadcast limit.  One Spark job answers for all frames: each branch
     stops reading after ``limit + 1`` rows."""
     if not frames:
-        return True
+        return []
     spark = frames[0][0].sparkSession
     limit = broadcast_row_limit(spark) if max_rows is None else max_rows
     probe = None
@@ -45,7 +45,13 @@ def all_fit_broadcast(frames: list[tuple[DataFrame, int]], max_rows: int | None
         part = df.limit(cap).select(F.lit(i).alias("__i"))
         probe = part if probe is None else probe.unionAll(part)
     counts = {r["__i"]: r["n"] for r in probe.groupBy("__i").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return all(counts.get(i, 0) * max(factor, 1) <= limit for i, (_, factor) in enumerate(frames))
+    return [counts.get(i, 0) * max(factor, 1) <= limit for i, (_, factor) in enumerate(frames)]
+
+
+def all_fit_broadcast(frames: list[tuple[DataFrame, int]], max_rows: int | None = None) -> bool:
+    """True when every frame, times its row multiplier, stays within the
+    broadcast limit (one bounded job for all frames)."""
+    return all(each_fits_broadcast(frames, max_rows))
 
 
 def enrich(df: DataFrame, dimension: DataFrame, keys: Sequence[str],

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from alfaflow.functions.events import decode_messages, typed_event_columns
 from alfaflow.functions.text import clean_code, unicode_trim
 from alfaflow.operators.decode import decode_codes
-from alfaflow.operators.joins import all_fit_broadcast, broadcast_if_small, merge_update
+from alfaflow.operators.joins import broadcast_if_small, each_fits_broadcast, merge_update
 from alfaflow.operators.ranking import latest_per_key
 from alfaflow.operators.reshape import require_not_null, unpivot_years
 from alfaflow.schemas import INTEGRATED_COLUMNS, TARGET_COLUMNS
@@ -179,7 +179,7 @@ def merge_eventos(integrado: DataFrame, eventos: DataFrame) -> DataFrame:
     return merged.select(*INTEGRATED_COLUMNS)
 
 
-# Broadcast proofs per input fingerprint (see ``Silver.small_fit``).
+# Broadcast proofs per input fingerprint (see ``Silver._broadcast_proof``).
 _PROVEN_SMALL: dict = {}
 
 
@@ -205,9 +205,8 @@ class Silver:
         return self.raw.dicionario
 
     @cached_property
-    def small_fit(self) -> bool:
-        """Whether every dimension-sized input (dictionary, directories,
-        state results, targets) is within the broadcast limit, proven by one
+    def _broadcast_proof(self) -> tuple[bool, bool]:
+        """(dictionary fits, every dimension-sized input fits), proven by one
         bounded count over the raw tables; unpivoted targets count seven rows
         per row.  For file sources the answer is remembered for unchanged
         files (same paths, sizes and modification times)."""
@@ -221,11 +220,25 @@ class Silver:
             key = (broadcast_row_limit(r.spark), r.fingerprint([n for n, _ in inputs]))
             if key in _PROVEN_SMALL:
                 return _PROVEN_SMALL[key]
-        answer = all_fit_broadcast([(getattr(r, n), f) for n, f in inputs])
+        fits = each_fits_broadcast([(getattr(r, n), f) for n, f in inputs])
+        answer = (fits[0], all(fits))
         if key is not None:
             _PROVEN_SMALL[key] = answer
         return answer
 
+    @property
+    def dictionary_fit(self) -> bool:
+        """The code dictionary is within the broadcast limit.  Decoding
+        depends on it alone, so the microdata stays unshuffled even when the
+        directories outgrow the limit."""
+        return self._broadcast_proof[0]
+
+    @property
+    def small_fit(self) -> bool:
+        """Every dimension-sized input (dictionary, directories, state
+        results, targets) is within the broadcast limit."""
+        return self._broadcast_proof[1]
+
     @cached_property
     def dim_municipio(self) -> DataFrame:
         return dim_municipio(self.raw.diretorio_municipio)
@@ -236,11 +249,11 @@ class Silver:
 
     @cached_property
     def indicador_municipio(self) -> DataFrame:
-        return indicador_municipio(self.raw.indicador_municipio, self.dicionario, self.small_fit)
+        return indicador_municipio(self.raw.indicador_municipio, self.dicionario, self.dictionary_fit)
 
     @cached_property
     def indicador_uf(self) -> DataFrame:
-        return indicador_uf(self.raw.indicador_uf, self.dicionario, self.small_fit)
+        return indicador_uf(self.raw.indicador_uf, self.dicionario, self.dictionary_fit)
 
     @cached_property
     def metas_municipio(self) -> DataFrame:
@@ -256,7 +269,7 @@ class Silver:
 
     @cached_property
     def alunos(self) -> DataFrame:
-        return alunos(self.raw.alunos, self.dicionario, self.small_fit)
+        return alunos(self.raw.alunos, self.dicionario, self.dictionary_fit)
 
     @cached_property
     def mensagens(self) -> DataFrame:

@@ -76,3 +76,23 @@ def test_windows_are_partitioned(spark, name):
     windows = [line for line in buffer.getvalue().splitlines() if "Window [" in line]
     for line in windows:
         assert "], [], [" not in line, line
+
+
+def test_decoding_stays_broadcast_when_directories_outgrow_the_limit(spark):
+    key = "spark.alfaflow.broadcast.maxRows"
+    spark.conf.set(key, "40")
+    try:
+        from alfaflow.plans.silver import Silver
+        from alfaflow.sources.tables import TableSource
+        s = Silver(TableSource(spark, data_dir("sf0.01")))
+        assert s.dictionary_fit and not s.small_fit
+        text = plan(s.alunos)
+        assert text.count(") BroadcastHashJoin") == 4
+        assert "Exchange hashpartitioning" not in text
+        from alfaflow.plans.gold import Gold, META_VS_RESULTADO_SQL
+        from tests.support import diff_rows, duck
+        expected = duck(data_dir("sf0.01")).sql(META_VS_RESULTADO_SQL).fetchall()
+        actual = [tuple(r) for r in Gold(s).meta_vs_resultado.collect()]
+        assert not diff_rows(actual, expected)
+    finally:
+        spark.conf.unset(key)
