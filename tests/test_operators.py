@@ -133,3 +133,21 @@ def test_jsonl_round_trip_keeps_microseconds(spark, scratch_dir):
     back = load_jsonl(spark, path, target, schema=spark.createDataFrame([], schema + ", dt date").schema)
     assert sorted(map(tuple, back.select("message_id", "texto", "ts").collect()), key=str) == sorted(rows, key=str)
     assert {r["dt"] for r in spark.read.parquet(target).collect()} == {dt.date(2025, 3, 1)}
+
+
+def test_run_all_finishes_every_task_then_raises():
+    import pytest
+    from alfaflow.concurrent import run_all
+    done = []
+
+    def ok(n):
+        done.append(n)
+        return n
+
+    def bad():
+        raise ValueError("boom")
+
+    assert run_all({"a": lambda: ok(1), "b": lambda: ok(2)}) == {"a": 1, "b": 2}
+    with pytest.raises(ValueError):
+        run_all({"a": lambda: ok(3), "b": bad, "c": lambda: ok(4)})
+    assert sorted(done) == [1, 2, 3, 4]
