@@ -388,8 +388,13 @@ def full_refresh_run(spark: SparkSession, source_dir: str, start=None,
 
 # ----------------------------------------------------------------- streams
 
+# Layout version of stream checkpoints and outputs: a changed stateful plan
+# cannot resume from an older checkpoint, so a new version starts afresh.
+STREAM_LAYOUT = "v1"
+
+
 def _stream_area(spark: SparkSession, source_dir: str, name: str) -> str:
-    return f"{_lake(spark, source_dir).root}/streams/{name}"
+    return f"{_lake(spark, source_dir).root}/streams/{STREAM_LAYOUT}/{name}"
 
 
 def _queue(spark: SparkSession, source_dir: str):
