@@ -20,8 +20,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-# Resolved input frames per (session, path), with the file fingerprint they
-# were resolved from.
+# Resolved input frames per (application, session, path), with the file
+# fingerprint they were resolved from.
 _RESOLVED: dict = {}
 
 
@@ -70,7 +70,7 @@ class TableSource:
         if name not in self._frames:
             path = self.path(name)
             stamp = self.fingerprint([name])
-            key = (id(self.spark), path)
+            key = (self.spark.sparkContext.applicationId, id(self.spark), path)
             cached = _RESOLVED.get(key)
             if cached is None or cached[0] != stamp:
                 cached = (stamp, as_utc_timestamps(self.spark.read.parquet(path)))
