@@ -353,14 +353,39 @@ def bronze_snapshot_load(spark: SparkSession, source_dir: str, day=None) -> Data
     return snapshot_and_load(spark, inputs, RAW_SCHEMAS, lake.snapshots, lake.bronze, day, BATCH_TABLES)
 
 
-def _build_silver(spark: SparkSession, source_dir: str):
+# Version of the silver build: part of the record of what a stored silver
+# layer was built from, so a changed build never reuses an older layer.
+SILVER_BUILD = "v1"
+
+
+def _build_silver(spark: SparkSession, source_dir: str, reuse: bool = False):
+    """Build the silver layer from the raw tables.  With ``reuse`` an
+    existing layer built by this version from the same input files (same
+    paths, sizes and modification times) is read instead of rebuilt."""
+    import hashlib
     from alfaflow.plans.layers import build_silver, queue_or_empty
     from alfaflow.plans.silver import typed_events
     from alfaflow.functions.events import decode_messages
+    from alfaflow.schemas import BATCH_TABLES, EVENT_QUEUE
+    from alfaflow.sources.tables import path_exists
     raw = _raw(spark, source_dir)
     lake = _lake(spark, source_dir)
+    present = [t for t in (*BATCH_TABLES, EVENT_QUEUE) if raw.exists(t)]
+    stamp = hashlib.sha1(repr((SILVER_BUILD, raw.fingerprint(present))).encode()).hexdigest()
+    record = f"{lake.silver}/_built_from"
+    if reuse and path_exists(spark, record):
+        if spark.read.parquet(record).first()["fingerprint"] == stamp:
+            return lake, spark.read.parquet(lake.path("silver", "indicador_integrado"))
+    # The record says "building" while tables are being replaced, so a build
+    # that stops half way is never taken for a complete layer.
+    def mark(value: str) -> None:
+        spark.createDataFrame([(value,)], "fingerprint string").write.mode("overwrite").parquet(record)
+
+    mark(f"building:{stamp}")
     events = typed_events(decode_messages(queue_or_empty(spark, raw)))
-    return lake, build_silver(spark, raw, lake.silver, typed_events=events)
+    integrated = build_silver(spark, raw, lake.silver, typed_events=events)
+    mark(stamp)
+    return lake, integrated
 
 
 def silver_layer_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -369,13 +394,13 @@ def silver_layer_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gold_layer_build(spark: SparkSession, source_dir: str) -> DataFrame:
     from alfaflow.plans.layers import build_gold
-    lake, _ = _build_silver(spark, source_dir)
+    lake, _ = _build_silver(spark, source_dir, reuse=True)
     return build_gold(spark, lake.silver, lake.gold)
 
 
 def quality_checks_run(spark: SparkSession, source_dir: str, now=None) -> DataFrame:
     from alfaflow.plans.layers import run_quality
-    lake, _ = _build_silver(spark, source_dir)
+    lake, _ = _build_silver(spark, source_dir, reuse=True)
     return run_quality(spark, lake.silver, lake.quality_log, now=now)
 
 

@@ -85,3 +85,13 @@ def test_full_refresh_logs_stages_and_stops_on_failure(spark, scratch_dir):
         full_refresh(spark, source, empty, start=start, skip_extract=True)
     failed = spark.read.parquet(empty.run_log).collect()
     assert [(r["etapa"], r["status"]) for r in failed] == [("camada_bronze", "FALHA")]
+
+
+def test_gold_build_reuses_an_up_to_date_silver_layer(spark):
+    from alfaflow import jobs as job_functions
+    source = data_dir("sf0.001")
+    first = {r["tabela"]: r["linhas"] for r in job_functions.gold_layer_build(spark, source).collect()}
+    again = {r["tabela"]: r["linhas"] for r in job_functions.gold_layer_build(spark, source).collect()}
+    assert first == again
+    checks = job_functions.quality_checks_run(spark, source)
+    assert checks.count() == 10
