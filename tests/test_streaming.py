@@ -186,3 +186,17 @@ def test_replayed_latest_event_batch_changes_nothing(spark, scratch_dir):
     got = [tuple(r) for r in streams.read_latest_events(spark, table).collect()]
     want = [tuple(r) for r in batch_answer(spark, source).eventos_indicador.collect()]
     assert not diff_rows(got, want)
+
+
+def test_ingested_rows_equal_the_decoded_queue(spark):
+    from alfaflow import jobs
+    from alfaflow.plans.silver import with_silver
+    from tests.support import duck
+    for scale in ("sf0.01", "odd"):
+        source = data_dir(scale)
+        got = [tuple(r) for r in jobs.event_stream_ingest(spark, source).drop("_consumido_ts").collect()]
+        want = duck(source).sql(with_silver(
+            "SELECT message_id, tipo_evento, id_municipio, ano, taxa_alfabetizacao, timestamp_evento, _corrupt "
+            "FROM payload")).fetchall()
+        assert not diff_rows(got, want), scale
+        assert all(r["_consumido_ts"] is not None for r in jobs.event_stream_ingest(spark, source).collect())
