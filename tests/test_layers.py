@@ -95,3 +95,17 @@ def test_gold_build_reuses_an_up_to_date_silver_layer(spark):
     assert first == again
     checks = job_functions.quality_checks_run(spark, source)
     assert checks.count() == 10
+
+
+def test_missing_event_queue_gives_an_empty_event_table(spark, scratch_dir):
+    from alfaflow import jobs as job_functions
+    source = data_dir("sf0.001")
+    folder = os.path.join(scratch_dir, "raw")
+    os.makedirs(folder)
+    for t in BATCH_TABLES:
+        os.symlink(os.path.join(source, f"{t}.parquet"), os.path.join(folder, f"{t}.parquet"))
+    merged = job_functions.silver_layer_build(spark, folder)
+    assert merged.where("taxa_evento_recente IS NOT NULL OR timestamp_evento_recente IS NOT NULL").count() == 0
+    assert merged.count() == job_functions.silver_indicador_integrado(spark, source).count()
+    lake = job_functions._lake(spark, folder)
+    assert spark.read.parquet(lake.path("silver", "eventos_indicador")).count() == 0
