@@ -304,6 +304,11 @@ def event_vs_official_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.event_vs_official_gap(s.indicador_municipio, s.eventos_indicador)
 
 
+def event_freshness_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _silver(spark, source_dir)
+    return analysis.event_freshness_by_state(s.eventos_indicador, s.dim_municipio)
+
+
 def late_event_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.late_event_report(_raw(spark, source_dir).mensagens_evento)
 

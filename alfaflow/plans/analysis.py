@@ -360,6 +360,25 @@ def event_vs_official_gap(ind: DataFrame, events: DataFrame) -> DataFrame:
             .withColumn("diferenca", F.col("taxa_evento") - F.col("taxa_oficial")))
 
 
+def event_freshness_by_state(events: DataFrame, dim: DataFrame) -> DataFrame:
+    """Per state and event year: the newest event time, the municipalities
+    with an event and the share of the state's directory municipalities they
+    make up.  Events of municipalities missing from the directory are left
+    out (they are reported by the orphan-event analysis); directory rows
+    without a state code form their own group."""
+    states = dim.select("id_municipio", "sigla_uf").distinct()
+    per_state = states.groupBy("sigla_uf").agg(F.count_distinct("id_municipio").alias("municipios"))
+    joined = events.join(states, "id_municipio", "inner")
+    agg = joined.groupBy("sigla_uf", "ano").agg(
+        F.max("timestamp_evento").alias("ultimo_evento"),
+        F.count_distinct("id_municipio").alias("municipios_com_evento"))
+    per_state = per_state.withColumnRenamed("sigla_uf", "__uf")
+    return (agg.join(per_state, agg["sigla_uf"].eqNullSafe(per_state["__uf"]), "left")
+            .select("sigla_uf", "ano", "ultimo_evento",
+                    F.col("municipios_com_evento").cast("bigint"), F.col("municipios").cast("bigint"),
+                    (F.lit(100.0) * F.col("municipios_com_evento") / F.col("municipios")).alias("pct_com_evento")))
+
+
 def late_event_report(messages: DataFrame, message_range: int = MESSAGE_RANGE) -> DataFrame:
     """Per municipality and year: events, late events (an earlier message of
     the key has a strictly newer time) and the largest lag in seconds.
@@ -617,6 +636,18 @@ SELECT *, taxa_evento - taxa_oficial AS diferenca FROM (
     e.taxa_alfabetizacao_evento AS taxa_evento, e.timestamp_evento
   FROM s_indicador_municipio i JOIN s_eventos_indicador e ON i.id_municipio = e.id_municipio AND i.ano = e.ano)""")
 
+EVENT_FRESHNESS_SQL = with_silver("""
+SELECT e.sigla_uf, e.ano, e.ultimo_evento, e.municipios_com_evento, s.municipios,
+  100.0 * e.municipios_com_evento / s.municipios AS pct_com_evento
+FROM (SELECT m.sigla_uf, v.ano, max(v.timestamp_evento) AS ultimo_evento,
+        CAST(count(DISTINCT v.id_municipio) AS BIGINT) AS municipios_com_evento
+      FROM s_eventos_indicador v JOIN (SELECT DISTINCT id_municipio, sigla_uf FROM s_dim_municipio) m
+        ON v.id_municipio = m.id_municipio
+      GROUP BY m.sigla_uf, v.ano) e
+LEFT JOIN (SELECT sigla_uf, CAST(count(DISTINCT id_municipio) AS BIGINT) AS municipios
+           FROM s_dim_municipio GROUP BY sigla_uf) s
+  ON e.sigla_uf IS NOT DISTINCT FROM s.sigla_uf""")
+
 LATE_EVENT_SQL = with_silver("""
 SELECT id_municipio, ano, CAST(count(*) AS BIGINT) AS eventos, CAST(count(lag_us) AS BIGINT) AS atrasados,
   max(lag_us) / 1000000.0 AS atraso_max_s
