@@ -279,6 +279,10 @@ def participation_by_municipality(spark: SparkSession, source_dir: str) -> DataF
     return analysis.participation_by_municipality(_raw(spark, source_dir).alunos)
 
 
+def school_network_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.school_network_mix(_raw(spark, source_dir).alunos)
+
+
 def network_inequality_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _silver(spark, source_dir)
     return analysis.network_inequality_by_state(_raw(spark, source_dir).alunos, s.dim_municipio)

@@ -258,6 +258,25 @@ def participation_by_municipality(raw_students: DataFrame) -> DataFrame:
                       (F.lit(100.0) * F.col("avaliados") / F.col("alunos")).alias("taxa_avaliacao"))
 
 
+def school_network_mix(raw_students: DataFrame) -> DataFrame:
+    """Per school and year: students, present students, the number of
+    distinct network codes and the main code (most students; smallest code
+    on ties), to flag schools reported under several networks.
+
+    Counted per (school, code) first with partial aggregation, then per
+    school, so a large school never lands whole on one task.
+    """
+    rows = raw_students.where(F.col("id_aluno").isNotNull())
+    per_code = rows.groupBy("ano", "id_municipio", "id_escola", "rede").agg(
+        F.count(F.lit(1)).alias("__n"), F.count_if(F.col("presenca") == "1").alias("__p"))
+    main = F.min(F.when(F.col("rede").isNotNull(), F.struct((-F.col("__n")).alias("neg"), F.col("rede"))))
+    agg = per_code.groupBy("ano", "id_municipio", "id_escola").agg(
+        F.sum("__n").cast("bigint").alias("alunos"), F.sum("__p").cast("bigint").alias("presentes"),
+        F.count("rede").cast("bigint").alias("redes"), main.alias("__main"))
+    return agg.select("ano", "id_municipio", "id_escola", "alunos", "presentes", "redes",
+                      F.col("__main.rede").alias("rede_principal"))
+
+
 def network_inequality_by_state(raw_students: DataFrame, dim: DataFrame) -> DataFrame:
     """Weighted literacy share of private versus municipal network students
     per state and year."""
@@ -581,6 +600,14 @@ SELECT ano, id_municipio, rede, CAST(count(*) AS BIGINT) AS alunos,
   100.0 * count(proficiencia) / count(*) AS taxa_avaliacao
 FROM alunos WHERE id_aluno IS NOT NULL GROUP BY ano, id_municipio, rede"""
 
+SCHOOL_NETWORK_MIX_SQL = """
+SELECT ano, id_municipio, id_escola, CAST(sum(n) AS BIGINT) AS alunos, CAST(sum(p) AS BIGINT) AS presentes,
+  CAST(count(rede) AS BIGINT) AS redes,
+  arg_min(rede, (-n, rede)) FILTER (WHERE rede IS NOT NULL) AS rede_principal
+FROM (SELECT ano, id_municipio, id_escola, rede, count(*) AS n, count_if(presenca = '1') AS p
+      FROM alunos WHERE id_aluno IS NOT NULL GROUP BY ALL)
+GROUP BY ano, id_municipio, id_escola"""
+
 NETWORK_INEQUALITY_SQL = with_silver("""
 SELECT sigla_uf, ano, pct_privada, pct_municipal, pct_privada - pct_municipal AS diferenca FROM (
   SELECT sigla_uf, ano,
