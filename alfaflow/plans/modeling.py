@@ -107,6 +107,8 @@ def kmeans_profiles(points: DataFrame, k: int = PROFILE_CLUSTERS, tol: float = 1
     folder; the driver holds only k centroids.
     """
     n = points.count()
+    if n == 0:
+        return points.sparkSession.createDataFrame([], "id_municipio string, cluster bigint, distancia double")
     k = min(k, n)
     checkpoint_root(points.sparkSession)
     points = points.checkpoint()

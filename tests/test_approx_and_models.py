@@ -136,3 +136,8 @@ def test_models_run_on_rows_with_nulls_and_repeats(spark):
     assert forecast and all(0.0 <= r["taxa_prevista"] <= 100.0 for r in forecast)
     risk = jobs.risk_of_missing_2030_target(spark, source).collect()
     assert all(0.0 <= r["probabilidade_nao_atingir"] <= 1.0 for r in risk)
+
+
+def test_profiles_of_no_municipalities_are_empty(spark):
+    points = spark.createDataFrame([], "id_municipio string, taxa double, media double, pct double")
+    assert modeling.kmeans_profiles(points).count() == 0
