@@ -120,6 +120,10 @@ def kmeans_profiles(points: DataFrame, k: int = PROFILE_CLUSTERS, tol: float = 1
         if any(s == 0 for s in sizes):
             # Re-seed an empty cluster with the point farthest from its centroid.
             far = assigned.orderBy(F.col("d2").desc(), "id_municipio").first()
+            if not far["d2"] > 0:
+                # Every point sits on a centroid: fewer distinct profiles than
+                # clusters, so no split can fill the empty ones.
+                break
             empty = sizes.index(0)
             new[empty] = tuple(far[c] for c in PROFILE_FEATURES)
             cents = new
