@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alfaflow.llm.order import chunk_count, running_start
-from alfaflow.llm.tokens import encoder, slices
+from alfaflow.llm.tokens import SLICE_BYTES, encoder, slices
 
 PLACES_PER_CELL = 4096
 
@@ -157,7 +157,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
         encode = encoder(definition.value).encode
         for batch in batches:
             at = 0
-            for texts in slices(batch.column("text")):
+            for texts in slices(batch.column("text"), SLICE_BYTES):
                 yield _cut(batch.column("doc_id").slice(at, len(texts)), *encode(texts), capacity, end_id)
                 at += len(texts)
     return docs.select("doc_id", "text").mapInArrow(

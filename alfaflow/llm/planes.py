@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alfaflow.llm.staging import stage
-from alfaflow.llm.tokens import encoder, slices
+from alfaflow.llm.tokens import SLICE_BYTES, encoder, slices
 
 MAGIC = b"BPLANES1"
 BLOCK_IDS = 1 << 16
@@ -129,7 +129,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
         path = f"{folder}/ids-{part:06d}-{uuid.uuid4().hex}.planes"
         for batch in batches:
             at = 0
-            for texts in slices(batch.column("text")):
+            for texts in slices(batch.column("text"), SLICE_BYTES):
                 if writer is None:
                     files, local = pafs.FileSystem.from_uri(path)
                     files.create_dir(local.rpartition("/")[0])

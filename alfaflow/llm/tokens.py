@@ -22,7 +22,12 @@ SPACE = re.compile(r"(?<=\S) (?=\S)")
 SPACE_RUN = r"[\s\x{1c}-\x{1f}\x{85}\pZ] ([\s\x{1c}-\x{1f}\x{85}\pZ]|$)"
 # The end of a run of letters before ASCII punctuation.
 WORD_END = re.compile(r"(?<=[^\W\d_])(?=[!-/:-@\[-`{-~])")
-MAX_PIECES = 400_000
+# Strings remembered per worker, of about 150 bytes each.  Parts cost more to
+# encode again than pieces do.
+MAX_PIECES = 250_000
+MAX_PARTS = 800_000
+# Bytes of text to encode at once: more bytes repeat more of their pieces.
+SLICE_BYTES = 8_000_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -70,7 +75,7 @@ class _Known:
 
 
 class Encoder:
-    """Encodes texts; remembers the ids of about ``MAX_PIECES`` pieces."""
+    """Encodes texts; remembers the ids of pieces and of their parts."""
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -83,7 +88,7 @@ class Encoder:
     def _learn(self) -> None:
         """Encode the new pieces by way of their distinct parts."""
         cut = [WORD_END.split(piece) for piece in self.pieces.new()]
-        of = np.fromiter((self.parts.numbers[p] for parts in cut for p in parts), np.int64)
+        of = np.fromiter(map(self.parts.numbers.__getitem__, chain.from_iterable(cut)), np.int64)
         found = [e.ids for e in self.tokenizer.encode_batch_fast(self.parts.new(), add_special_tokens=False)]
         self.parts.add(np.fromiter(map(len, found), np.int64, len(found)),
                        np.fromiter(chain.from_iterable(found), np.uint32))
@@ -97,7 +102,9 @@ class Encoder:
         Null and empty texts have no ids.
         """
         if len(self.pieces.numbers) > MAX_PIECES:
-            self.pieces, self.parts = _Known(), _Known()
+            self.pieces = _Known()
+        if len(self.parts.numbers) > MAX_PARTS:
+            self.parts = _Known()
         texts = texts.fill_null("")
         cut = pc.split_pattern(texts, " ")
         odd = pc.match_substring_regex(texts, SPACE_RUN)
@@ -107,7 +114,8 @@ class Encoder:
         flat = cut.flatten().dictionary_encode()
         starts = np.asarray(cut.offsets)[:-1] - cut.offsets[0].as_py()
         codes = np.asarray(flat.indices)
-        numbers = np.fromiter((self.pieces.numbers[" " + p] for p in strings(flat.dictionary)), np.int64)[codes]
+        distinct = strings(pc.binary_join_element_wise("", flat.dictionary, " "))
+        numbers = np.fromiter(map(self.pieces.numbers.__getitem__, distinct), np.int64)[codes]
         # The first piece of a text has no space before it.
         numbers[starts] = [self.pieces.numbers[p] for p in strings(flat.take(pa.array(starts)).dictionary_decode())]
         if self.pieces.new():
