@@ -24,6 +24,7 @@ LEAST_LEVEL = 2  # names below stand for a few letters only
 NAMES = 64
 DIGITS = 8  # hex digits of a name in the fingerprint
 ROUNDS = 3
+SLICE_BYTES = 200_000  # parsed at once, in arrays that fit the cache
 
 # Place of the lowest set bit of each byte.
 LOWEST_BIT = np.array([0, *((b & -b).bit_length() - 1 for b in range(1, 256))], np.uint8)
@@ -87,7 +88,8 @@ def signatures(texts: pa.Array) -> list[np.ndarray]:
     again = np.arange(len(found)) - np.repeat(new, np.diff(np.append(new, len(found))))
     low = np.uint64(0xFFFFFFFF)
     renamed = mix((found & low) + again.astype(np.uint64) * np.uint64(PRIME)) & low
-    found = np.unique(np.where(again > 0, (found & ~low) | renamed, found))
+    found = np.sort(np.where(again > 0, (found & ~low) | renamed, found))
+    found = found[np.diff(found, prepend=~found[:1]) != 0]
     ends = np.searchsorted(found, np.arange(len(texts) + 1, dtype=np.uint64) << np.uint64(32))
     return [(found[a:min(b, a + NAMES)] & np.uint64(0xFFFFFFFF)).astype(">u4")
             for a, b in zip(ends[:-1], ends[1:], strict=True)]
@@ -107,7 +109,7 @@ def fingerprint_columns(df: DataFrame, columns: dict[str, str]) -> DataFrame:
         for batch in batches:
             out = [batch.column(f.name) for f in others]
             for name in columns:
-                out.append(pa.array([s.tobytes().hex() for texts in slices(batch.column(name))
+                out.append(pa.array([s.tobytes().hex() for texts in slices(batch.column(name), SLICE_BYTES)
                                      for s in signatures(texts)], pa.string()))
             yield pa.record_batch(out, [*(f.name for f in others), *columns.values()])
     return df.mapInArrow(run, schema)

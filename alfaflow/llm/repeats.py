@@ -29,7 +29,8 @@ from alfaflow.llm.staging import scratch_path
 from alfaflow.llm.tokens import slices
 
 ANCHOR = 20
-BYTES_PER_BUCKET = 4_000_000
+BYTES_PER_BUCKET = 600_000  # of text; bounds the memory of one index
+SLICE_BYTES = 2_000_000
 LETTERS = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(PRIME))
 
 
@@ -101,12 +102,17 @@ class Passages:
         views = np.where(inside, views, 0)
         edges = np.stack([self.reach - before, self.match - after], 1).astype(np.uint8)
         packed = np.concatenate([views, edges], 1)
-        padded = np.zeros((len(packed), -(-packed.shape[1] // 8) * 8), np.uint8)
-        padded[:, :packed.shape[1]] = packed
-        hashes = np.zeros(len(packed), np.uint64)
-        for word in padded.view(np.uint64).T:
-            hashes = mix((hashes ^ word) * np.uint64(PRIME))
-        return packed, hashes
+        return packed, _row_hashes(packed)
+
+
+def _row_hashes(rows: np.ndarray) -> np.ndarray:
+    """64-bit hash of each row of bytes."""
+    padded = np.zeros((len(rows), -(-rows.shape[1] // 8) * 8), np.uint8)
+    padded[:, :rows.shape[1]] = rows
+    hashes = np.zeros(len(rows), np.uint64)
+    for word in padded.view(np.uint64).T:
+        hashes = mix((hashes ^ word) * np.uint64(PRIME))
+    return hashes
 
 
 def _bucketed(buckets: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -147,7 +153,7 @@ def shared_anchors(texts: DataFrame, match: int, buckets: int) -> str:
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, found = TaskContext.get().partitionId(), []
         for batch in batches:
-            for slice_ in slices(batch.column("text")):
+            for slice_ in slices(batch.column("text"), SLICE_BYTES):
                 own = Passages(slice_, match)
                 found.append(own.once_per_text())
         hashes, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
@@ -178,7 +184,7 @@ def long_matches(texts: DataFrame, shared: str, match: int, buckets: int) -> str
         known = np.sort(_own_values(shared, part, "hashes"))
         for batch in batches:
             at = 0
-            for slice_ in slices(batch.column("text")):
+            for slice_ in slices(batch.column("text"), SLICE_BYTES):
                 own = Passages(slice_, match)
                 own.keep(known)
                 docs = _doc_ids(batch, at, len(slice_))[own.text]
@@ -202,8 +208,14 @@ def long_matches(texts: DataFrame, shared: str, match: int, buckets: int) -> str
         first = np.lexsort((docs, names))
         first = first[np.diff(names[first], prepend=~names[first[:1]]) != 0]
         distinct, owner = names[first], docs[first]
-        earlier = earlier_passages(around[first], owner, match)
-        findings, begin = [], 0
+        # An anchor that always has the same surroundings has no other match.
+        anchors = _row_hashes(around[first, match - ANCHOR:match])
+        _, which, counts = np.unique(anchors, return_inverse=True, return_counts=True)
+        several = counts[which] > 1
+        earlier = np.zeros(len(first), np.uint64)
+        if several.any():
+            earlier[several] = earlier_passages(around[first[several]], owner[several], match)
+        findings = []
         for x in table["names"]:
             own = np.frombuffer(x.as_py(), np.uint64)
             place = np.searchsorted(distinct, own)
@@ -304,7 +316,7 @@ def remove_repeats(docs: DataFrame, match: int = 50) -> DataFrame:
         known = np.sort(_own_values(shared, TaskContext.get().partitionId(), "hashes"))
         for batch in batches:
             at = 0
-            for slice_ in slices(batch.column("text")):
+            for slice_ in slices(batch.column("text"), SLICE_BYTES):
                 own = Passages(slice_, match)
                 own.keep(known)
                 rows = batch.slice(at, len(slice_))
