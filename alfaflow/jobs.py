@@ -10,7 +10,10 @@ the zone of every stored time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from alfaflow.plans import analysis, approx, gold, quality, reports, silver
 from alfaflow.plans.gold import Gold
@@ -102,60 +105,63 @@ def report_national_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ checks
 
-def check_duplicate_indicator(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_duplicate_indicator(_silver(spark, source_dir).indicador_municipio)
+def _at(now: datetime | None) -> Column | None:
+    """A given run time as a column; None stands for the current time."""
+    return None if now is None else F.lit(now).cast("timestamp")
+
+
+def check_duplicate_indicator(spark: SparkSession, source_dir: str, now: datetime | None = None) -> DataFrame:
+    return quality.check_duplicate_indicator(_silver(spark, source_dir).indicador_municipio, now=_at(now))
 
 
-def check_duplicate_students(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_duplicate_students(_silver(spark, source_dir).alunos)
+def check_duplicate_students(spark: SparkSession, source_dir: str, now: datetime | None = None) -> DataFrame:
+    return quality.check_duplicate_students(_silver(spark, source_dir).alunos, now=_at(now))
 
 
-def check_missing_critical(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_missing_critical(_silver(spark, source_dir).merge_eventos)
+def check_missing_critical(spark: SparkSession, source_dir: str, now: datetime | None = None) -> DataFrame:
+    return quality.check_missing_critical(_silver(spark, source_dir).merge_eventos, now=_at(now))
 
 
-def check_missing_name(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_missing_name(_silver(spark, source_dir).merge_eventos)
+def check_missing_name(spark: SparkSession, source_dir: str, now: datetime | None = None) -> DataFrame:
+    return quality.check_missing_name(_silver(spark, source_dir).merge_eventos, now=_at(now))
 
 
-def check_indicator_fk(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_indicator_fk(spark: SparkSession, source_dir: str, now: datetime | None = None) -> DataFrame:
     s = _silver(spark, source_dir)
-    return quality.check_indicator_fk(s.indicador_municipio, s.dim_municipio)
+    return quality.check_indicator_fk(s.indicador_municipio, s.dim_municipio, now=_at(now))
 
 
-def check_event_fk(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_event_fk(spark: SparkSession, source_dir: str, now: datetime | None = None) -> DataFrame:
     s = _silver(spark, source_dir)
-    return quality.check_event_fk(s.eventos_indicador, s.dim_municipio)
+    return quality.check_event_fk(s.eventos_indicador, s.dim_municipio, now=_at(now))
 
 
-def check_rate_range(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_rate_range(_silver(spark, source_dir).merge_eventos)
+def check_rate_range(spark: SparkSession, source_dir: str, now: datetime | None = None) -> DataFrame:
+    return quality.check_rate_range(_silver(spark, source_dir).merge_eventos, now=_at(now))
 
 
-def check_target_range(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_target_range(_silver(spark, source_dir).metas_municipio)
+def check_target_range(spark: SparkSession, source_dir: str, now: datetime | None = None) -> DataFrame:
+    return quality.check_target_range(_silver(spark, source_dir).metas_municipio, now=_at(now))
 
 
-def check_municipality_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_municipality_count(_silver(spark, source_dir).dim_municipio)
+def check_municipality_count(spark: SparkSession, source_dir: str, now: datetime | None = None) -> DataFrame:
+    return quality.check_municipality_count(_silver(spark, source_dir).dim_municipio, now=_at(now))
 
 
-def check_state_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_state_reconciliation(spark: SparkSession, source_dir: str, now: datetime | None = None) -> DataFrame:
     s = _silver(spark, source_dir)
-    return quality.check_state_reconciliation(s.indicador_municipio, s.dim_municipio, s.indicador_uf,
-                                              broadcast=s.small_fit)
+    return quality.check_state_reconciliation(s.indicador_municipio, s.dim_municipio, s.indicador_uf, now=_at(now))
 
 
 def diverging_state_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _silver(spark, source_dir)
-    return quality.diverging_state_groups(s.indicador_municipio, s.dim_municipio, s.indicador_uf,
-                                          broadcast=s.small_fit)
+    return quality.diverging_state_groups(s.indicador_municipio, s.dim_municipio, s.indicador_uf)
 
 
 # ----------------------------------------------------------------- reports
 
-def report_latest_quality(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.latest_quality(_raw(spark, source_dir).log_qualidade)
+def report_latest_quality(spark: SparkSession, source_dir: str, now: datetime | None = None) -> DataFrame:
+    return reports.latest_quality(_raw(spark, source_dir).log_qualidade, now)
 
 
 def report_stage_latency(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -362,54 +368,33 @@ def bronze_snapshot_load(spark: SparkSession, source_dir: str, day=None) -> Data
     return snapshot_and_load(spark, inputs, RAW_SCHEMAS, lake.snapshots, lake.bronze, day, BATCH_TABLES)
 
 
-# Version of the silver build: part of the record of what a stored silver
-# layer was built from, so a changed build never reuses an older layer.
-SILVER_BUILD = "v1"
-
-
 def _build_silver(spark: SparkSession, source_dir: str, reuse: bool = False):
-    """Build the silver layer from the raw tables.  With ``reuse`` an
-    existing layer built by this version from the same input files (same
-    paths, sizes and modification times) is read instead of rebuilt."""
-    import hashlib
+    """Build the silver layer from the raw tables, or with ``reuse`` read the
+    stored one as it is."""
+    from alfaflow.functions.events import decode_messages
     from alfaflow.plans.layers import build_silver, queue_or_empty
     from alfaflow.plans.silver import typed_events
-    from alfaflow.functions.events import decode_messages
-    from alfaflow.schemas import BATCH_TABLES, EVENT_QUEUE
-    from alfaflow.sources.tables import path_exists
-    raw = _raw(spark, source_dir)
     lake = _lake(spark, source_dir)
-    present = [t for t in (*BATCH_TABLES, EVENT_QUEUE) if raw.exists(t)]
-    stamp = hashlib.sha1(repr((SILVER_BUILD, raw.fingerprint(present))).encode()).hexdigest()
-    record = f"{lake.silver}/_built_from"
-    if reuse and path_exists(spark, record):
-        if spark.read.parquet(record).first()["fingerprint"] == stamp:
-            return lake, spark.read.parquet(lake.path("silver", "indicador_integrado"))
-    # The record says "building" while tables are being replaced, so a build
-    # that stops half way is never taken for a complete layer.
-    def mark(value: str) -> None:
-        spark.createDataFrame([(value,)], "fingerprint string").write.mode("overwrite").parquet(record)
-
-    mark(f"building:{stamp}")
+    if reuse:
+        return lake, spark.read.parquet(lake.path("silver", "indicador_integrado"))
+    raw = _raw(spark, source_dir)
     events = typed_events(decode_messages(queue_or_empty(spark, raw)))
-    integrated = build_silver(spark, raw, lake.silver, typed_events=events)
-    mark(stamp)
-    return lake, integrated
+    return lake, build_silver(spark, raw, lake.silver, typed_events=events)
 
 
 def silver_layer_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return _build_silver(spark, source_dir)[1]
 
 
-def gold_layer_build(spark: SparkSession, source_dir: str) -> DataFrame:
+def gold_layer_build(spark: SparkSession, source_dir: str, reuse_silver: bool = False) -> DataFrame:
     from alfaflow.plans.layers import build_gold
-    lake, _ = _build_silver(spark, source_dir, reuse=True)
+    lake, _ = _build_silver(spark, source_dir, reuse_silver)
     return build_gold(spark, lake.silver, lake.gold)
 
 
-def quality_checks_run(spark: SparkSession, source_dir: str, now=None) -> DataFrame:
+def quality_checks_run(spark: SparkSession, source_dir: str, now=None, reuse_silver: bool = False) -> DataFrame:
     from alfaflow.plans.layers import run_quality
-    lake, _ = _build_silver(spark, source_dir, reuse=True)
+    lake, _ = _build_silver(spark, source_dir, reuse_silver)
     return run_quality(spark, lake.silver, lake.quality_log, now=now)
 
 

@@ -1,7 +1,6 @@
 """Reusable DataFrame operators with no domain names in them."""
 
 from alfaflow.operators.joins import (
-    all_fit_broadcast,
     broadcast_if_small,
     enrich,
     join_case_insensitive,
@@ -22,7 +21,6 @@ from alfaflow.operators.aggregates import (
 )
 
 __all__ = [
-    "all_fit_broadcast",
     "broadcast_if_small",
     "enrich",
     "merge_update",

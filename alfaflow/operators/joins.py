@@ -13,8 +13,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None,
                        bound_by: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only when it is proven small.
 
-    The proof is a bounded count: ``limit(max_rows + 1).count()`` stops
-    reading once the limit is passed, so it is cheap even on a big table.
+    The proof is a count, which stored tables answer from file footers.
     ``bound_by`` may name a cheaper frame with at least as many rows (the raw
     table a distinct dimension comes from).  Above the limit the frame is
     returned unmarked and Spark plans a shuffle join, with adaptive execution
@@ -26,32 +25,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None,
 
 
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (bounded count)."""
+    """True when ``df`` has at most ``max_rows`` rows ."""
     limit = broadcast_row_limit(df.sparkSession) if max_rows is None else max_rows
-    return df.limit(limit + 1).count() <= limit
-
-
-def each_fits_broadcast(frames: list[tuple[DataFrame, int]], max_rows: int | None = None) -> list[bool]:
-    """For each frame, whether its rows times its multiplier stay within the
-    broadcast limit.  One Spark job answers for all frames: each branch
-    stops reading after ``limit + 1`` rows."""
-    if not frames:
-        return []
-    spark = frames[0][0].sparkSession
-    limit = broadcast_row_limit(spark) if max_rows is None else max_rows
-    probe = None
-    for i, (df, factor) in enumerate(frames):
-        cap = limit // max(factor, 1) + 1
-        part = df.limit(cap).select(F.lit(i).alias("__i"))
-        probe = part if probe is None else probe.unionAll(part)
-    counts = {r["__i"]: r["n"] for r in probe.groupBy("__i").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return [counts.get(i, 0) * max(factor, 1) <= limit for i, (_, factor) in enumerate(frames)]
-
-
-def all_fit_broadcast(frames: list[tuple[DataFrame, int]], max_rows: int | None = None) -> bool:
-    """True when every frame, times its row multiplier, stays within the
-    broadcast limit (one bounded job for all frames)."""
-    return all(each_fits_broadcast(frames, max_rows))
+    return df.count() <= limit
 
 
 def enrich(df: DataFrame, dimension: DataFrame, keys: Sequence[str],

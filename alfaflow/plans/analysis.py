@@ -353,9 +353,10 @@ def projected_2030_attainment(ind: DataFrame, targets: DataFrame,
                      slope.alias("inclinacao"),
                      ((F.col("sy") - slope * F.col("sx")) / F.col("n")).alias("projecao_2030"))
     goal = (targets.where(F.col("ano_meta") == year)
-            .groupBy(F.col("id_municipio").alias("__t_id"), F.lower("rede").alias("__t_rede"))
-            .agg(F.max(F.struct("ano_base", (-F.col("meta_taxa")).alias("neg"))).alias("__g"))
-            .select("__t_id", "__t_rede", (-F.col("__g.neg")).alias("meta_2030")))
+            .groupBy(F.col("id_municipio").alias("__t_id"), F.lower("rede").alias("__t_rede"), "ano_base")
+            .agg(F.min("meta_taxa").alias("meta"))
+            .groupBy("__t_id", "__t_rede").agg(F.max(F.struct("ano_base", "meta")).alias("__g"))
+            .select("__t_id", "__t_rede", F.col("__g.meta").alias("meta_2030")))
     joined = fit.join(goal, (fit["id_municipio"] == goal["__t_id"])
                       & (F.lower(fit["rede"]) == goal["__t_rede"]), "left")
     at_risk = ~safe_ge("projecao_2030", "meta_2030")
@@ -653,8 +654,10 @@ SELECT f.id_municipio, f.serie, f.rede, f.anos, f.inclinacao, f.projecao_2030, g
 FROM (SELECT id_municipio, serie, rede, CAST(count(*) AS BIGINT) AS anos,
         regr_slope(taxa, ano - 2030) AS inclinacao, regr_intercept(taxa, ano - 2030) AS projecao_2030
       FROM yearly GROUP BY id_municipio, serie, rede HAVING count(*) >= 2) f
-LEFT JOIN (SELECT id_municipio, lower(rede) AS rede, -max((ano_base, -meta_taxa))[2] AS meta_2030
-           FROM s_metas_municipio WHERE ano_meta = 2030 GROUP BY id_municipio, lower(rede)) g
+LEFT JOIN (SELECT id_municipio, rede, max((ano_base, meta))[2] AS meta_2030
+           FROM (SELECT id_municipio, lower(rede) AS rede, ano_base, min(meta_taxa) AS meta
+                 FROM s_metas_municipio WHERE ano_meta = 2030 GROUP BY id_municipio, lower(rede), ano_base)
+           GROUP BY id_municipio, rede) g
   ON f.id_municipio = g.id_municipio AND lower(f.rede) = g.rede""", _YEARLY)
 
 EVENT_VS_OFFICIAL_SQL = with_silver("""

@@ -10,13 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from alfaflow.concurrent import run_all
 from alfaflow.functions.events import decode_messages
-from alfaflow.operators.joins import all_fit_broadcast
 from alfaflow.plans import gold as gold_plans
 from alfaflow.plans import quality as quality_plans
 from alfaflow.plans import silver as silver_plans
@@ -73,16 +71,8 @@ class StoredSilver:
     def __init__(self, spark: SparkSession, silver_dir: str):
         self.tables = TableSource(spark, silver_dir, suffix="")
 
-    @cached_property
-    def small_fit(self) -> bool:
-        """One bounded count proving the stored dimensions and targets fit
-        the broadcast limit."""
-        return all_fit_broadcast([(self.tables.read(n), 1) for n in
-                                  ("dim_municipio", "dim_uf", "indicador_uf", "metas_municipio", "metas_uf",
-                                   "metas_brasil")])
-
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name in ("tables", "small_fit"):
+        if name.startswith("_") or name == "tables":
             raise AttributeError(name)
         stored = "indicador_integrado" if name == "merge_eventos" else name
         return self.tables.read(stored)
@@ -110,7 +100,6 @@ def build_silver(spark: SparkSession, raw, silver_dir: str,
     out = TableSource(spark, silver_dir, suffix="")
     events = (silver_plans.latest_events(typed_events) if typed_events is not None
               else s.eventos_indicador)
-    small_fit = s.small_fit
     run_all({
         "dim_municipio": lambda: replace_table(s.dim_municipio, out.path("dim_municipio")),
         "dim_uf": lambda: replace_table(s.dim_uf, out.path("dim_uf")),
@@ -128,7 +117,7 @@ def build_silver(spark: SparkSession, raw, silver_dir: str,
     })
     stored = StoredSilver(spark, silver_dir)
     integrated = silver_plans.indicador_integrado(stored.indicador_municipio, stored.dim_municipio,
-                                                  stored.metas_municipio, small_fit)
+                                                  stored.metas_municipio)
     merged = silver_plans.merge_eventos(integrated, stored.eventos_indicador)
     replace_table_clustered(merged, out.path("indicador_integrado"), ["sigla_uf", "id_municipio"],
                             spread=["ano", "serie", "rede"])
@@ -171,8 +160,9 @@ def run_quality(spark: SparkSession, silver_dir: str, log_path: str,
     when = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     stamp = F.lit(when).cast("timestamp")
     checks = quality_plans.run_checks(StoredSilver(spark, silver_dir), stamp)
-    append_log(checks, log_path, QUALITY_LOG)
-    return spark.read.parquet(log_path).where(F.col("data_execucao") == stamp)
+    own = spark.createDataFrame(checks.collect(), checks.schema)  # ten rows
+    append_log(own, log_path, QUALITY_LOG)
+    return own.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in QUALITY_LOG.fields])
 
 
 def bronze_events(spark: SparkSession, lake: Lake) -> DataFrame | None:
@@ -227,8 +217,9 @@ def full_refresh(spark: SparkSession, source_dir: str, lake: Lake,
 
     def silver():
         events = bronze_events(spark, lake)
-        if events is None:
-            events = silver_plans.typed_events(decode_messages(spark.createDataFrame([], QUEUE_MESSAGE)))
+        if events is None:  # nothing has landed yet: read the queue itself
+            queue = queue_or_empty(spark, TableSource(spark, source_dir))
+            events = silver_plans.typed_events(decode_messages(queue))
         build_silver(spark, bronze, lake.silver, typed_events=events)
 
     def checks():

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from alfaflow.functions.events import decode_messages, typed_event_columns
 from alfaflow.functions.text import clean_code, unicode_trim
 from alfaflow.operators.decode import decode_codes
-from alfaflow.operators.joins import broadcast_if_small, each_fits_broadcast, merge_update
+from alfaflow.operators.joins import broadcast_if_small, fits_broadcast, merge_update
 from alfaflow.operators.ranking import latest_per_key
 from alfaflow.operators.reshape import require_not_null, unpivot_years
 from alfaflow.schemas import INTEGRATED_COLUMNS, TARGET_COLUMNS
@@ -179,8 +179,7 @@ def merge_eventos(integrado: DataFrame, eventos: DataFrame) -> DataFrame:
     return merged.select(*INTEGRATED_COLUMNS)
 
 
-# Broadcast proofs per input fingerprint (see ``Silver._broadcast_proof``).
-_PROVEN_SMALL: dict = {}
+
 
 
 class Silver:
@@ -205,39 +204,9 @@ class Silver:
         return self.raw.dicionario
 
     @cached_property
-    def _broadcast_proof(self) -> tuple[bool, bool]:
-        """(dictionary fits, every dimension-sized input fits), proven by one
-        bounded count over the raw tables; unpivoted targets count seven rows
-        per row.  For file sources the answer is remembered for unchanged
-        files (same paths, sizes and modification times)."""
-        r = self.raw
-        factor = len(TARGET_COLUMNS)
-        inputs = [("dicionario", 1), ("diretorio_municipio", 1), ("diretorio_uf", 1), ("indicador_uf", 1),
-                  ("meta_municipio", factor), ("meta_uf", factor), ("meta_brasil", factor)]
-        key = None
-        if hasattr(r, "fingerprint"):
-            from alfaflow.session import broadcast_row_limit
-            key = (broadcast_row_limit(r.spark), r.fingerprint([n for n, _ in inputs]))
-            if key in _PROVEN_SMALL:
-                return _PROVEN_SMALL[key]
-        fits = each_fits_broadcast([(getattr(r, n), f) for n, f in inputs])
-        answer = (fits[0], all(fits))
-        if key is not None:
-            _PROVEN_SMALL[key] = answer
-        return answer
-
-    @property
     def dictionary_fit(self) -> bool:
-        """The code dictionary is within the broadcast limit.  Decoding
-        depends on it alone, so the microdata stays unshuffled even when the
-        directories outgrow the limit."""
-        return self._broadcast_proof[0]
-
-    @property
-    def small_fit(self) -> bool:
-        """Every dimension-sized input (dictionary, directories, state
-        results, targets) is within the broadcast limit."""
-        return self._broadcast_proof[1]
+        """The code dictionary is within the broadcast limit."""
+        return fits_broadcast(self.dicionario)
 
     @cached_property
     def dim_municipio(self) -> DataFrame:
@@ -283,8 +252,7 @@ class Silver:
 
     @cached_property
     def indicador_integrado(self) -> DataFrame:
-        return indicador_integrado(self.indicador_municipio, self.dim_municipio, self.metas_municipio,
-                                   self.small_fit)
+        return indicador_integrado(self.indicador_municipio, self.dim_municipio, self.metas_municipio)
 
     @cached_property
     def merge_eventos(self) -> DataFrame:

@@ -15,13 +15,11 @@ DATE_COLUMN = "dt"
 def write_snapshot(df: DataFrame, lake_dir: str, table: str, day: dt.date) -> str:
     """Store ``df`` as the snapshot of ``day`` under ``<lake>/<table>/dt=``.
 
-    Dynamic partition overwrite replaces only that day, so a same-day rerun
-    swaps its snapshot and other days stay untouched.
+    Only that day's folder is overwritten, so a same-day rerun swaps its
+    snapshot, even for an empty one, and other days stay untouched.
     """
     path = f"{lake_dir.rstrip('/')}/{table}"
-    (df.withColumn(DATE_COLUMN, F.lit(day).cast("date"))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(DATE_COLUMN).parquet(path))
+    df.write.mode("overwrite").parquet(f"{path}/{DATE_COLUMN}={day.isoformat()}")
     return path
 
 

@@ -20,11 +20,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-# Resolved input frames per (application, session, path), with the file
-# fingerprint they were resolved from.
-_RESOLVED: dict = {}
-
-
 class TableSource:
     """Tables stored as ``<folder>/<name><suffix>``.
 
@@ -44,38 +39,10 @@ class TableSource:
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, self.path(name))
 
-    def fingerprint(self, names) -> tuple:
-        """(path, bytes, modification time) of every file under the named
-        tables; equal fingerprints mean unchanged inputs."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        out = []
-        for name in names:
-            path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-            fs = path.getFileSystem(conf)
-            files = fs.listFiles(path, True)
-            while files.hasNext():
-                st = files.next()
-                out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-        return tuple(sorted(out))
-
     def read(self, name: str) -> DataFrame:
-        """The table as a lazy frame.
-
-        The file listing and footer schema are resolved once per session
-        and reused while the table's files are unchanged (same paths, sizes
-        and modification times), so jobs run back to back do not re-resolve
-        their inputs.
-        """
+        """The table as a lazy frame."""
         if name not in self._frames:
-            path = self.path(name)
-            stamp = self.fingerprint([name])
-            key = (self.spark.sparkContext.applicationId, id(self.spark), path)
-            cached = _RESOLVED.get(key)
-            if cached is None or cached[0] != stamp:
-                cached = (stamp, as_utc_timestamps(self.spark.read.parquet(path)))
-                _RESOLVED[key] = cached
-            self._frames[name] = cached[1]
+            self._frames[name] = as_utc_timestamps(self.spark.read.parquet(self.path(name)))
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:

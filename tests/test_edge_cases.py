@@ -227,3 +227,25 @@ def test_latest_quality_takes_newest_and_recent_rows(spark):
     later = [r["regra"] for r in latest_quality(log, t0 + dt.timedelta(days=1)).collect()]
     assert later == ["b"]
     assert latest_quality(log.limit(0)).count() == 0
+
+
+def test_payloads_must_be_one_valid_json_object(spark):
+    """Made-up payloads, several of them deliberately broken."""
+    from alfaflow.functions.events import decode_messages
+    good = {
+        '{"id_municipio":"1","taxa_alfabetizacao":10.50}': ("1", "10.50"),
+        '{"id_municipio": 12 ,"taxa_alfabetizacao":1e2}': ("12", "1e2"),
+        '{"taxa_alfabetizacao":-0.5,"origem":"a, 7, \\"b: 8, c"}': (None, "-0.5"),
+        '{"id_municipio":"x: 3, y","taxa_alfabetizacao":null}': ("x: 3, y", None),
+        '{}': (None, None),
+    }
+    bad = ["{'id_municipio':'1'}", '{"id_municipio":"1"} trailing', '{"ano":1}{"ano":2}', '{"ano":1},{"ano":2}',
+           "NaN", "", "null", "[]", '[{"ano":1}]', '{"ano":NaN}', '{"ano":01}', '{"ano":1', "7"]
+    rows = spark.createDataFrame([(p,) for p in [*good, *bad, None]], "data string")
+    found = {r["data"]: r for r in decode_messages(rows).collect()}
+    for text, fields in good.items():
+        assert (found[text]["id_municipio"], found[text]["taxa_alfabetizacao"]) == fields
+        assert found[text]["_corrupt"] is None
+    for text in bad:
+        assert found[text]["_corrupt"] == text and found[text]["id_municipio"] is None and found[text]["ano"] is None
+    assert found[None]["_corrupt"] is None

@@ -72,6 +72,13 @@ def test_full_refresh_logs_stages_and_stops_on_failure(spark, scratch_dir):
     volumes = {r["tabela"]: r["linhas"] for r in full_refresh(spark, source, lake, start=start).collect()}
     assert volumes["bronze.eventos_indicador"] is None
     assert volumes["bronze.alunos"] == spark.read.parquet(os.path.join(source, "alunos.parquet")).count()
+    # The queue's events reach the refreshed table.
+    events = ["id_municipio", "ano", "serie", "rede", "taxa_evento_recente", "timestamp_evento_recente"]
+    from alfaflow import jobs as job_functions
+    merged = job_functions.silver_merge_eventos(spark, source).select(events)
+    refreshed = spark.read.parquet(lake.path("silver", "indicador_integrado")).select(events)
+    assert refreshed.where("timestamp_evento_recente IS NOT NULL").count() > 0
+    assert refreshed.exceptAll(merged).count() == 0 and merged.exceptAll(refreshed).count() == 0
     runs = spark.read.parquet(lake.run_log)
     assert [r["etapa"] for r in runs.orderBy("inicio").collect()] == [
         "ingestao_batch", "camada_bronze", "camada_silver", "qualidade_dados", "camada_gold"]
@@ -87,14 +94,16 @@ def test_full_refresh_logs_stages_and_stops_on_failure(spark, scratch_dir):
     assert [(r["etapa"], r["status"]) for r in failed] == [("camada_bronze", "FALHA")]
 
 
-def test_gold_build_reuses_an_up_to_date_silver_layer(spark):
+def test_gold_build_can_reuse_the_stored_silver_layer(spark):
     from alfaflow import jobs as job_functions
     source = data_dir("sf0.001")
     first = {r["tabela"]: r["linhas"] for r in job_functions.gold_layer_build(spark, source).collect()}
-    again = {r["tabela"]: r["linhas"] for r in job_functions.gold_layer_build(spark, source).collect()}
+    again = {r["tabela"]: r["linhas"] for r in job_functions.gold_layer_build(spark, source, reuse_silver=True).collect()}
     assert first == again
-    checks = job_functions.quality_checks_run(spark, source)
-    assert checks.count() == 10
+    when = dt.datetime(2025, 6, 1, 12)
+    for _ in range(2):  # a repeated run at one time returns its own rows only
+        checks = job_functions.quality_checks_run(spark, source, now=when, reuse_silver=True)
+        assert checks.count() == 10
 
 
 def test_missing_event_queue_gives_an_empty_event_table(spark, scratch_dir):
@@ -109,3 +118,32 @@ def test_missing_event_queue_gives_an_empty_event_table(spark, scratch_dir):
     assert merged.count() == job_functions.silver_indicador_integrado(spark, source).count()
     lake = job_functions._lake(spark, folder)
     assert spark.read.parquet(lake.path("silver", "eventos_indicador")).count() == 0
+
+
+def test_an_empty_rerun_replaces_the_days_snapshot(spark, scratch_dir):
+    from alfaflow.sources.snapshots import read_snapshot, write_snapshot
+    rows = spark.range(3).toDF("n")
+    days = dt.date(2025, 6, 1), dt.date(2025, 6, 2)
+    for day in days:
+        write_snapshot(rows, scratch_dir, "t", day)
+    write_snapshot(rows.limit(0), scratch_dir, "t", days[1])
+    assert [read_snapshot(spark, scratch_dir, "t", day, rows.schema).count() for day in days] == [3, 0]
+
+
+def test_students_need_only_their_own_two_tables(spark, scratch_dir):
+    from alfaflow import jobs as job_functions
+    for t in ("alunos", "dicionario"):
+        os.symlink(os.path.join(data_dir("sf0.001"), f"{t}.parquet"), os.path.join(scratch_dir, f"{t}.parquet"))
+    assert job_functions.silver_alunos(spark, scratch_dir).count() > 0
+
+
+def test_a_cluster_without_shared_storage_is_refused():
+    import pytest
+    from types import SimpleNamespace
+    from alfaflow.session import lake_root
+    settings = {"spark.sql.warehouse.dir": "file:/opt/spark-warehouse"}
+    session = SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn"))
+    with pytest.raises(RuntimeError, match="spark.alfaflow.lake.dir"):
+        lake_root(session)
+    settings["spark.sql.warehouse.dir"] = "s3a://bucket/warehouse"
+    assert lake_root(session) == "s3a://bucket/warehouse/alfaflow"

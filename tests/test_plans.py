@@ -85,7 +85,7 @@ def test_decoding_stays_broadcast_when_directories_outgrow_the_limit(spark):
         from alfaflow.plans.silver import Silver
         from alfaflow.sources.tables import TableSource
         s = Silver(TableSource(spark, data_dir("sf0.01")))
-        assert s.dictionary_fit and not s.small_fit
+        assert s.dictionary_fit
         text = plan(s.alunos)
         assert text.count(") BroadcastHashJoin") == 4
         assert "Exchange hashpartitioning" not in text
