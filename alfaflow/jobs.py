@@ -79,20 +79,29 @@ def silver_merge_eventos(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -------------------------------------------------------------------- gold
 
+def _gold(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Write one gold table, clustered, and return it as stored."""
+    from alfaflow.plans.layers import write_gold
+    from alfaflow.sources.tables import stored_bytes
+    raw = _raw(spark, source_dir)
+    size = stored_bytes(spark, raw.path("alunos" if name == "proficiencia_municipio" else "indicador_municipio"))
+    return write_gold(getattr(Gold(Silver(raw)), name), _lake(spark, source_dir).gold, name, size)
+
+
 def gold_indicador_por_municipio(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Gold(_silver(spark, source_dir)).indicador_por_municipio
+    return _gold(spark, source_dir, "indicador_por_municipio")
 
 
 def gold_meta_vs_resultado(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Gold(_silver(spark, source_dir)).meta_vs_resultado
+    return _gold(spark, source_dir, "meta_vs_resultado")
 
 
 def gold_evolucao_temporal(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Gold(_silver(spark, source_dir)).evolucao_temporal
+    return _gold(spark, source_dir, "evolucao_temporal")
 
 
 def gold_proficiencia_municipio(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Gold(_silver(spark, source_dir)).proficiencia_municipio
+    return _gold(spark, source_dir, "proficiencia_municipio")
 
 
 def report_furthest_from_target(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -324,9 +333,11 @@ def late_event_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_bad_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the quarantine table of unusable queue messages and return it."""
-    path = _lake(spark, source_dir).path("quarentena", "mensagens_evento")
-    analysis.split_messages(_raw(spark, source_dir).mensagens_evento, path)
+    """Write unusable and valid queue messages to tables of their own and
+    return the unusable ones."""
+    lake = _lake(spark, source_dir)
+    path = lake.path("quarentena", "mensagens_evento")
+    analysis.split_messages(_raw(spark, source_dir).mensagens_evento, path, lake.path("validas", "mensagens_evento"))
     return spark.read.parquet(path)
 
 
@@ -409,7 +420,7 @@ def full_refresh_run(spark: SparkSession, source_dir: str, start=None,
 
 # Layout version of stream checkpoints and outputs: a changed stateful plan
 # cannot resume from an older checkpoint, so a new version starts afresh.
-STREAM_LAYOUT = "v1"
+STREAM_LAYOUT = "v2"
 
 
 def _stream_area(spark: SparkSession, source_dir: str, name: str) -> str:
@@ -431,6 +442,16 @@ def event_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return streams.read_bronze_events(spark, bronze)
 
 
+def restore_bronze_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the bronze event table from the JSON Lines copies in the lake,
+    after landing what the queue still holds."""
+    from alfaflow.streaming import jobs as streams
+    event_stream_ingest(spark, source_dir)
+    lake = _lake(spark, source_dir)
+    return streams.restore_bronze_events(spark, f"{lake.root}/lake/eventos_indicador",
+                                         lake.path("bronze", "eventos_restaurados"))
+
+
 def stream_latest_event(spark: SparkSession, source_dir: str) -> DataFrame:
     from alfaflow.streaming import jobs as streams
     area = _stream_area(spark, source_dir, "stream_latest_event")
@@ -479,7 +500,7 @@ def cluster_municipality_profiles(spark: SparkSession, source_dir: str) -> DataF
 def forecast_municipal_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     from alfaflow.plans import modeling
     s = _silver(spark, source_dir)
-    return modeling.forecast_municipal_rate(s.indicador_municipio, s.alunos, s.dim_municipio)
+    return modeling.forecast_municipal_rate(s.indicador_municipio, s.alunos, s.dim_municipio, s.metas_municipio)
 
 
 def risk_of_missing_2030_target(spark: SparkSession, source_dir: str) -> DataFrame:

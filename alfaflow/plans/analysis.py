@@ -451,10 +451,10 @@ def classify_messages(messages: DataFrame) -> DataFrame:
 
 
 def quarantine_bad_events(messages: DataFrame) -> DataFrame:
-    """One row per distinct failing message with its first failing reason."""
-    classified = classify_messages(messages.dropDuplicates(["message_id"]))
-    return (classified.where(F.col("motivo").isNotNull())
-            .select("message_id", "publish_time", "motivo", "data"))
+    """One row per distinct failing message with its first failing reason.
+    Only failing messages are shuffled to drop redelivered copies."""
+    failing = classify_messages(messages).where(F.col("motivo").isNotNull())
+    return failing.dropDuplicates(["message_id"]).select("message_id", "publish_time", "motivo", "data")
 
 
 def valid_messages(messages: DataFrame) -> DataFrame:
@@ -462,11 +462,12 @@ def valid_messages(messages: DataFrame) -> DataFrame:
     return classify_messages(messages).where(F.col("motivo").isNull()).select(*messages.columns)
 
 
-def split_messages(messages: DataFrame, quarantine_path: str) -> DataFrame:
+def split_messages(messages: DataFrame, quarantine_path: str, valid_path: str) -> None:
     """Write the failing messages (one row per message id, with the first
-    reason) to their own table and return the usable messages unchanged."""
+    reason) and the usable ones (every delivery, unchanged) to their own
+    tables."""
     quarantine_bad_events(messages).write.mode("overwrite").parquet(quarantine_path)
-    return valid_messages(messages)
+    valid_messages(messages).write.mode("overwrite").parquet(valid_path)
 
 
 # ----------------------------------------------------------------------------

@@ -22,8 +22,9 @@ from alfaflow.schemas import (BATCH_TABLES, EVENT_QUEUE, QUALITY_LOG, QUEUE_MESS
                               RUN_LOG)
 from alfaflow.sources.landing import land_source_tables
 from alfaflow.sources.snapshots import snapshot_and_load
-from alfaflow.sources.tables import (TableSource, append_log, path_exists, replace_table,
-                                     replace_table_clustered, table_volumes)
+from alfaflow.sources.tables import (TableSource, append_log, replace_table, replace_table_clustered,
+                                     stored_bytes, table_volumes)
+from alfaflow.streaming.source import latest_load
 
 
 class Lake:
@@ -100,19 +101,25 @@ def build_silver(spark: SparkSession, raw, silver_dir: str,
     out = TableSource(spark, silver_dir, suffix="")
     events = (silver_plans.latest_events(typed_events) if typed_events is not None
               else s.eventos_indicador)
+
+    def size(name: str) -> int:
+        return stored_bytes(spark, raw.path(name))
+
     run_all({
         "dim_municipio": lambda: replace_table(s.dim_municipio, out.path("dim_municipio")),
         "dim_uf": lambda: replace_table(s.dim_uf, out.path("dim_uf")),
         "indicador_municipio": lambda: replace_table_clustered(
             s.indicador_municipio, out.path("indicador_municipio"), ["id_municipio"],
-            spread=["ano", "serie", "rede"]),
+            spread=["ano", "serie", "rede"], input_bytes=size("indicador_municipio")),
         "indicador_uf": lambda: replace_table(s.indicador_uf, out.path("indicador_uf")),
         "metas_municipio": lambda: replace_table_clustered(
-            s.metas_municipio, out.path("metas_municipio"), ["id_municipio"], spread=["ano_meta", "ano_base"]),
+            s.metas_municipio, out.path("metas_municipio"), ["id_municipio"], spread=["ano_meta", "ano_base"],
+            input_bytes=size("meta_municipio")),
         "metas_uf": lambda: replace_table(s.metas_uf, out.path("metas_uf")),
         "metas_brasil": lambda: replace_table(s.metas_brasil, out.path("metas_brasil")),
         "alunos": lambda: replace_table_clustered(
-            s.alunos, out.path("alunos"), ["id_municipio"], spread=["id_escola", "id_aluno"]),
+            s.alunos, out.path("alunos"), ["id_municipio"], spread=["id_escola", "id_aluno"],
+            input_bytes=size("alunos")),
         "eventos_indicador": lambda: replace_table(events, out.path("eventos_indicador")),
     })
     stored = StoredSilver(spark, silver_dir)
@@ -120,7 +127,7 @@ def build_silver(spark: SparkSession, raw, silver_dir: str,
                                                   stored.metas_municipio)
     merged = silver_plans.merge_eventos(integrated, stored.eventos_indicador)
     replace_table_clustered(merged, out.path("indicador_integrado"), ["sigla_uf", "id_municipio"],
-                            spread=["ano", "serie", "rede"])
+                            spread=["ano", "serie", "rede"], input_bytes=size("indicador_municipio"))
     return out.read("indicador_integrado")
 
 
@@ -136,17 +143,24 @@ GOLD_CLUSTERING = {
 }
 
 
+def write_gold(df: DataFrame, gold_dir: str, name: str, input_bytes: int) -> DataFrame:
+    """Write a gold table clustered by its keys and return the stored table."""
+    path = f"{gold_dir.rstrip('/')}/{name}"
+    by, spread = GOLD_CLUSTERING[name]
+    replace_table_clustered(df, path, by, spread=spread, input_bytes=input_bytes)
+    return df.sparkSession.read.parquet(path)
+
+
 def build_gold(spark: SparkSession, silver_dir: str, gold_dir: str) -> DataFrame:
     """Write the four gold tables from stored silver; one row per table
     with its row count."""
-    g = gold_plans.Gold(StoredSilver(spark, silver_dir))
+    silver = StoredSilver(spark, silver_dir)
+    g = gold_plans.Gold(silver)
+    size = stored_bytes(spark, silver.tables.path("indicador_integrado"))
     frames = {name: getattr(g, name) for name in GOLD_TABLES}
 
     def write(name: str):
-        path = f"{gold_dir.rstrip('/')}/{name}"
-        by, spread = GOLD_CLUSTERING[name]
-        replace_table_clustered(frames[name], path, by, spread=spread)
-        return (f"gold.{name}", spark.read.parquet(path).count())
+        return (f"gold.{name}", write_gold(frames[name], gold_dir, name, size).count())
 
     done = run_all({name: (lambda n=name: write(n)) for name in GOLD_TABLES})
     return spark.createDataFrame([done[n] for n in GOLD_TABLES], "tabela string, linhas bigint")
@@ -168,11 +182,8 @@ def run_quality(spark: SparkSession, silver_dir: str, log_path: str,
 def bronze_events(spark: SparkSession, lake: Lake) -> DataFrame | None:
     """Typed events from the bronze event table, or None when it does not
     exist yet."""
-    path = lake.path("bronze", "eventos_indicador")
-    if not path_exists(spark, path):
-        return None
-    decoded = spark.read.parquet(path)
-    return silver_plans.typed_events(decoded)
+    load = latest_load(spark, lake.path("bronze", "eventos_indicador"))
+    return None if load is None else silver_plans.typed_events(spark.read.parquet(load))
 
 
 RUN_STAGES = ("ingestao_batch", "camada_bronze", "camada_silver", "qualidade_dados", "camada_gold")
@@ -244,7 +255,10 @@ def full_refresh(spark: SparkSession, source_dir: str, lake: Lake,
         append_log(record, lake.run_log, RUN_LOG)
         if error is not None:
             raise StageFailed(f"stage {stage} of run {run_id} failed") from error
-    return table_volumes(spark, [(f"{layer}.{name}", lake.path(layer, name)) for layer, name in VOLUME_TABLES])
+    paths = {f"{layer}.{name}": lake.path(layer, name) for layer, name in VOLUME_TABLES}
+    events = paths["bronze.eventos_indicador"]
+    paths["bronze.eventos_indicador"] = latest_load(spark, events) or events
+    return table_volumes(spark, list(paths.items()))
 
 
 # ----------------------------------------------------------------------------

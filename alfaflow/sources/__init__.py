@@ -7,7 +7,6 @@ from alfaflow.sources.tables import (
     read_or_empty,
     replace_table,
     replace_table_clustered,
-    table_exists,
     table_volumes,
 )
 
@@ -17,6 +16,5 @@ __all__ = [
     "read_or_empty",
     "replace_table",
     "replace_table_clustered",
-    "table_exists",
     "table_volumes",
 ]

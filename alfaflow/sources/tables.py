@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system of ``path`` and its path object."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -16,10 +17,16 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on any Hadoop-visible file system."""
-    fs, p = _hadoop_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files at ``path``; 0 when there is none."""
+    fs, p = hadoop_path(spark, path)
+    return fs.getContentSummary(p).getLength() if fs.exists(p) else 0
+
+
 class TableSource:
     """Tables stored as ``<folder>/<name><suffix>``.
 
@@ -64,10 +71,6 @@ def as_utc_timestamps(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).cast("timestamp").alias(c) if c in ntz else F.col(c) for c in df.columns])
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)
-
-
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table at ``path``, or an empty frame of ``schema`` when missing."""
     if path_exists(spark, path):
@@ -80,17 +83,28 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+# Input bytes behind one range of a clustered write.
+RANGE_BYTES = 256 * 1024 * 1024
+
+
 def replace_table_clustered(df: DataFrame, path: str, by: Sequence[str],
-                            spread: Sequence[str] = ()) -> None:
+                            spread: Sequence[str] = (), input_bytes: int = 0) -> None:
     """Full refresh with rows range-partitioned and sorted on ``by``.
 
     Each output file then covers a narrow key range, so readers filtering on
     the leading key skip most row groups through Parquet min/max statistics.
     ``spread`` adds trailing range keys so a key holding a large share of
     the rows is cut across several files and writer tasks instead of one.
+    ``input_bytes`` is the stored size of what the rows come from; the number
+    of ranges grows with it beyond the session's shuffle partitions.
     """
     cols = [F.col(c) for c in (*by, *spread)]
-    df.repartitionByRange(*cols).sortWithinPartitions(*cols).write.mode("overwrite").parquet(path)
+    ranges = -(-input_bytes // RANGE_BYTES)
+    if ranges > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        ranged = df.repartitionByRange(ranges, *cols)
+    else:
+        ranged = df.repartitionByRange(*cols)
+    ranged.sortWithinPartitions(*cols).write.mode("overwrite").parquet(path)
 
 
 def append_log(df: DataFrame, path: str, schema: T.StructType) -> None:

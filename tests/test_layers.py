@@ -147,3 +147,34 @@ def test_a_cluster_without_shared_storage_is_refused():
         lake_root(session)
     settings["spark.sql.warehouse.dir"] = "s3a://bucket/warehouse"
     assert lake_root(session) == "s3a://bucket/warehouse/alfaflow"
+
+
+def test_gold_files_cover_separate_key_ranges(spark):
+    from alfaflow import jobs as job_functions
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        table = job_functions.gold_indicador_por_municipio(spark, data_dir("sf0.01"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    ranges = sorted(tuple(r) for r in table.where("sigla_uf IS NOT NULL").groupBy(F.input_file_name()).agg(
+        F.min("sigla_uf"), F.max("sigla_uf")).select("min(sigla_uf)", "max(sigla_uf)").collect())
+    assert len(ranges) > 1
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_clustered_writes_use_more_ranges_for_more_input(spark, scratch_dir):
+    from alfaflow.sources.tables import RANGE_BYTES, replace_table_clustered
+    path = os.path.join(scratch_dir, "t")
+    replace_table_clustered(spark.range(1000).toDF("n"), path, ["n"], input_bytes=20 * RANGE_BYTES)
+    assert spark.read.parquet(path).select(F.input_file_name()).distinct().count() == 20
+
+
+def test_bad_and_valid_messages_make_up_the_queue(spark):
+    from alfaflow import jobs as job_functions
+    source = data_dir("sf0.01")
+    bad = job_functions.quarantine_bad_events(spark, source)
+    valid = spark.read.parquet(job_functions._lake(spark, source).path("validas", "mensagens_evento"))
+    queue = TableSource(spark, source).mensagens_evento
+    both = valid.unionByName(queue.join(bad, "message_id", "left_semi").select(*valid.columns))
+    assert bad.count() > 0 and valid.count() > 0
+    assert both.exceptAll(queue).count() == 0 and queue.exceptAll(both).count() == 0

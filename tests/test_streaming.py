@@ -145,6 +145,46 @@ def test_held_events_apply_when_rows_appear(spark, scratch_dir):
     assert not diff_rows(got, want)
 
 
+def test_new_integrated_rows_get_kept_events_without_new_messages(spark, scratch_dir):
+    source = data_dir("sf0.01")
+    inbox = os.path.join(scratch_dir, "inbox")
+    os.makedirs(inbox)
+    split_queue(source, inbox, parts=5, seed=2)
+    s = batch_answer(spark, source)
+    full = s.indicador_integrado
+    roots = [os.path.join(scratch_dir, n) for n in ("ev", "int", "ckpt")]
+    streams.merge_stream_into_integrated(queue_stream(spark, inbox, files_per_trigger=1),
+                                         full.where("id_municipio < '3'"), *roots)
+    assert len(os.listdir(roots[0])) == 3  # older versions are gone
+    want = [tuple(r) for r in s.merge_eventos.collect()]
+    for _ in range(2):
+        streams.merge_stream_into_integrated(queue_stream(spark, inbox), full, *roots)
+        got = [tuple(r) for r in read_latest(spark, roots[1], full.schema).collect()]
+        assert not diff_rows(got, want)
+    # The next batch's version is newer than those published without one.
+    more = os.path.join(scratch_dir, "more")
+    os.makedirs(more)
+    os.link(split_queue(source, more, parts=1, seed=9)[0], os.path.join(inbox, "late.parquet"))
+    streams.merge_stream_into_integrated(queue_stream(spark, inbox), full.limit(0), *roots)
+    assert read_latest(spark, roots[1], full.schema).count() == 0
+
+
+def test_a_fresh_checkpoint_leaves_one_row_per_message(spark, scratch_dir):
+    source = data_dir("odd")
+    inbox = os.path.join(scratch_dir, "inbox")
+    os.makedirs(inbox)
+    split_queue(source, inbox, parts=3, seed=4)
+    jsonl, bronze = os.path.join(scratch_dir, "jsonl"), os.path.join(scratch_dir, "bronze")
+    streams.land_events(queue_stream(spark, inbox), jsonl, bronze, os.path.join(scratch_dir, "first"))
+    streams.land_events(queue_stream(spark, inbox, files_per_trigger=1), jsonl, bronze,
+                        os.path.join(scratch_dir, "second"))
+    landed = streams.read_bronze_events(spark, bronze)
+    assert landed.count() == spark.read.parquet(os.path.join(source, "mensagens_evento.parquet")).count()
+    restored = streams.restore_bronze_events(spark, jsonl, os.path.join(scratch_dir, "restored"))
+    assert restored.schema == landed.schema
+    assert not diff_rows([tuple(r) for r in restored.collect()], [tuple(r) for r in landed.collect()])
+
+
 def _forget_last_commit(checkpoint: str) -> None:
     """Drop the newest commit marker, as after a crash between a batch's
     writes and its commit; the restart runs that batch again."""
