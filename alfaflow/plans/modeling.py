@@ -84,79 +84,83 @@ def _centroids(assigned: DataFrame, k: int) -> tuple[list[tuple[float, ...]], li
     return cents, sizes
 
 
-def _seed(points: DataFrame, k: int) -> list[tuple[float, ...]]:
-    """Deterministic seeds: means of k quantile slices of the feature sum."""
-    total = sum((F.col(c) for c in PROFILE_FEATURES), F.lit(0.0))
-    edges = points.select(F.percentile_approx(total, [(i + 1) / k for i in range(k - 1)], 10_000)).first()[0]
-    band = F.lit(k - 1)
-    for i in reversed(range(k - 1)):
-        band = F.when(total <= F.lit(edges[i]), F.lit(i)).otherwise(band)
-    cents, _ = _centroids(points.withColumn("cluster", band), k)
-    return cents
-
-
-def kmeans_profiles(points: DataFrame, k: int = PROFILE_CLUSTERS, tol: float = 1e-10,
-                    max_passes: int = 1000) -> DataFrame:
-    """k-means with a single-move improvement step.
-
-    Lloyd passes alternate assignment and centroid means until centroids
-    stop moving; then the single point whose move to another cluster lowers
-    the total squared distance the most is moved (the Hartigan test) and
-    Lloyd resumes, until no such move exists.  Every pass reads the
-    standardised points, which are materialised once in the checkpoint
-    folder; the driver holds only k centroids.
+def _fitted_centroids(points: DataFrame, k: int) -> list[tuple[float, ...]]:
+    """Centroids of Spark's own k-means, the start of the improvement moves."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+    vectors = VectorAssembler(inputCols=list(PROFILE_FEATURES), outputCol="features").transform(points)
+    found = KMeans(k=max(k, 2), seed=17, maxIter=100).fit(vectors).clusterCenters()
+    cents = [tuple(float(v) for v in c) for c in found][:k]
+    return cents + cents[:1] * (k - len(cents))
+
+
+def kmeans_profiles(points: DataFrame, k: int = PROFILE_CLUSTERS, tol: float = 1e-10) -> DataFrame:
+    """k-means that ends only when no single reassignment lowers the total
+    squared distance.
+
+    Starts from Spark ML's centroids.  Passes of assignment and means run
+    until centroids stand still; then every point whose own move to another
+    cluster would lower the total is moved at once, or only the best one when
+    moving all together does not help.  The total falls with every step, so
+    the search ends by itself.  Every pass reads the standardised points, which
+    are materialised once in the checkpoint folder; the driver holds only k
+    centroids.
     """
+    checkpoint_root(points.sparkSession)
+    points = points.checkpoint()
     n = points.count()
     if n == 0:
         return points.sparkSession.createDataFrame([], "id_municipio string, cluster bigint, distancia double")
     k = min(k, n)
-    checkpoint_root(points.sparkSession)
-    points = points.checkpoint()
-    cents = _seed(points, k)
-    for _ in range(max_passes):
-        cents = [c if c is not None else cents[0] for c in cents]
+    cents = _fitted_centroids(points, k)
+    while True:
         assigned = _assign(points, cents)
         new, sizes = _centroids(assigned, k)
-        if any(s == 0 for s in sizes):
+        if 0 in sizes:
             # Re-seed an empty cluster with the point farthest from its centroid.
             far = assigned.orderBy(F.col("d2").desc(), "id_municipio").first()
             if not far["d2"] > 0:
                 # Every point sits on a centroid: fewer distinct profiles than
                 # clusters, so no split can fill the empty ones.
                 break
-            empty = sizes.index(0)
-            new[empty] = tuple(far[c] for c in PROFILE_FEATURES)
-            cents = new
+            new[sizes.index(0)] = tuple(far[c] for c in PROFILE_FEATURES)
+            cents = [c if c is not None else old for c, old in zip(new, cents)]
             continue
         moved = max(abs(a - b) for c0, c1 in zip(cents, new) for a, b in zip(c0, c1))
         cents = new
         if moved > tol:
             continue
-        move = _best_single_move(_assign(points, cents), cents, sizes)
-        if move is None:
+        better = _improved(points, cents, sizes)
+        if better is None:
             break
-        cents = move
+        cents = better
     final = _assign(points, cents)
     return final.select("id_municipio", F.col("cluster").cast("bigint"), F.sqrt("d2").alias("distancia"))
 
 
-def _best_single_move(assigned: DataFrame, cents, sizes) -> list | None:
-    """Centroids after the best improving single move, or None when no
-    move of one point to another cluster lowers the total."""
+def _total(points: DataFrame, cents) -> float:
+    return _assign(points, cents).agg(F.sum("d2")).first()[0]
+
+
+def _improved(points: DataFrame, cents, sizes) -> list | None:
+    """Centroids after improving moves, or None when no move of one point to
+    another cluster lowers the total."""
     size = F.array(*[F.lit(float(n)) for n in sizes])
     own_n = size[F.col("cluster")]
     removal = F.when(own_n > 1, own_n / (own_n - 1) * F.col("d2")).otherwise(F.lit(0.0))
     deltas = F.transform(F.col("__d"), lambda d, j: F.when(j == F.col("cluster"), F.lit(float("inf")))
                          .otherwise(size[j] / (size[j] + 1) * d - F.col("__removal")))
-    with_m = assigned.select("*", removal.alias("__removal"))
+    with_m = _assign(points, cents).select("*", removal.alias("__removal"))
     best = with_m.select("*", _nearest(deltas).alias("__best"))
     ranked = best.select("*", F.col("__best.v").alias("delta"), F.col("__best.i").alias("to"))
-    cand = (ranked
-            .where(F.col("delta") < F.lit(-1e-12) * (F.lit(1.0) + F.col("d2")))
-            .orderBy("delta", "id_municipio").limit(1).collect())
-    if not cand:
+    improves = F.col("delta") < F.lit(-1e-12) * (F.lit(1.0) + F.col("d2"))
+    row = ranked.where(improves).orderBy("delta", "id_municipio").first()
+    if row is None:
         return None
-    row = cand[0]
+    together, _ = _centroids(ranked.withColumn("cluster", F.when(improves, F.col("to")).otherwise(F.col("cluster"))),
+                             len(cents))
+    if None not in together and _total(points, together) < _total(points, cents) + row["delta"]:
+        return together
     a, b = row["cluster"], row["to"]
     x = [row[c] for c in PROFILE_FEATURES]
     na, nb = sizes[a], sizes[b]
@@ -172,6 +176,30 @@ def cluster_municipality_profiles(ind: DataFrame, students: DataFrame,
     return kmeans_profiles(standardise(municipality_features(ind, students)), k)
 
 
+# --------------------------------------------------------------- targets
+
+def dated_targets(targets: DataFrame) -> DataFrame:
+    """Smallest target per municipality, case-folded network, target year and
+    vintage, with the vintage that replaced it (NULL for the newest)."""
+    usable = targets.where(F.col("ano_base").isNotNull() & F.col("meta_taxa").isNotNull() & ~F.isnan("meta_taxa"))
+    keys = [F.col("id_municipio").alias("__t_id"), F.lower("rede").alias("__t_rede"),
+            F.col("ano_meta").alias("__t_ano"), F.col("ano_base").alias("__t_base")]
+    smallest = usable.groupBy(*keys).agg(F.min("meta_taxa").alias("meta"))
+    later = Window.partitionBy("__t_id", "__t_rede", "__t_ano").orderBy("__t_base")
+    return smallest.withColumn("__t_next", F.lead("__t_base").over(later))
+
+
+def with_target(df: DataFrame, targets: DataFrame, year: Column, known_in: Column | None = None,
+                how: str = "inner") -> DataFrame:
+    """Add ``meta``, the target for ``year`` as it stood in the year
+    ``known_in``, or as last reported when that is not given."""
+    in_force = (F.col("__t_next").isNull() if known_in is None else
+                (F.col("__t_base") <= known_in) & (F.col("__t_next").isNull() | (F.col("__t_next") > known_in)))
+    match = ((F.col("id_municipio") == F.col("__t_id")) & (F.lower("rede") == F.col("__t_rede"))
+             & (year == F.col("__t_ano")) & in_force)
+    return df.join(dated_targets(targets), match, how).select(*df.columns, "meta")
+
+
 # -------------------------------------------------------------- forecast
 
 def _history_features(ind: DataFrame, students: DataFrame, dim: DataFrame) -> DataFrame:
@@ -220,22 +248,29 @@ def _regression_pipeline(label: str):
     return Pipeline(stages=[
         StringIndexer(inputCol="f_region", outputCol="f_region_i", handleInvalid="keep"),
         OneHotEncoder(inputCols=["f_region_i"], outputCols=["f_region_v"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["taxa", "f_prev", "f_delta", "f_micro", "f_score", "f_region_v"],
+        VectorAssembler(inputCols=["taxa", "f_prev", "f_delta", "f_micro", "f_score", "f_goal", "f_region_v"],
                         outputCol="features"),
         LinearRegression(featuresCol="features", labelCol=label, regParam=0.01, elasticNetParam=0.0),
     ])
 
 
-def forecast_municipal_rate(ind: DataFrame, students: DataFrame, dim: DataFrame) -> DataFrame:
+def forecast_municipal_rate(ind: DataFrame, students: DataFrame, dim: DataFrame,
+                            targets: DataFrame | None = None) -> DataFrame:
     """Next-cycle rate per municipality, grade and network.
 
     A linear model learns the next reported rate from the current rate, the
     previous one, the microdata share and mean score of the same year and
-    network, and the region, over every consecutive pair of reported years;
+    network, the next year's target as known then (the current rate where there
+    is none) and the region, over every consecutive pair of reported years;
     it is then applied to each key's latest year.  Keys whose history holds
     no pair still get a forecast from the shared model.
     """
     feats = _materialised_features(ind, students, dim)
+    if targets is None:
+        feats = feats.withColumn("f_goal", F.col("taxa"))
+    else:
+        feats = (with_target(feats, targets, F.col("ano") + 1, known_in=F.col("ano"), how="left")
+                 .withColumn("f_goal", F.coalesce("meta", "taxa")))
     train = feats.where(F.col("taxa_seguinte").isNotNull())
     latest = feats.where(F.col("ano_seguinte").isNull())
     if train.isEmpty():
@@ -256,56 +291,65 @@ def forecast_municipal_rate(ind: DataFrame, students: DataFrame, dim: DataFrame)
 RISK_BANDS = ((0.66, "alto"), (0.33, "medio"))
 
 
-def risk_of_missing_2030_target(ind: DataFrame, students: DataFrame, dim: DataFrame,
-                                targets: DataFrame, year: int = 2030) -> DataFrame:
-    """Probability that each municipality, grade and network misses its
-    2030 target.
+def _risk_features(df: DataFrame, goal_year: Column) -> DataFrame:
+    """Gain a year needed from the known rate to reach the target in time."""
+    return df.withColumn("f_pace", (F.col("meta") - F.col("taxa")) / (goal_year - F.col("ano")))
+
+
+def past_outcomes(feats: DataFrame, targets: DataFrame) -> DataFrame:
+    """Labelled examples: each reported year of a municipality, grade and
+    network paired with each later reported year that had a target.
 
-    A logistic model is trained on past outcomes: every reported year with
-    a target of that year (newest vintage) is a labelled example, missed or
-    attained, described by the gap to that target, the years left, the
-    recent change, the microdata share and the region.  The model is then
-    applied to the latest year against the 2030 target.
+    All features are known in the earlier year, the target included; only
+    ``label`` (1 when the target was missed) comes from the later year
+    ``ano_alvo``.
     """
+    later = feats.select(F.col("id_municipio").alias("__l_id"), F.col("serie").alias("__l_serie"),
+                         F.col("rede").alias("__l_rede"), F.col("ano").alias("ano_alvo"),
+                         F.col("taxa").alias("taxa_alvo"))
+    pairs = feats.join(later, (F.col("id_municipio") == F.col("__l_id")) & F.col("serie").eqNullSafe(F.col("__l_serie"))
+                       & (F.col("rede") == F.col("__l_rede")) & (F.col("ano_alvo") > F.col("ano")))
+    aimed = with_target(pairs, targets, F.col("ano_alvo"), known_in=F.col("ano"))
+    return _risk_features(aimed, F.col("ano_alvo")).withColumn(
+        "label", F.when(F.col("taxa_alvo") >= F.col("meta"), 0.0).otherwise(1.0)).select(
+        *feats.columns, "ano_alvo", "meta", "f_pace", "label")
+
+
+def risk_scores(outcomes: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with the probability of a missed target, learned from past
+    outcomes; where all of those ended alike, their share of misses."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-    from alfaflow.plans.analysis import newest_vintage_targets
+    from pyspark.ml.functions import vector_to_array
+    seen = outcomes.agg(F.min("label"), F.max("label")).first()
+    if seen[0] == seen[1]:
+        return rows.withColumn("probabilidade_nao_atingir", F.lit(0.5 if seen[0] is None else seen[0]))
+    model = Pipeline(stages=[
+        StringIndexer(inputCol="f_region", outputCol="f_region_i", handleInvalid="keep"),
+        OneHotEncoder(inputCols=["f_region_i"], outputCols=["f_region_v"], handleInvalid="keep"),
+        VectorAssembler(inputCols=["f_pace", "taxa", "f_delta", "f_micro", "f_region_v"], outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
+    ]).fit(outcomes)
+    return model.transform(rows).withColumn("probabilidade_nao_atingir", vector_to_array("probability")[1])
+
 
+def risk_of_missing_2030_target(ind: DataFrame, students: DataFrame, dim: DataFrame,
+                                targets: DataFrame, year: int = 2030) -> DataFrame:
+    """Probability that each municipality, grade and network misses its
+    2030 target.
+
+    A logistic model learns from pairs of reported years whether the yearly
+    gain that a target asked for was reached (see ``past_outcomes``).  It is
+    then applied to the latest year and the 2030 target.  Using the gain a
+    year keeps the long way to 2030 on the scale of the shorter past ones.
+    """
     feats = _materialised_features(ind, students, dim)
-    goals = newest_vintage_targets(targets).groupBy("id_municipio", "ano_meta", "rede").agg(
-        F.min("meta_taxa").alias("meta"))
-    keyed = feats.withColumn("__rede", F.lower("rede"))
-    g = goals.select(F.col("id_municipio").alias("__g_id"), F.col("ano_meta").alias("__g_ano"),
-                     F.col("rede").alias("__g_rede"), "meta")
-
-    def with_goal(df: DataFrame, goal_year: Column) -> DataFrame:
-        j = df.join(g, (df["id_municipio"] == g["__g_id"]) & (goal_year == g["__g_ano"])
-                    & (df["__rede"] == g["__g_rede"]), "inner")
-        return j.where(F.col("meta").isNotNull() & ~F.isnan("meta")).select(
-            "*", (F.col("meta") - F.col("f_prev")).alias("f_gap"),
-            (g["__g_ano"] - F.col("ano")).cast("double").alias("f_years"))
-
-    train = with_goal(keyed, F.col("ano")).withColumn(
-        "label", F.when(F.col("taxa") >= F.col("meta"), 0.0).otherwise(1.0))
-    latest = with_goal(keyed.where(F.col("ano_seguinte").isNull()), F.lit(year))
-    stages = [StringIndexer(inputCol="f_region", outputCol="f_region_i", handleInvalid="keep"),
-              OneHotEncoder(inputCols=["f_region_i"], outputCols=["f_region_v"], handleInvalid="keep"),
-              VectorAssembler(inputCols=["f_gap", "f_years", "f_delta", "f_micro", "f_region_v"],
-                              outputCol="features"),
-              LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)]
-    labels = train.select("label").distinct().count()
-    if labels < 2:
-        constant = train.select(F.avg("label")).first()[0]
-        prob = F.lit(float(constant) if constant is not None else 0.5)
-        scored = latest.withColumn("__p", prob)
-    else:
-        model = Pipeline(stages=stages).fit(train)
-        from pyspark.ml.functions import vector_to_array
-        scored = model.transform(latest).withColumn("__p", vector_to_array("probability")[1])
+    latest = with_target(feats.where(F.col("ano_seguinte").isNull() & (F.col("ano") < year)), targets, F.lit(year))
+    scored = risk_scores(past_outcomes(feats, targets), _risk_features(latest, F.lit(year)))
     band = F.lit("baixo")
     for cut, name in reversed(RISK_BANDS):
-        band = F.when(F.col("__p") >= cut, F.lit(name)).otherwise(band)
+        band = F.when(F.col("probabilidade_nao_atingir") >= cut, F.lit(name)).otherwise(band)
     return scored.select("id_municipio", "serie", "rede", F.col("ano").alias("ano_base"),
                          F.col("taxa").alias("taxa_atual"), F.col("meta").alias("meta_2030"),
-                         F.col("__p").alias("probabilidade_nao_atingir"), band.alias("risco"))
+                         "probabilidade_nao_atingir", band.alias("risco"))

@@ -128,6 +128,40 @@ def test_risk_is_a_probability(spark):
         assert r["risco"] in {"alto", "medio", "baixo"}
 
 
+def _examples(spark, source, ind=None):
+    s = Silver(TableSource(spark, source))
+    feats = modeling._materialised_features(ind if ind is not None else s.indicador_municipio, s.alunos, s.dim_municipio)
+    return modeling.past_outcomes(feats, s.metas_municipio)
+
+
+def test_risk_beats_the_commoner_outcome_in_a_held_out_year(spark):
+    examples = _examples(spark, data_dir("sf0.1"))
+    last = examples.agg(F.max("ano_alvo")).first()[0]
+    held_out = examples.where(F.col("ano_alvo") == last)
+    scored = modeling.risk_scores(examples.where(F.col("ano_alvo") < last), held_out)
+    rows = [(r["label"], r["probabilidade_nao_atingir"] >= 0.5) for r in scored.collect()]
+    missed = sum(label for label, _ in rows) / len(rows)
+    right = sum((label == 1.0) == guess for label, guess in rows) / len(rows)
+    assert right > max(missed, 1 - missed), (right, missed, len(rows))
+
+
+def test_risk_features_do_not_know_the_outcome(spark):
+    source = data_dir("sf0.01")
+    ind = Silver(TableSource(spark, source)).indicador_municipio
+    last = ind.agg(F.max("ano")).first()[0]
+    # Made-up change: every rate of the last year becomes 0, so all its targets are missed.
+    changed = ind.withColumn("taxa_alfabetizacao", F.when(F.col("ano") == last, F.lit(0.0))
+                             .otherwise(F.col("taxa_alfabetizacao")))
+    columns = ["id_municipio", "serie", "rede", "ano", "meta", "f_pace", "taxa", "f_delta", "f_micro", "f_region"]
+
+    def inputs(examples):
+        return {tuple(r[c] for c in columns[:4]): tuple(r[c] for c in columns[4:])
+                for r in examples.where(F.col("ano_alvo") == last).collect()}
+
+    before, after = inputs(_examples(spark, source)), inputs(_examples(spark, source, changed))
+    assert before and all(after[k] == v for k, v in before.items())
+
+
 def test_models_run_on_rows_with_nulls_and_repeats(spark):
     source = data_dir("odd")
     clusters = jobs.cluster_municipality_profiles(spark, source).collect()
