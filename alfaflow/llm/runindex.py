@@ -50,7 +50,7 @@ class RunIndex:
         tail = np.minimum(order + match - half, size - 1)
         a, b = by_half[order], by_half[tail]
         same = (left[order] >= match) & np.r_[False, (a[1:] == a[:-1]) & (b[1:] == b[:-1])]
-        self.classes = np.flatnonzero(~same)
+        self.class_of = np.cumsum(~same) - 1
 
         before = symbols[order - 1]
         self.heads = np.flatnonzero(np.r_[True, before[1:] != before[:-1]])
@@ -58,6 +58,7 @@ class RunIndex:
         by_symbol = np.argsort(before[self.heads], kind="stable")
         self.leads_to = np.empty(len(self.heads), np.int64)
         self.leads_to[by_symbol] = np.cumsum(lengths[by_symbol]) - lengths[by_symbol]
+        self.run_of = np.repeat(np.arange(len(self.heads), dtype=np.int32), lengths)
         self.sampled = order[np.append(self.heads[1:], size) - 1]
         self.match = match
 
@@ -71,11 +72,11 @@ class RunIndex:
         lengths = np.diff(self.ends, prepend=-1) - 1
         found = np.full((len(self.ends), width - self.match + 1), -1, np.int64)
         active, rows = np.arange(len(self.ends)), np.arange(len(self.ends))
+        moves = self.leads_to - self.heads
         for step in range(1, width + 1):
             going = lengths[active] >= step
             active, rows = active[going], rows[going]
-            run = np.searchsorted(self.heads, rows, "right") - 1
-            rows = self.leads_to[run] + rows - self.heads[run]
+            rows = rows + moves[self.run_of[rows]]
             if step >= self.match:
-                found[active, width - step] = np.searchsorted(self.classes, rows, "right") - 1
+                found[active, width - step] = self.class_of[rows]
         return found
