@@ -101,6 +101,20 @@ def test_vectors_link_as_in_the_full_matrix(spark, tmp_path):
     assert all(tuple(found[i]) == (i, 0, i, True) for i in range(1_002, 1_007))
 
 
+def test_pairs_inside_a_dense_group_are_found(spark):
+    """All vectors have a cosine near 0.8 to each other; made-up pairs barely link."""
+    rng = np.random.default_rng(8)
+    x = np.sqrt(0.2) * rng.normal(size=(12_000, 64)) / 8
+    x[:, 0] += np.sqrt(0.8)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    aside = rng.normal(size=(500, 64))
+    aside -= (aside * x[:500]).sum(1, keepdims=True) * x[:500]
+    x[500:1_000] = 0.953 * x[:500] + np.sqrt(1 - 0.953 ** 2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    df = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r["component_id"] for r in projections.near_duplicate_vectors(df).collect()}
+    assert np.mean([found[i] == found[i + 500] for i in range(500)]) >= 0.99
+
+
 def test_mix_gives_each_source_its_target(spark, documents):
     rows = made_up_rows()
     found = {r["doc_id"]: r for r in jobs.source_mix(spark, documents(rows)).collect()}
