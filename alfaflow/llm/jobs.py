@@ -46,7 +46,7 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """What remains of every document without passages of 50 bytes that an
     earlier document has."""
-    return repeats.remove_repeats(read(spark, source_dir, "documents"), match=50).select(
+    return repeats.remove_repeats(read(spark, source_dir, "documents").select("doc_id", "text"), match=50).select(
         "doc_id", "n_bytes",
         F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

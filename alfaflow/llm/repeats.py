@@ -7,30 +7,33 @@ bytes around each remaining anchor go to one index per range of anchors, a
 run-length Burrows-Wheeler index, through which all of them are streamed to
 find the long matches and the first document of each.
 
-Texts never move.  Each task reads what was found for its own partition of the
-input from a small shared file.
+The input is stored once, each row with the number of the part it was written
+in.  What was found for a part is looked up by that number in a small shared
+file, however later reads group the stored rows into tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.dataset as pads
 import pyarrow.fs as pafs
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alfaflow.llm.hashing import PRIME, mix
 from alfaflow.llm.runindex import RunIndex
-from alfaflow.llm.staging import scratch_path
+from alfaflow.llm.staging import scratch_path, stage
 from alfaflow.llm.tokens import slices
 
 ANCHOR = 20
 BYTES_PER_BUCKET = 600_000  # of text; bounds the memory of one index
 SLICE_BYTES = 2_000_000
+PART = "_part"  # column with the number of a stored row's part
 LETTERS = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(PRIME))
 
 
@@ -124,7 +127,7 @@ def _bucketed(buckets: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def _own_file(path: str, part: int) -> pa.Table | None:
-    """Rows that a partitioned folder holds for one partition of the input."""
+    """Rows that a partitioned folder holds for one part of the input."""
     files, local = pafs.FileSystem.from_uri(f"{path}/part={part}")
     if files.get_file_info(local).type == pafs.FileType.NotFound:
         return None
@@ -132,11 +135,23 @@ def _own_file(path: str, part: int) -> pa.Table | None:
 
 
 def _own_values(path: str, part: int, column: str) -> np.ndarray:
-    """All 64-bit values of a binary column for one partition of the input."""
+    """All 64-bit values of a binary column for one part of the input."""
     table = _own_file(path, part)
     return np.frombuffer(b"".join(table[column].to_pylist()) if table else b"", np.uint64)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Stored rows by runs of one part: its number and the batches."""
+    def cut() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            numbers = batch.column(PART).to_numpy()
+            begin = np.flatnonzero(np.diff(numbers, prepend=-1))
+            for a, b in zip(begin, np.append(begin[1:], len(numbers)), strict=True):
+                yield int(numbers[a]), batch.slice(a, b - a)
+    for part, rows in groupby(cut(), itemgetter(0)):
+        yield part, map(itemgetter(1), rows)
+
+
 def _write_by_part(df: DataFrame, label: str) -> str:
     path = scratch_path(df.sparkSession, label)
     df.repartition("part").write.partitionBy("part").parquet(path)
@@ -149,19 +164,18 @@ def _doc_ids(batch: pa.RecordBatch, at: int, size: int) -> np.ndarray:
 
 
 def shared_anchors(texts: DataFrame, match: int, buckets: int) -> str:
-    """Folder with the anchors of each partition that two documents have."""
+    """Folder with the anchors of each part that two documents have."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, found = TaskContext.get().partitionId(), []
-        for batch in batches:
-            for slice_ in slices(batch.column("text"), SLICE_BYTES):
-                own = Passages(slice_, match)
-                found.append(own.once_per_text())
-        hashes, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-        # The lowest bit tells whether two texts of this task have the anchor.
-        hashes |= (counts > 1).astype(np.uint64)
-        order, used, begin = _bucketed(buckets, hashes)
-        for bucket, a, b in zip(used, begin[:-1], begin[1:], strict=True):
-            yield pa.record_batch([[int(bucket)], [part], [hashes[order[a:b]].tobytes()]], ["bucket", "part", "hashes"])
+        for part, rows in _parts(batches):
+            found = [Passages(slice_, match).once_per_text()
+                     for batch in rows for slice_ in slices(batch.column("text"), SLICE_BYTES)]
+            hashes, counts = np.unique(np.concatenate(found), return_counts=True)
+            # The lowest bit tells whether two texts of these rows have the anchor.
+            hashes |= (counts > 1).astype(np.uint64)
+            order, used, begin = _bucketed(buckets, hashes)
+            for bucket, a, b in zip(used, begin[:-1], begin[1:], strict=True):
+                yield pa.record_batch([[int(bucket)], [part], [hashes[order[a:b]].tobytes()]],
+                                      ["bucket", "part", "hashes"])
 
     def match_up(table: pa.Table) -> pa.Table:
         arrays = [np.frombuffer(x.as_py(), np.uint64) for x in table["hashes"]]
@@ -176,30 +190,30 @@ def shared_anchors(texts: DataFrame, match: int, buckets: int) -> str:
 
 
 def long_matches(texts: DataFrame, shared: str, match: int, buckets: int) -> str:
-    """Folder with the findings for each partition: for the bytes around an
+    """Folder with the findings for each part: for the bytes around an
     anchor (by hash) their first document, and which of its own passages an
     even earlier document has."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
-        known = np.sort(_own_values(shared, part, "hashes"))
-        for batch in batches:
-            at = 0
-            for slice_ in slices(batch.column("text"), SLICE_BYTES):
-                own = Passages(slice_, match)
-                own.keep(known)
-                docs = _doc_ids(batch, at, len(slice_))[own.text]
-                at += len(slice_)
-                packed, names = own.around()
-                # Equal surroundings go once, with their least document.
-                first = np.lexsort((docs, names))
-                first = first[np.diff(names[first], prepend=~names[first[:1]]) != 0]
-                packed, names, docs, anchors = packed[first], names[first], docs[first], own.hashes[first]
-                order, used, begin = _bucketed(buckets, anchors)
-                for bucket, a, b in zip(used, begin[:-1], begin[1:], strict=True):
-                    rows = order[a:b]
-                    yield pa.record_batch([[int(bucket)], [part], [packed[rows].tobytes()], [names[rows].tobytes()],
-                                           [docs[rows].tobytes()]],
-                                          ["bucket", "part", "around", "names", "docs"])
+        for part, rows_of_part in _parts(batches):
+            known = np.sort(_own_values(shared, part, "hashes"))
+            for batch in rows_of_part:
+                at = 0
+                for slice_ in slices(batch.column("text"), SLICE_BYTES):
+                    own = Passages(slice_, match)
+                    own.keep(known)
+                    docs = _doc_ids(batch, at, len(slice_))[own.text]
+                    at += len(slice_)
+                    packed, names = own.around()
+                    # Equal surroundings go once, with their least document.
+                    first = np.lexsort((docs, names))
+                    first = first[np.diff(names[first], prepend=~names[first[:1]]) != 0]
+                    packed, names, docs, anchors = packed[first], names[first], docs[first], own.hashes[first]
+                    order, used, begin = _bucketed(buckets, anchors)
+                    for bucket, a, b in zip(used, begin[:-1], begin[1:], strict=True):
+                        rows = order[a:b]
+                        yield pa.record_batch([[int(bucket)], [part], [packed[rows].tobytes()], [names[rows].tobytes()],
+                                               [docs[rows].tobytes()]],
+                                              ["bucket", "part", "around", "names", "docs"])
 
     def index(table: pa.Table) -> pa.Table:
         names, docs = (np.concatenate([np.frombuffer(x.as_py(), kind) for x in table[c]])
@@ -258,6 +272,8 @@ def repeated_bytes(own: Passages, docs: np.ndarray, findings: np.ndarray) -> np.
     packed, names = own.around()
     width = packed.shape[1] - 2
     place = np.minimum(np.searchsorted(findings[:, 0], names), max(0, len(findings) - 1))
+    if not len(findings) or (findings[place, 0] != names).any():
+        raise ValueError("nothing was found out about a passage: the stored input changed between two reads")
     found = findings[place]
     places = np.arange(own.reach + 1)
     whole = (places >= packed[:, width, None]) & (places + own.match <= width - packed[:, width + 1, None].astype(int))
@@ -272,7 +288,7 @@ def repeated_bytes(own: Passages, docs: np.ndarray, findings: np.ndarray) -> np.
 
 def _cut_out(own: Passages, docs: np.ndarray, findings: np.ndarray) -> list[pa.Array]:
     """Size, removed runs and remaining bytes of each text."""
-    gone = repeated_bytes(own, docs, findings) if len(findings) and len(own.at) else np.zeros(len(own.data), bool)
+    gone = repeated_bytes(own, docs, findings) if len(own.at) else np.zeros(len(own.data), bool)
     edge = np.zeros(len(gone) + 1, bool)
     edge[:-1] = gone
     edge[1:] ^= gone
@@ -299,31 +315,32 @@ def remove_repeats(docs: DataFrame, match: int = 50) -> DataFrame:
     text, and n_bytes, spans (start and end of each removed run) and kept (the
     remaining bytes).  Null texts are empty; repeated rows with one doc_id do
     not count as earlier than each other; rows without doc_id come last; input
-    columns named like new ones are replaced.  ``docs`` must yield the same
-    rows in the same partitions each time it is read, as a stored table does.
+    columns named like new ones are replaced.  ``docs`` is read once and stored.
     """
     new = {"n_bytes": "long", "spans": "array<struct<start: long, end: long>>", "kept": "binary"}
-    texts = docs.select("doc_id", "text")
+    others = [f for f in docs.schema.fields if f.name not in {"text", *new}]
+    docs = stage(docs.select(*(f"`{f.name}`" for f in others), "text", F.spark_partition_id().alias(PART)), "documents")
+    texts = docs.select("doc_id", "text", PART)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, size // BYTES_PER_BUCKET)
     shared = shared_anchors(texts, match, buckets)
     matches = long_matches(texts, shared, match, buckets)
-    others = [f for f in docs.schema.fields if f.name not in {"text", *new}]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        findings = _own_values(matches, TaskContext.get().partitionId(), "findings").reshape(-1, 3)
-        findings = findings[np.argsort(findings[:, 0])]
-        known = np.sort(_own_values(shared, TaskContext.get().partitionId(), "hashes"))
-        for batch in batches:
-            at = 0
-            for slice_ in slices(batch.column("text"), SLICE_BYTES):
-                own = Passages(slice_, match)
-                own.keep(known)
-                rows = batch.slice(at, len(slice_))
-                yield pa.record_batch([*(rows.column(f.name) for f in others),
-                                       *_cut_out(own, _doc_ids(batch, at, len(slice_)), findings)],
-                                      [*(f.name for f in others), *new])
-                at += len(slice_)
+        for part, rows_of_part in _parts(batches):
+            findings = _own_values(matches, part, "findings").reshape(-1, 3)
+            findings = findings[np.argsort(findings[:, 0])]
+            known = np.sort(_own_values(shared, part, "hashes"))
+            for batch in rows_of_part:
+                at = 0
+                for slice_ in slices(batch.column("text"), SLICE_BYTES):
+                    own = Passages(slice_, match)
+                    own.keep(known)
+                    rows = batch.slice(at, len(slice_))
+                    yield pa.record_batch([*(rows.column(f.name) for f in others),
+                                           *_cut_out(own, _doc_ids(batch, at, len(slice_)), findings)],
+                                          [*(f.name for f in others), *new])
+                    at += len(slice_)
     return docs.mapInArrow(run, ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in others),
                                            *(f"{name} {kind}" for name, kind in new.items())]))
 

@@ -75,6 +75,17 @@ def test_repeated_passages_match_a_scan_of_all_substrings(spark, documents):
     assert collect(jobs.repeated_passages(spark, documents(rows))) == sorted(expected)
 
 
+def test_repeated_passages_when_reads_group_files_differently(spark, documents):
+    folder = documents(made_up_rows())
+    expected = collect(jobs.repeated_passages(spark, folder))
+    found = jobs.repeated_passages(spark, folder)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert collect(found) == expected
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 def test_simhash_groups_match_all_pairs(spark, documents):
     found = {r["doc_id"]: r for r in jobs.simhash_groups(spark, documents(made_up_rows())).collect()}
     prints = {i: int(r["fingerprint"], 16) for i, r in found.items()}
