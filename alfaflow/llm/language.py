@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alfaflow.llm.tokens import strings
@@ -87,6 +87,14 @@ class Profiles(NamedTuple):
         return self.languages[least], 1.0 - float(out_of_place[least]) / (len(own) * self.size)
 
 
+def has_letter(text: str) -> Column:
+    """Whether a text column holds a letter; false for null."""
+    @F.arrow_udf("boolean")
+    def check(texts: pa.Array) -> pa.Array:
+        return pa.array([any(map(str.isalpha, t or "")) for t in strings(texts)], pa.bool_())
+    return check(text)
+
+
 def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE, max_texts: int = MAX_TRAIN_TEXTS,
                    seed: int = 3) -> Profiles:
     """Profiles from rows (text, lang); rows without either are ignored.

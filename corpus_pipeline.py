@@ -17,8 +17,14 @@ from alfaflow.llm.tokens import tokenizer_path
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents in which no language can be told: null texts and texts
-    without a letter."""
-    found = language.predict_languages(docs, language.learn_profiles(docs))
+    without a letter.
+
+    Without any labelled text to learn from, every text with a letter stays.
+    """
+    profiles = language.learn_profiles(docs)
+    if not profiles.languages:
+        return docs.where(language.has_letter("text"))
+    found = language.predict_languages(docs, profiles)
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 

@@ -234,3 +234,12 @@ def test_pipeline_keeps_clean_documents(spark, documents):
         spark, corpus_pipeline.keep_known_languages(spark, docs, folder), folder)
     assert kept.columns == docs.columns and 50 <= kept.count() < docs.count()
     assert corpus_pipeline.run(spark, folder).count() > 0
+
+
+def test_pipeline_keeps_texts_when_no_language_is_labelled(spark, documents):
+    import corpus_pipeline
+    folder = documents([(i, text, None, source) for i, text, _, source in made_up_rows()])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, folder)
+    expected = [i for i, text, *_ in made_up_rows() if any(map(str.isalpha, text or ""))]
+    assert sorted(r["doc_id"] for r in kept.collect()) == expected and kept.columns == docs.columns
