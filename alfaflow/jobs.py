@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alfaflow.plans import analysis, approx, gold, quality, reports, silver
+from alfaflow.plans import analysis, approx, gold, quality, reports, silver, students
 from alfaflow.plans.gold import Gold
 from alfaflow.plans.silver import Silver
 from alfaflow.session import pin_utc
@@ -193,6 +193,11 @@ def quality_rule_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.quality_rule_history(_raw(spark, source_dir).log_qualidade)
 
 
+def refresh_outages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unbroken series of failed runs, and how long the data stayed stale."""
+    return reports.refresh_outages(_raw(spark, source_dir).log_execucoes)
+
+
 def run_health_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.run_health_daily(_raw(spark, source_dir).log_execucoes)
 
@@ -332,6 +337,29 @@ def late_event_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.late_event_report(_raw(spark, source_dir).mensagens_evento)
 
 
+def event_rate_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods in which each municipality-year's streamed rate held."""
+    return analysis.event_rate_history(_raw(spark, source_dir).mensagens_evento)
+
+
+def municipal_change_significance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly municipal literacy shares, and which changes exceed sampling noise."""
+    return students.municipal_change_significance(_raw(spark, source_dir).alunos)
+
+
+def score_inequality_by_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of the spread of scores that lies between states, municipalities,
+    schools and pupils."""
+    return students.score_inequality_by_level(_raw(spark, source_dir).alunos, _silver(spark, source_dir).dim_municipio)
+
+
+def student_table_cleanup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write trusted student rows and those set aside; return the trusted ones."""
+    lake = _lake(spark, source_dir)
+    return students.clean_students(_raw(spark, source_dir).alunos, lake.path("limpeza", "alunos"),
+                                   lake.path("limpeza", "alunos_separados"))
+
+
 def quarantine_bad_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write unusable and valid queue messages to tables of their own and
     return the unusable ones."""
@@ -432,24 +460,45 @@ def _queue(spark: SparkSession, source_dir: str):
     return queue_stream(spark, _raw(spark, source_dir).path("mensagens_evento"))
 
 
+def _event_landing(spark: SparkSession, source_dir: str) -> dict[str, str]:
+    """Where queue messages land: JSON Lines copies, bronze table, checkpoint."""
+    lake = _lake(spark, source_dir)
+    return {"jsonl_dir": f"{lake.root}/lake/eventos_indicador",
+            "bronze_dir": lake.path("bronze", "eventos_indicador"),
+            "checkpoint": f"{_stream_area(spark, source_dir, 'event_stream_ingest')}/checkpoint"}
+
+
 def event_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     from alfaflow.streaming import jobs as streams
-    area = _stream_area(spark, source_dir, "event_stream_ingest")
-    lake = _lake(spark, source_dir)
-    bronze = lake.path("bronze", "eventos_indicador")
-    streams.land_events(_queue(spark, source_dir), f"{lake.root}/lake/eventos_indicador", bronze,
-                        f"{area}/checkpoint")
-    return streams.read_bronze_events(spark, bronze)
+    landing = _event_landing(spark, source_dir)
+    streams.land_events(_queue(spark, source_dir), **landing)
+    return streams.read_bronze_events(spark, landing["bronze_dir"])
 
 
-def restore_bronze_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild the bronze event table from the JSON Lines copies in the lake,
+def rebuild_event_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the bronze event table anew from the JSON Lines copies in the lake,
     after landing what the queue still holds."""
     from alfaflow.streaming import jobs as streams
     event_stream_ingest(spark, source_dir)
-    lake = _lake(spark, source_dir)
-    return streams.restore_bronze_events(spark, f"{lake.root}/lake/eventos_indicador",
-                                         lake.path("bronze", "eventos_restaurados"))
+    return streams.rebuild_bronze_events(spark, **_event_landing(spark, source_dir))
+
+
+def hybrid_refresh_run(spark: SparkSession, source_dir: str, start=None) -> DataFrame:
+    """Land waiting events, refresh silver and gold with them, and report which
+    events took effect."""
+    from alfaflow.plans.layers import hybrid_refresh
+    return hybrid_refresh(spark, source_dir, _lake(spark, source_dir),
+                          lambda: event_stream_ingest(spark, source_dir), start=start)
+
+
+def stream_target_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Municipalities whose newest streamed rate lies below that year's target."""
+    from alfaflow.streaming import jobs as streams
+    from alfaflow.streaming.source import read_latest
+    area = _stream_area(spark, source_dir, "stream_target_alerts")
+    streams.maintain_target_alerts(_queue(spark, source_dir), _silver(spark, source_dir).metas_municipio,
+                                   f"{area}/eventos", f"{area}/alertas", f"{area}/checkpoint")
+    return read_latest(spark, f"{area}/alertas", streams.TARGET_ALERT)
 
 
 def stream_latest_event(spark: SparkSession, source_dir: str) -> DataFrame:

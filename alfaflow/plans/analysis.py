@@ -16,6 +16,7 @@ from alfaflow.functions.parse import event_time, numeric_text, whole_number
 from alfaflow.operators.aggregates import finish_weighted_share, weighted_share_parts
 from alfaflow.operators.joins import orphans
 from alfaflow.operators.ranking import top_k
+from alfaflow.operators.series import equal_series
 from alfaflow.plans.gold import with_gold
 from alfaflow.plans.silver import with_silver
 
@@ -174,6 +175,15 @@ def latest_vintage_targets(targets: DataFrame) -> DataFrame:
             .select("id_municipio", "rede", "ano_meta", "ano_base", "meta_taxa").distinct())
 
 
+def newest_targets(targets: DataFrame) -> DataFrame:
+    """One target per municipality, network in lower case and target year: that
+    of the newest vintage, the smallest if it has several.  NaN is no target."""
+    newest = F.max(F.struct(F.col("ano_base"), (-F.col("meta_taxa")).alias("meta"))).alias("_newest")
+    return (targets.where(~F.isnan("meta_taxa"))
+            .groupBy("id_municipio", F.lower("rede").alias("rede"), "ano_meta").agg(newest)
+            .select("id_municipio", "rede", "ano_meta", (-F.col("_newest.meta")).alias("meta_taxa")))
+
+
 def integrated_latest_vintage(ind: DataFrame, dim: DataFrame, targets: DataFrame) -> DataFrame:
     """Integrated indicator matched only to the newest target vintage."""
     from alfaflow.plans.silver import indicador_integrado
@@ -434,6 +444,30 @@ def late_event_report(messages: DataFrame, message_range: int = MESSAGE_RANGE) -
         (F.max(lag) / F.lit(1_000_000.0)).alias("atraso_max_s")))
 
 
+def event_rate_history(messages: DataFrame) -> DataFrame:
+    """Dated history of each municipality-year's rate, from all its events.
+
+    Neighbouring events with equal rates form one period, valid from its first
+    event to the next period's, the last one for good.  Of events with the same
+    time the greatest message id counts.  Events without a municipality or a time
+    have no place in it; a missing year is a year of its own, a missing rate a
+    rate.  Days cut the order, so a municipality with a large share of the events
+    is never sorted in one task.
+    """
+    keys = ["id_municipio", "ano"]
+    events = decode_messages(messages).select(
+        "message_id", "id_municipio", whole_number("ano").alias("ano"), event_time("timestamp_evento").alias("quando"),
+        numeric_text("taxa_alfabetizacao").alias("taxa"))
+    events = (events.where(F.col("id_municipio").isNotNull() & F.col("quando").isNotNull())
+              .withColumn("dia", F.to_date("quando")))
+    last = F.max(F.struct("message_id", "taxa")).alias("_last")
+    timed = (events.repartition("id_municipio", "ano", "dia").groupBy(*keys, "dia", "quando").agg(last)
+             .select(*keys, "dia", "quando", "_last.taxa"))
+    return equal_series(timed, keys, "dia", "quando", "taxa").select(
+        *keys, "taxa", F.col("first").alias("valido_de"), F.col("next").alias("valido_ate"),
+        F.col("rows").alias("eventos"))
+
+
 QUARANTINE_REASONS = ("json_invalido", "sem_municipio", "ano_invalido", "taxa_invalida", "horario_invalido")
 
 
@@ -701,3 +735,16 @@ SELECT message_id, publish_time, motivo, data FROM (
          WHEN t.timestamp_evento IS NULL THEN 'horario_invalido' END AS motivo
   FROM payload p JOIN typed_event t ON p.message_id = t.message_id AND p.data = t.data)
 WHERE motivo IS NOT NULL""")
+
+EVENT_RATE_HISTORY_SQL = with_silver("""
+SELECT id_municipio, ano, any_value(taxa) AS taxa, min(ts) AS valido_de,
+  lead(min(ts)) OVER (PARTITION BY id_municipio, ano ORDER BY min(ts)) AS valido_ate, count(*) AS eventos
+FROM (SELECT *, sum(novo) OVER (PARTITION BY id_municipio, ano ORDER BY ts) AS periodo FROM changes)
+GROUP BY id_municipio, ano, periodo""", """
+timed AS (
+  SELECT id_municipio, ano, timestamp_evento AS ts, taxa_alfabetizacao_evento AS taxa FROM typed_event
+  WHERE id_municipio IS NOT NULL AND timestamp_evento IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id_municipio, ano, timestamp_evento ORDER BY message_id DESC) = 1),
+changes AS (
+  SELECT *, CASE WHEN row_number() OVER w = 1 OR taxa IS DISTINCT FROM lag(taxa) OVER w THEN 1 ELSE 0 END AS novo
+  FROM timed WINDOW w AS (PARTITION BY id_municipio, ano ORDER BY ts))""")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -202,20 +203,43 @@ class StageFailed(RuntimeError):
     """A stage of a full refresh failed; earlier stages were logged."""
 
 
+def run_id_of(start: dt.datetime) -> str:
+    """Name of the run that began at ``start``; text order is time order."""
+    return start.strftime("%Y%m%d_%H%M%S")
+
+
+def run_stages(spark: SparkSession, lake: Lake, run_id: str, steps: dict[str, Callable[[], None]]) -> None:
+    """Run stages in order and append one run-log row for each: run id, stage,
+    OK or FALHA, seconds to 1 place, end time.  The first failing stage ends the
+    run with ``StageFailed``."""
+    for stage, step in steps.items():
+        began = time.monotonic()
+        status, error = "OK", None
+        try:
+            step()
+        except Exception as exc:  # recorded in the run log, then re-raised below
+            status, error = "FALHA", exc
+        elapsed = round(time.monotonic() - began, 1)
+        ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        record = spark.createDataFrame([(run_id, stage, status, float(elapsed), ended)], RUN_LOG)
+        append_log(record, lake.run_log, RUN_LOG)
+        if error is not None:
+            raise StageFailed(f"stage {stage} of run {run_id} failed") from error
+
+
 def full_refresh(spark: SparkSession, source_dir: str, lake: Lake,
                  start: dt.datetime | None = None, skip_extract: bool = False,
                  day: dt.date | None = None, now: dt.datetime | None = None) -> DataFrame:
     """Run landing, bronze, silver, quality and gold in order.
 
-    Each executed stage appends one run-log row (run id ``yyyyMMdd_HHmmss``
-    of ``start``, stage, OK or FALHA, seconds to 1 place, end time).  The
-    run stops at the first failing stage and raises ``StageFailed``; failed
-    quality checks do not fail their stage.  A successful run returns the
+    Each executed stage appends one run-log row; the run stops at the first
+    failing stage (see ``run_stages``).  Failed quality checks do not fail their
+    stage.  A successful run returns the
     row counts of seven key tables, NULL for a table that does not exist.
     """
     start = start or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     day = day or start.date()
-    run_id = start.strftime("%Y%m%d_%H%M%S")
+    run_id = run_id_of(start)
     landing = TableSource(spark, lake.landing, suffix="")
     bronze = TableSource(spark, lake.bronze, suffix="")
 
@@ -240,27 +264,65 @@ def full_refresh(spark: SparkSession, source_dir: str, lake: Lake,
         build_gold(spark, lake.silver, lake.gold)
 
     steps = dict(zip(RUN_STAGES, (land, load_bronze, silver, checks, gold)))
-    for stage in RUN_STAGES:
-        if skip_extract and stage == "ingestao_batch":
-            continue
-        began = time.monotonic()
-        status, error = "OK", None
-        try:
-            steps[stage]()
-        except Exception as exc:  # recorded in the run log, then re-raised below
-            status, error = "FALHA", exc
-        elapsed = round(time.monotonic() - began, 1)
-        ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        record = spark.createDataFrame([(run_id, stage, status, float(elapsed), ended)], RUN_LOG)
-        append_log(record, lake.run_log, RUN_LOG)
-        if error is not None:
-            raise StageFailed(f"stage {stage} of run {run_id} failed") from error
+    if skip_extract:
+        del steps["ingestao_batch"]
+    run_stages(spark, lake, run_id, steps)
     paths = {f"{layer}.{name}": lake.path(layer, name) for layer, name in VOLUME_TABLES}
     events = paths["bronze.eventos_indicador"]
     paths["bronze.eventos_indicador"] = latest_load(spark, events) or events
     return table_volumes(spark, list(paths.items()))
 
 
+HYBRID_STAGES = ("ingestao_streaming", "camada_silver", "camada_gold")
+
+
+def hybrid_refresh(spark: SparkSession, source_dir: str, lake: Lake, land: Callable[[], None],
+                   start: dt.datetime | None = None) -> DataFrame:
+    """Land waiting messages, then refresh silver and gold from landed events.
+
+    ``land`` drains the queue into the lake's bronze event table and returns when
+    nothing is left; where it stopped is the stream's own checkpoint, so a
+    message is landed once, whichever run finds it.  Silver takes events from
+    that table alone.  The table keeps every event, so one whose municipality and
+    year have no row yet waits there and applies in the first refresh that has
+    one.  Every stage is logged as in a full refresh.  Returns what became of
+    the newest event of each municipality and year (``event_outcomes``).
+    """
+    def silver():
+        events = bronze_events(spark, lake)
+        if events is None:
+            events = silver_plans.typed_events(decode_messages(spark.createDataFrame([], QUEUE_MESSAGE)))
+        build_silver(spark, TableSource(spark, source_dir), lake.silver, typed_events=events)
+
+    def gold():
+        build_gold(spark, lake.silver, lake.gold)
+
+    start = start or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    run_stages(spark, lake, run_id_of(start), dict(zip(HYBRID_STAGES, (land, silver, gold))))
+    return event_outcomes(StoredSilver(spark, lake.silver).eventos_indicador,
+                          spark.read.parquet(lake.path("silver", "indicador_integrado")),
+                          spark.read.parquet(lake.path("gold", "indicador_por_municipio")))
+
+
+def event_outcomes(newest: DataFrame, integrated: DataFrame, by_municipality: DataFrame) -> DataFrame:
+    """Per newest event: how many integrated and gold rows carry it, and whether
+    it was applied (``aplicado``) or still waits for a row (``aguardando``).
+
+    Rows are counted per municipality and year before the join.  An event
+    without a year matches nothing.
+    """
+    def counted(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("id_municipio", "ano").agg(F.count(F.lit(1)).alias(name))
+
+    found = (newest.join(counted(integrated, "linhas_integradas"), ["id_municipio", "ano"], "left")
+             .join(counted(by_municipality, "linhas_gold"), ["id_municipio", "ano"], "left")
+             .fillna(0, ["linhas_integradas", "linhas_gold"]))
+    return found.select(
+        "id_municipio", "ano", F.col("taxa_alfabetizacao_evento").alias("taxa_evento"), "timestamp_evento",
+        "linhas_integradas", "linhas_gold",
+        F.when(F.col("linhas_integradas") > 0, "aplicado").otherwise("aguardando").alias("situacao"))
+
+
 # ----------------------------------------------------------------------------
 # Expected-result SQL (DuckDB dialect) for what the layer builds report.
 
@@ -292,3 +354,13 @@ FULL_REFRESH_RUN_SQL = gold_plans.with_gold(_counts_sql([
     ("gold.meta_vs_resultado", "g_meta_vs_resultado"),
     ("gold.evolucao_temporal", "g_evolucao_temporal"),
 ]))
+
+EVENT_OUTCOMES_SQL = gold_plans.with_gold("""
+SELECT e.id_municipio, e.ano, e.taxa_alfabetizacao_evento AS taxa_evento, e.timestamp_evento,
+  COALESCE(s.n, 0) AS linhas_integradas, COALESCE(g.n, 0) AS linhas_gold,
+  CASE WHEN s.n > 0 THEN 'aplicado' ELSE 'aguardando' END AS situacao
+FROM s_eventos_indicador e
+LEFT JOIN (SELECT id_municipio, ano, count(*) AS n FROM s_merge_eventos GROUP BY ALL) s
+  ON s.id_municipio = e.id_municipio AND s.ano = e.ano
+LEFT JOIN (SELECT id_municipio, ano, count(*) AS n FROM g_indicador_por_municipio GROUP BY ALL) g
+  ON g.id_municipio = e.id_municipio AND g.ano = e.ano""")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from alfaflow.functions.numeric import half_away_round
 from alfaflow.operators.joins import rows_at_max
 from alfaflow.operators.ranking import top_k
+from alfaflow.operators.series import equal_series
 from alfaflow.plans.silver import nan_test
 
 RECENT_WINDOW = "INTERVAL 5 MINUTES"
@@ -77,6 +78,30 @@ def run_summary(runs: DataFrame) -> DataFrame:
              F.coalesce(F.col("falhou"), F.lit(False)).alias("falhou"), "ultima_etapa", "fim")
 
 
+def refresh_outages(runs: DataFrame) -> DataFrame:
+    """Periods without a successful refresh: each unbroken series of failed
+    runs, the stage that failed first, and how long the data stayed stale, from
+    the end of the run before it to the end of the run after it.
+
+    Runs follow each other in text order of their id, which is time order; a run
+    failed if any stage did.  The history is searched month by month
+    (``equal_series``), so it is never sorted as a whole.
+    """
+    failed = F.col("status") == "FALHA"
+    per_run = runs.groupBy("id_execucao").agg(
+        F.coalesce(F.max(failed), F.lit(False)).alias("falhou"), F.max("inicio").alias("fim"),
+        F.min(F.when(failed, F.col("etapa"))).alias("etapa"))
+    series = equal_series(
+        per_run.select(F.lit(0).alias("historico"), F.substring("id_execucao", 1, 6).alias("mes"), "falhou",
+                       F.struct("id_execucao", "fim", "etapa").alias("execucao")),
+        ["historico"], "mes", "execucao", "falhou")
+    stale = F.unix_micros("next.fim") - F.unix_micros("previous.fim")
+    return series.where("falhou").select(
+        F.col("first.id_execucao").alias("primeira_execucao"), F.col("last.id_execucao").alias("ultima_execucao"),
+        F.col("rows").alias("execucoes"), F.col("first.etapa").alias("etapa"), F.col("next.fim").alias("recuperado_em"),
+        (stale / 1_000_000).alias("desatualizado_s"))
+
+
 def quality_rule_history(log: DataFrame) -> DataFrame:
     """Per check: runs, runs not OK, newest time and that run's outcome."""
     latest = F.max(F.struct(F.col("data_execucao").alias("t"), F.col("status").alias("s"),
@@ -155,3 +180,14 @@ SELECT try_strptime(substr(id_execucao, 1, 8), '%Y%m%d')::DATE AS dia, CAST(coun
 FROM (SELECT id_execucao, COALESCE(bool_or(status = 'FALHA'), false) AS failed, sum(duracao_segundos) AS total
       FROM (SELECT DISTINCT * FROM log_execucoes) GROUP BY id_execucao)
 GROUP BY 1"""
+
+REFRESH_OUTAGES_SQL = """
+SELECT min(id) AS primeira_execucao, max(id) AS ultima_execucao, count(*) AS execucoes,
+  arg_min(etapa, id) AS etapa, arg_max(proxima, id) AS recuperado_em,
+  (epoch_us(arg_max(proxima, id)) - epoch_us(arg_min_null(anterior, id))) / 1000000 AS desatualizado_s
+FROM (SELECT *, row_number() OVER (ORDER BY id) - row_number() OVER (PARTITION BY falhou ORDER BY id) AS serie
+      FROM (SELECT *, lag(fim) OVER (ORDER BY id) AS anterior, lead(fim) OVER (ORDER BY id) AS proxima
+            FROM (SELECT id_execucao AS id, bool_or(status = 'FALHA') AS falhou, max(inicio) AS fim,
+                    min(etapa) FILTER (status = 'FALHA') AS etapa
+                  FROM log_execucoes GROUP BY 1)))
+WHERE falhou GROUP BY serie"""

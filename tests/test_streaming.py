@@ -1,17 +1,23 @@
 """Streaming results equal the batch answers for any split of the queue
 into files, any arrival order, a stop and restart, and a replayed batch."""
 
+import datetime as dt
+import json
 import os
 import random
+import shutil
 
 import pyarrow.parquet as pq
 
+from alfaflow.plans.layers import Lake, hybrid_refresh
 from alfaflow.plans.silver import Silver
+from alfaflow.schemas import BATCH_TABLES, QUEUE_MESSAGE, RAW_SCHEMAS
 from alfaflow.sources.tables import TableSource
 from alfaflow.streaming import jobs as streams
 from alfaflow.streaming.source import queue_stream, read_latest
 
-from tests.support import data_dir, diff_rows
+from tests.builders import raw_tables, row
+from tests.support import data_dir, diff_rows, duck
 
 
 def split_queue(source: str, target: str, parts: int, seed: int) -> list[str]:
@@ -180,7 +186,8 @@ def test_a_fresh_checkpoint_leaves_one_row_per_message(spark, scratch_dir):
                         os.path.join(scratch_dir, "second"))
     landed = streams.read_bronze_events(spark, bronze)
     assert landed.count() == spark.read.parquet(os.path.join(source, "mensagens_evento.parquet")).count()
-    restored = streams.restore_bronze_events(spark, jsonl, os.path.join(scratch_dir, "restored"))
+    restored = streams.rebuild_bronze_events(spark, jsonl, os.path.join(scratch_dir, "restored"),
+                                             os.path.join(scratch_dir, "second"))
     assert restored.schema == landed.schema
     assert not diff_rows([tuple(r) for r in restored.collect()], [tuple(r) for r in landed.collect()])
 
@@ -240,3 +247,153 @@ def test_ingested_rows_equal_the_decoded_queue(spark):
             "FROM payload")).fetchall()
         assert not diff_rows(got, want), scale
         assert all(r["_consumido_ts"] is not None for r in jobs.event_stream_ingest(spark, source).collect())
+
+
+def message(number: int, municipality: str, year, rate, when: str | None = None):
+    """A made-up queue message."""
+    fields = {"id_municipio": municipality, "ano": year, "taxa_alfabetizacao": rate, "timestamp_evento": when}
+    return (number, dt.datetime(2025, 3, 1, 0, 0, number), json.dumps(fields))
+
+
+def deliver(spark, inbox: str, rows) -> None:
+    """Put messages into the watched folder, one file a call."""
+    os.makedirs(inbox, exist_ok=True)
+    table = spark.createDataFrame(rows, QUEUE_MESSAGE).toArrow()
+    pq.write_table(table, os.path.join(inbox, f"{len(os.listdir(inbox)):03d}.parquet"))
+
+
+def test_rebuilt_event_table_equals_the_lost_one_and_goes_on(spark, scratch_dir):
+    inbox, jsonl, bronze, checkpoint = (os.path.join(scratch_dir, n) for n in ("inbox", "jsonl", "bronze", "ckpt"))
+
+    def drain():
+        streams.land_events(queue_stream(spark, inbox, zone_less_times=False), jsonl, bronze, checkpoint)
+
+    def table():
+        return [tuple(r) for r in streams.read_bronze_events(spark, bronze).collect()]
+
+    deliver(spark, inbox, [message(1, "0012345", 2024, 10.5), message(1, "0012345", 2024, 10.5),
+                           (2, None, '{"id_municipio": "", "taxa_alfabetizacao": 10.50, "ano": "a\\n\\"b\\"\u2028ç"}')])
+    drain()
+    deliver(spark, inbox, [(3, None, 'broken {"\n'), message(4, "7", None, None)])
+    drain()
+    lost = table()
+    assert len(lost) == 5 and {r[4] for r in lost if r[0] == 2} == {"10.50"}
+    # A batch replayed on a later day leaves copies under both dates.
+    [load] = os.listdir(jsonl)
+    [day] = [n for n in os.listdir(os.path.join(jsonl, load)) if n.startswith("dt=")]
+    shutil.copytree(os.path.join(jsonl, load, day, "batch_id=1"), os.path.join(jsonl, load, "dt=2020-01-01", "batch_id=1"))
+    os.rename(bronze, bronze + "-lost")
+    for _ in range(2):
+        rebuilt = streams.rebuild_bronze_events(spark, jsonl, bronze, checkpoint)
+        assert not diff_rows([tuple(r) for r in rebuilt.collect()], lost)
+    deliver(spark, inbox, [message(5, "8", 2025, 1)])
+    drain()
+    assert not diff_rows([r[:7] for r in table()], [r[:7] for r in lost] + [(5, None, "8", "2025", "1", None, None)])
+
+
+def test_rebuild_leaves_an_uncommitted_batch_to_the_stream(spark, scratch_dir):
+    inbox, jsonl, bronze, checkpoint = (os.path.join(scratch_dir, n) for n in ("inbox", "jsonl", "bronze", "ckpt"))
+    for n in (1, 2):
+        deliver(spark, inbox, [message(n, "7", 2024, n)])
+        streams.land_events(queue_stream(spark, inbox, zone_less_times=False), jsonl, bronze, checkpoint)
+    _forget_last_commit(checkpoint)
+    os.rename(bronze, bronze + "-lost")
+    rebuilt = streams.rebuild_bronze_events(spark, jsonl, bronze, checkpoint)
+    assert [r["message_id"] for r in rebuilt.collect()] == [1]
+    streams.land_events(queue_stream(spark, inbox, zone_less_times=False), jsonl, bronze, checkpoint)
+    assert sorted(r["message_id"] for r in streams.read_bronze_events(spark, bronze).collect()) == [1, 2]
+
+
+def test_rebuild_without_copies_gives_an_empty_table(spark, scratch_dir):
+    paths = [os.path.join(scratch_dir, n) for n in ("jsonl", "bronze", "ckpt")]
+    assert streams.rebuild_bronze_events(spark, *paths).count() == 0
+
+
+def hybrid_inputs(spark, folder: str):
+    """A lake source with municipality 1100015 in 2024, and its lake."""
+    os.makedirs(folder)
+    raw = raw_tables(spark, indicador_municipio=[row("indicador_municipio", ano=2024, id_municipio="1100015", serie="2",
+                                                     rede="3", taxa_alfabetizacao=50.0)])
+    for name in BATCH_TABLES:
+        getattr(raw, name).write.parquet(f"{folder}/{name}.parquet")
+    return Lake(os.path.join(folder, "lake"))
+
+
+def test_hybrid_refresh_applies_messages_once_and_keeps_waiting_events(spark, scratch_dir):
+    source, inbox = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "inbox")
+    lake = hybrid_inputs(spark, source)
+
+    def refresh():
+        rows = hybrid_refresh(spark, source, lake, lambda: streams.land_events(
+            queue_stream(spark, inbox, zone_less_times=False), f"{lake.root}/copies",
+            lake.path("bronze", "eventos_indicador"), f"{lake.root}/ckpt")).collect()
+        return {(r["id_municipio"], r["ano"]): (r["taxa_evento"], r["linhas_integradas"], r["linhas_gold"], r["situacao"])
+                for r in rows}
+
+    os.makedirs(inbox)
+    assert refresh() == {}  # no message has ever arrived
+    first = message(1, "1100015", 2024, 60, "2025-03-01T00:00:00")
+    deliver(spark, inbox, [first, first, message(2, "1100015", 2025, 61), message(3, "1100015", None, 62)])
+    waiting = {("1100015", 2025): (61.0, 0, 0, "aguardando"), ("1100015", None): (62.0, 0, 0, "aguardando")}
+    for _ in range(2):  # the second run finds no new message
+        assert refresh() == {("1100015", 2024): (60.0, 1, 1, "aplicado"), **waiting}
+        assert streams.read_bronze_events(spark, lake.path("bronze", "eventos_indicador")).count() == 4
+    # A newer message arrives, and the indicator gains the year that an event waits for.
+    deliver(spark, inbox, [first, message(4, "1100015", 2024, 70, "2025-03-02T00:00:00")])
+    spark.createDataFrame([row("indicador_municipio", ano=2025, id_municipio="1100015", serie="2", rede="3",
+                               taxa_alfabetizacao=51.0)], RAW_SCHEMAS["indicador_municipio"]).write.mode(
+        "append").parquet(f"{source}/indicador_municipio.parquet")
+    assert refresh() == {("1100015", 2024): (70.0, 1, 0, "aplicado"), ("1100015", 2025): (61.0, 1, 1, "aplicado"),
+                         ("1100015", None): (62.0, 0, 0, "aguardando")}
+    integrated = spark.read.parquet(lake.path("silver", "indicador_integrado"))
+    assert {(r["ano"], r["taxa_evento_recente"]) for r in integrated.collect()} == {(2024, 70.0), (2025, 61.0)}
+    log = spark.read.parquet(lake.run_log)
+    assert log.where("status = 'OK'").count() == 12
+
+
+def test_target_alerts_end_and_do_not_depend_on_arrival(spark, scratch_dir):
+    source = data_dir("odd")
+    targets = batch_answer(spark, source).metas_municipio
+    want = [tuple(r) for r in duck(source).sql(streams.TARGET_ALERTS_SQL).fetchall()]
+    for seed, per_batch in ((1, 1), (2, 3)):
+        inbox = os.path.join(scratch_dir, f"inbox-{seed}")
+        os.makedirs(inbox)
+        split_queue(source, inbox, parts=4, seed=seed)
+        area = [os.path.join(scratch_dir, f"{n}-{seed}") for n in ("events", "alerts", "ckpt")]
+        for _ in range(2):  # the last batch is replayed
+            streams.maintain_target_alerts(queue_stream(spark, inbox, files_per_trigger=per_batch), targets, *area)
+            got = [tuple(r) for r in read_latest(spark, area[1], streams.TARGET_ALERT).collect()]
+            assert not diff_rows(got, want)
+            _forget_last_commit(area[2])
+
+
+def test_a_target_alert_follows_the_newest_event(spark, scratch_dir):
+    inbox = os.path.join(scratch_dir, "inbox")
+    area = [os.path.join(scratch_dir, n) for n in ("events", "alerts", "ckpt")]
+    targets = spark.createDataFrame(
+        [(2023, "7", "Municipal", 2025, 90.0), (2024, "7", "MUNICIPAL", 2025, 80.0), (2024, "7", "municipal", 2025, 75.0),
+         (2025, "7", "Municipal", 2025, float("nan"))],
+        "ano_base long, id_municipio string, rede string, ano_meta long, meta_taxa double")
+
+    def alerts(*rows):
+        deliver(spark, inbox, rows)
+        streams.maintain_target_alerts(queue_stream(spark, inbox, zone_less_times=False), targets, *area)
+        return [(r["rede"], r["taxa_evento"], r["meta"], r["falta"])
+                for r in read_latest(spark, area[1], streams.TARGET_ALERT).collect()]
+
+    noon, later = "2025-03-01T12:00:00", "2025-03-02T12:00:00"
+    assert alerts(message(5, "7", 2025, 70, noon)) == [("municipal", 70.0, 75.0, 5.0)]
+    assert alerts(message(4, "7", 2025, 60, noon)) == [("municipal", 70.0, 75.0, 5.0)]  # same time, smaller id
+    assert alerts(message(6, "7", 2025, 75, noon)) == []  # reaches the target
+    assert alerts(message(7, "7", 2025, 10, later)) == [("municipal", 10.0, 75.0, 65.0)]
+    assert alerts(message(8, "7", 2025, 20, "2025-02-01T12:00:00")) == [("municipal", 10.0, 75.0, 65.0)]  # late
+    assert alerts(message(9, "7", 2025, None, later)) == []  # no rate
+
+
+def test_a_replayed_batch_never_touches_an_older_version(spark, scratch_dir):
+    from alfaflow.streaming.source import VersionWriter
+    held = VersionWriter(scratch_dir).publish(spark.range(3), 5)
+    reader = spark.read.parquet(held)
+    again = VersionWriter(scratch_dir).publish(spark.range(4), 5)
+    assert again > held and reader.count() == 3
+    assert read_latest(spark, scratch_dir, reader.schema).count() == 4
