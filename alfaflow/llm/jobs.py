@@ -6,10 +6,10 @@ tables as ``<table>.parquet``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alfaflow.llm import language, mixing, packing, planes, projections, quality, repeats, sharding, simhash
+from alfaflow.llm import language, mixing, packing, personal, planes, projections, quality, repeats, sharding, simhash
 from alfaflow.llm.staging import scratch_path, stage
 from alfaflow.llm.tokens import tokenizer_path
 
@@ -88,3 +88,22 @@ def token_id_files(spark: SparkSession, source_dir: str) -> DataFrame:
     files = planes.write_token_files(read(spark, source_dir, "documents"), scratch_path(spark, "planes"),
                                      tokenizer_path("word_bpe_49k.json"), end_id=2)
     return planes.read_token_files(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document: counts and digest of what the fixed
+    patterns find, and all spans, those of the boosted trees included."""
+    docs = read(spark, source_dir, "documents")
+    found = personal.find_personal_data(docs, personal.learn_detector(docs))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("fixed", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    rank = {kind: F.lit(i) for i, kind in enumerate(personal.KINDS)}
+    order = F.create_map(*[x for kind, i in rank.items() for x in (F.lit(kind), i)])
+    both = F.array_sort(F.transform(F.concat("fixed", "added"), lambda s: F.struct(
+        s["start"].alias("start"), order[s["kind"]].alias("order"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    return found.select("doc_id", *map(count, personal.KINDS), F.sha2(listed(F.col("fixed")), 256).alias("base_sha256"),
+                        listed(both).alias("spans"))
