@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alfaflow.plans import analysis, approx, gold, quality, reports, silver, students
+from alfaflow.plans import analysis, approx, gold, outlook, quality, release, reports, silver, students
 from alfaflow.plans.gold import Gold
 from alfaflow.plans.silver import Silver
 from alfaflow.session import pin_utc
@@ -360,6 +360,48 @@ def student_table_cleanup(spark: SparkSession, source_dir: str) -> DataFrame:
                                    lake.path("limpeza", "alunos_separados"))
 
 
+def event_publication_trace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each indicator event reached gold, and by which run."""
+    raw = _raw(spark, source_dir)
+    return reports.event_publication_trace(raw.mensagens_evento, raw.log_execucoes)
+
+
+def municipality_feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly features of each municipality, grade and network, with next year's rate."""
+    s = _silver(spark, source_dir)
+    return outlook.municipality_features(s.indicador_municipio, s.metas_municipio, s.alunos, s.dim_municipio)
+
+
+def network_share_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """National literacy share per school network and year, from the microdata."""
+    return outlook.network_share_trend(_silver(spark, source_dir).alunos)
+
+
+def state_path_to_2030(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each state's public network rises fast enough for its 2030 target."""
+    s = _silver(spark, source_dir)
+    return outlook.state_path_to_target(_raw(spark, source_dir).indicador_uf, s.metas_uf, s.dim_uf)
+
+
+def children_short_of_target(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Municipalities by the number of children they lack to meet their target."""
+    s = _silver(spark, source_dir)
+    return outlook.children_short_of_target(s.alunos, s.metas_municipio)
+
+
+def audited_indicator_release(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write municipal results that pass every check, and those held back; return
+    the released ones."""
+    s = _silver(spark, source_dir)
+    return release.release_results(release.audited_results(s.indicador_municipio, s.dim_municipio, s.metas_municipio),
+                                   _lake(spark, source_dir).path("publicacao", "indicador_auditado"))
+
+
+def publishable_school_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """School and municipality results without groups small enough to expose a child."""
+    return release.publishable_school_results(_raw(spark, source_dir).alunos)
+
+
 def quarantine_bad_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write unusable and valid queue messages to tables of their own and
     return the unusable ones."""

@@ -1,10 +1,10 @@
-"""Newest row per key and top-k."""
+"""Newest row per key, top-k, and places with running shares."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: str,
@@ -30,3 +30,29 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """First ``k`` rows of an ordering; planned as TakeOrderedAndProject,
     which keeps only k rows per task before the final merge."""
     return df.orderBy(*order).limit(k)
+
+
+# Ranges of a ranked measure for each doubling of its value.
+RANGES_PER_DOUBLING = 8
+
+
+def running_share(df: DataFrame, group: str, measure: str, ties: Sequence[str]) -> DataFrame:
+    """Add ``place`` (from 1, greatest ``measure`` first, then by ``ties``) and
+    ``share``: the part of the group's total up to and including the row.
+
+    ``measure`` must be positive and ``group`` not null.  Rows are ranked within
+    ranges of the measure, and each range starts from the totals of the ranges above
+    it, so no task sorts a whole group.
+    """
+    ranged = df.withColumn("_range", -F.floor(F.log2(measure) * RANGES_PER_DOUBLING))
+    above = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy(group, "_range").agg(F.count(F.lit(1)).alias("_n"), F.sum(measure).alias("_sum")).select(
+        group, "_range", F.coalesce(F.sum("_n").over(above), F.lit(0)).alias("_places"),
+        F.coalesce(F.sum("_sum").over(above), F.lit(0.0)).alias("_before"),
+        F.sum("_sum").over(Window.partitionBy(group)).alias("_total"))
+    inside = Window.partitionBy(group, "_range").orderBy(F.col(measure).desc(), *ties)
+    running = F.sum(measure).over(inside.rowsBetween(Window.unboundedPreceding, 0))
+    return (ranged.withColumns({"_place": F.row_number().over(inside), "_running": running}).join(starts, [group, "_range"])
+            .withColumns({"place": F.col("_places") + F.col("_place"),
+                          "share": (F.col("_before") + F.col("_running")) / F.col("_total")})
+            .drop("_range", "_place", "_running", "_places", "_before", "_total"))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from alfaflow.functions.events import decode_messages
 from alfaflow.functions.numeric import half_away_round
 from alfaflow.operators.joins import rows_at_max
 from alfaflow.operators.ranking import top_k
 from alfaflow.operators.series import equal_series
-from alfaflow.plans.silver import nan_test
+from alfaflow.plans.silver import nan_test, with_silver
 
 RECENT_WINDOW = "INTERVAL 5 MINUTES"
 
@@ -102,6 +103,39 @@ def refresh_outages(runs: DataFrame) -> DataFrame:
         (stale / 1_000_000).alias("desatualizado_s"))
 
 
+def event_publication_trace(messages: DataFrame, runs: DataFrame) -> DataFrame:
+    """For each indicator event, the refresh that first made it available in gold,
+    and how long that took.
+
+    A run whose silver and gold stages succeeded takes in what was published when
+    its silver stage began, and makes it available when its gold stage ended; of the
+    runs that take an event in, the one that is done first counts.  Events and runs are
+    put in one order hour by hour.  An hour needs to know only the earliest end among
+    all later runs, so the history is never sorted as a whole.
+    """
+    events = (decode_messages(messages).where(F.col("id_municipio").isNotNull())
+              .groupBy("message_id").agg(F.max("publish_time").alias("publish_time")))
+
+    def stage_end(name: str) -> Column:
+        return F.max(F.when((F.col("etapa") == name) & (F.col("status") == "OK"), F.struct(
+            F.unix_micros("inicio").alias("end"), F.round(F.col("duracao_segundos") * 1_000_000).cast("bigint").alias("took"))))
+    done = (runs.groupBy("id_execucao").agg(stage_end("camada_silver").alias("silver"), stage_end("camada_gold").alias("gold"))
+            .where("silver IS NOT NULL AND gold IS NOT NULL"))
+    offers = done.select((F.col("silver.end") - F.col("silver.took")).alias("at"),
+                         F.struct(F.col("gold.end").alias("end"), "id_execucao").alias("offer"))
+    order = events.select("message_id", "publish_time", F.unix_micros("publish_time").alias("at")).unionByName(
+        offers, allowMissingColumns=True)
+    order = order.withColumns({"hour": F.floor(F.col("at") / 3_600_000_000), "all": F.lit(0)})
+    later = Window.partitionBy("all").orderBy(F.col("hour").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    hours = order.groupBy("all", "hour").agg(F.min("offer").alias("_best")).select("hour", F.min("_best").over(later).alias("_later"))
+    # Runs that begin at the very time of an event take it in.
+    inside = Window.partitionBy("hour").orderBy(F.col("at").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    first = F.least(F.min("offer").over(inside), "_later")
+    traced = order.join(hours, "hour").withColumn("_first", first).where("message_id IS NOT NULL")
+    return traced.select("message_id", "publish_time", "_first.id_execucao", F.timestamp_micros("_first.end").alias("disponivel_em"),
+                         ((F.col("_first.end") - F.col("at")) / 1_000_000).alias("espera_s"))
+
+
 def quality_rule_history(log: DataFrame) -> DataFrame:
     """Per check: runs, runs not OK, newest time and that run's outcome."""
     latest = F.max(F.struct(F.col("data_execucao").alias("t"), F.col("status").alias("s"),
@@ -191,3 +225,14 @@ FROM (SELECT *, row_number() OVER (ORDER BY id) - row_number() OVER (PARTITION B
                     min(etapa) FILTER (status = 'FALHA') AS etapa
                   FROM log_execucoes GROUP BY 1)))
 WHERE falhou GROUP BY serie"""
+
+PUBLICATION_TRACE_SQL = with_silver("""
+SELECT message_id, any_value(publish_time) AS publish_time, arg_min(id_execucao, (fim, id_execucao)) AS id_execucao,
+  min(fim) AS disponivel_em, epoch_us(min(fim) - any_value(publish_time)) / 1000000 AS espera_s
+FROM (SELECT DISTINCT message_id, publish_time FROM payload WHERE id_municipio IS NOT NULL)
+LEFT JOIN done ON publish_time <= comeco
+GROUP BY message_id""", """
+done AS (
+  SELECT s.id_execucao, s.inicio - to_microseconds(CAST(round(s.duracao_segundos * 1000000) AS BIGINT)) AS comeco, g.inicio AS fim
+  FROM (SELECT DISTINCT * FROM log_execucoes WHERE etapa = 'camada_silver' AND status = 'OK') s
+  JOIN (SELECT DISTINCT * FROM log_execucoes WHERE etapa = 'camada_gold' AND status = 'OK') g USING (id_execucao))""")
