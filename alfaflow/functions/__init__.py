@@ -3,7 +3,6 @@
 from alfaflow.functions.text import clean_code, unicode_trim
 from alfaflow.functions.numeric import (
     half_away_round,
-    is_nan_safe,
     rate_share,
     safe_ge,
 )
@@ -17,7 +16,6 @@ __all__ = [
     "clean_code",
     "unicode_trim",
     "half_away_round",
-    "is_nan_safe",
     "rate_share",
     "safe_ge",
     "event_time",

@@ -20,12 +20,6 @@ def half_away_round(col: Column | str, places: int) -> Column:
     return F.when(F.isnan(x), x).otherwise(rounded)
 
 
-def is_nan_safe(col: Column | str) -> Column:
-    """True when the value is NaN, False otherwise (NULL gives False)."""
-    x = _c(col)
-    return F.coalesce(F.isnan(x), F.lit(False))
-
-
 def safe_ge(left: Column | str, right: Column | str) -> Column:
     """left >= right with NULL when either side is NULL and False when either
     is NaN (Spark would otherwise rank NaN above every number)."""

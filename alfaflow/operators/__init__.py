@@ -2,7 +2,6 @@
 
 from alfaflow.operators.joins import (
     broadcast_if_small,
-    enrich,
     join_case_insensitive,
     merge_update,
     orphans,
@@ -22,7 +21,6 @@ from alfaflow.operators.aggregates import (
 
 __all__ = [
     "broadcast_if_small",
-    "enrich",
     "merge_update",
     "orphans",
     "rows_at_max",

@@ -30,12 +30,6 @@ def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
     return df.count() <= limit
 
 
-def enrich(df: DataFrame, dimension: DataFrame, keys: Sequence[str],
-           how: str = "left") -> DataFrame:
-    """Join a dimension by equal key names; NULL keys never match."""
-    return df.join(dimension, list(keys), how)
-
-
 def join_case_insensitive(left: DataFrame, right: DataFrame, keys: Sequence[str], folded: str,
                           how: str = "left") -> DataFrame:
     """Join on equal ``keys`` and on ``lower(folded)`` of both sides (case

@@ -222,12 +222,15 @@ def _history_features(ind: DataFrame, students: DataFrame, dim: DataFrame) -> Da
             .join(region, "id_municipio", "left"))
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared checkpoint folder: fitting and scoring
+    read it several times, and a lost executor then costs a reread."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def _materialised_features(ind: DataFrame, students: DataFrame, dim: DataFrame) -> DataFrame:
-    """Model features written once to the checkpoint folder; fitting and
-    scoring read them several times, and the checkpoint also cuts their
-    lineage so a lost executor does not recompute the whole history."""
-    checkpoint_root(ind.sparkSession)
-    return _prepared(_history_features(ind, students, dim)).checkpoint()
+    return _stored(_prepared(_history_features(ind, students, dim)))
 
 
 def _prepared(df: DataFrame) -> DataFrame:
@@ -265,12 +268,13 @@ def forecast_municipal_rate(ind: DataFrame, students: DataFrame, dim: DataFrame,
     it is then applied to each key's latest year.  Keys whose history holds
     no pair still get a forecast from the shared model.
     """
-    feats = _materialised_features(ind, students, dim)
+    feats = _prepared(_history_features(ind, students, dim))
     if targets is None:
         feats = feats.withColumn("f_goal", F.col("taxa"))
     else:
         feats = (with_target(feats, targets, F.col("ano") + 1, known_in=F.col("ano"), how="left")
                  .withColumn("f_goal", F.coalesce("meta", "taxa")))
+    feats = _stored(feats)
     train = feats.where(F.col("taxa_seguinte").isNotNull())
     latest = feats.where(F.col("ano_seguinte").isNull())
     if train.isEmpty():
@@ -346,7 +350,7 @@ def risk_of_missing_2030_target(ind: DataFrame, students: DataFrame, dim: DataFr
     """
     feats = _materialised_features(ind, students, dim)
     latest = with_target(feats.where(F.col("ano_seguinte").isNull() & (F.col("ano") < year)), targets, F.lit(year))
-    scored = risk_scores(past_outcomes(feats, targets), _risk_features(latest, F.lit(year)))
+    scored = risk_scores(_stored(past_outcomes(feats, targets)), _risk_features(latest, F.lit(year)))
     band = F.lit("baixo")
     for cut, name in reversed(RISK_BANDS):
         band = F.when(F.col("probabilidade_nao_atingir") >= cut, F.lit(name)).otherwise(band)

@@ -143,6 +143,17 @@ def check_state_reconciliation(ind: DataFrame, dim: DataFrame, ind_uf: DataFrame
                 now, severity="ALERTA")
 
 
+def _counted_together(df: DataFrame, checks: list[tuple[tuple[str, str, str], str, Column]], now: Column) -> DataFrame:
+    """One quality-log row per check (labels, severity, failing rows) from one
+    scan of ``df``: a single row of counts is unfolded into them."""
+    counted = df.agg(*[F.count_if(failing).alias(f"n{i}") for i, (_, _, failing) in enumerate(checks)])
+    rows = [F.struct(now.cast("timestamp").alias("data_execucao"), F.lit(regra).alias("regra"), F.lit(tabela).alias("tabela"),
+                     F.when(F.col(f"n{i}") > 0, severity).otherwise("OK").alias("status"),
+                     F.col(f"n{i}").alias("registros_afetados"), F.lit(detalhe).alias("detalhe"))
+            for i, ((regra, tabela, detalhe), severity, _) in enumerate(checks)]
+    return counted.select(F.inline(F.array(*rows)))
+
+
 def run_checks(silver, now: Column | None = None) -> DataFrame:
     """All ten checks as one frame of ten rows with a single run time.
 
@@ -151,18 +162,17 @@ def run_checks(silver, now: Column | None = None) -> DataFrame:
     """
     when_run = now if now is not None else F.current_timestamp()
     merged = silver.merge_eventos
-    shared = merged.agg(
-        F.count_if(F.col("taxa_alfabetizacao").isNull() | F.col("id_municipio").isNull()).alias("critical"),
-        F.count_if(F.col("nome_municipio").isNull()).alias("name"),
-        F.count_if(out_of_range("taxa_alfabetizacao")).alias("rate"))
+    shared = _counted_together(merged, [
+        (MISSING_CRITICAL, "FALHA", F.col("taxa_alfabetizacao").isNull() | F.col("id_municipio").isNull()),
+        (MISSING_NAME, "ALERTA", F.col("nome_municipio").isNull()),
+        (RATE_RANGE, "FALHA", out_of_range("taxa_alfabetizacao")),
+    ], when_run)
     rows = [
         check_duplicate_indicator(silver.indicador_municipio, when_run),
         check_duplicate_students(silver.alunos, when_run),
-        _row(shared.select(F.col("critical").alias("n")), MISSING_CRITICAL, when_run),
-        _row(shared.select(F.col("name").alias("n")), MISSING_NAME, when_run, severity="ALERTA"),
+        shared,
         check_indicator_fk(silver.indicador_municipio, silver.dim_municipio, when_run),
         check_event_fk(silver.eventos_indicador, silver.dim_municipio, when_run),
-        _row(shared.select(F.col("rate").alias("n")), RATE_RANGE, when_run),
         check_target_range(silver.metas_municipio, when_run),
         check_municipality_count(silver.dim_municipio, when_run),
         check_state_reconciliation(silver.indicador_municipio, silver.dim_municipio,

@@ -189,15 +189,9 @@ class Silver:
     ``TableSource``); ``events`` optionally overrides the queue messages.
     """
 
-    def __init__(self, raw, events: DataFrame | None = None, has_events: bool | None = None):
+    def __init__(self, raw, events: DataFrame | None = None):
         self.raw = raw
         self._events = events
-        self._has_events = has_events
-
-    @classmethod
-    def from_dir(cls, spark: SparkSession, source_dir: str) -> "Silver":
-        from alfaflow.sources.tables import TableSource
-        return cls(TableSource(spark, source_dir))
 
     @cached_property
     def dicionario(self) -> DataFrame:

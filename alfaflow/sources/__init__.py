@@ -4,7 +4,6 @@ table writes and append-only logs."""
 from alfaflow.sources.tables import (
     TableSource,
     append_log,
-    read_or_empty,
     replace_table,
     replace_table_clustered,
     table_volumes,
@@ -13,7 +12,6 @@ from alfaflow.sources.tables import (
 __all__ = [
     "TableSource",
     "append_log",
-    "read_or_empty",
     "replace_table",
     "replace_table_clustered",
     "table_volumes",

@@ -71,13 +71,6 @@ def as_utc_timestamps(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).cast("timestamp").alias(c) if c in ntz else F.col(c) for c in df.columns])
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The table at ``path``, or an empty frame of ``schema`` when missing."""
-    if path_exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 def replace_table(df: DataFrame, path: str) -> None:
     """Full refresh of a table from a query (overwrite)."""
     df.write.mode("overwrite").parquet(path)

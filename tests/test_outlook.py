@@ -75,7 +75,7 @@ def test_results_are_released_or_held_back_with_the_first_reason(spark, scratch_
     results = release.audited_results(s.indicador_municipio, s.dim_municipio, s.metas_municipio)
     released = release.release_results(results, scratch_dir + "/r").collect()
     assert [(r["ano"], r["nome_municipio"]) for r in released] == [(2024, "A")]
-    held = spark.read.parquet(scratch_dir + "/r").where("retido").collect()
+    held = spark.read.parquet(scratch_dir + "/r").where("retido = 'true'").collect()
     assert sorted(r["motivo"] for r in held) == [
         "chave_relacionamento", "consistencia", "duplicidade", "duplicidade", "valores_ausentes", "valores_ausentes"]
 

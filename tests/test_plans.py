@@ -96,3 +96,18 @@ def test_decoding_stays_broadcast_when_directories_outgrow_the_limit(spark):
         assert not diff_rows(actual, expected)
     finally:
         spark.conf.unset(key)
+
+
+def test_checks_of_the_integrated_table_share_one_scan(spark, scratch_dir):
+    from types import SimpleNamespace
+
+    from alfaflow.plans import quality
+    from alfaflow.plans.silver import Silver
+    from alfaflow.sources.tables import TableSource
+    s = Silver(TableSource(spark, data_dir("sf0.001")))
+    s.merge_eventos.write.parquet(f"{scratch_dir}/integrado")
+    names = ("indicador_municipio", "alunos", "dim_municipio", "eventos_indicador", "metas_municipio", "indicador_uf")
+    stored = SimpleNamespace(merge_eventos=spark.read.parquet(f"{scratch_dir}/integrado"), **{n: getattr(s, n) for n in names})
+    checks = quality.run_checks(stored)
+    assert checks.count() == 10
+    assert plan(checks).count("/integrado]") == 1
