@@ -10,7 +10,8 @@ of two texts can be read off their fingerprints.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ NAMES = 64
 DIGITS = 8  # hex digits of a name in the fingerprint
 ROUNDS = 3
 SLICE_BYTES = 200_000  # parsed at once, in arrays that fit the cache
+DOCS_PER_BLOCK = 2_000
+MOST_BLOCKS = 4_096  # the bounds between blocks are part of the plan
 
 # Place of the lowest set bit of each byte.
 LOWEST_BIT = np.array([0, *((b & -b).bit_length() - 1 for b in range(1, 256))], np.uint8)
@@ -115,18 +118,87 @@ def fingerprint_columns(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     return df.mapInArrow(run, schema)
 
 
-def likeness(a: str | None, b: str | None) -> float:
-    """Estimated share of common names, 0 to 1; two empty fingerprints are equal."""
-    if a == b:
+def _common(one: set, other: set) -> float:
+    """Estimated share of common names, from the smallest of both."""
+    if one == other:
         return 1.0
-    one, other = ({x[i:i + DIGITS] for i in range(0, len(x), DIGITS)} for x in (a or "", b or ""))
     least = sorted(one | other)[:NAMES]
     return sum(x in one and x in other for x in least) / len(least)
 
 
+def likeness(a: str | None, b: str | None) -> float:
+    """Estimated share of common names, 0 to 1; two empty fingerprints are equal."""
+    return _common(*({x[i:i + DIGITS] for i in range(0, len(x), DIGITS)} for x in (a or "", b or "")))
+
+
 def likeness_column(a: str, b: str) -> Column:
     """``likeness`` of two fingerprint columns."""
     @F.arrow_udf("double")
     def compare(x: pa.Array, y: pa.Array) -> pa.Array:
         return pa.array([likeness(p, q) for p, q in zip(strings(x), strings(y), strict=True)], pa.float64())
     return compare(a, b)
+
+
+def _in_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Place (doc_id, text) in blocks that each hold a range of doc_ids.
+
+    The first document of a block also goes to the end of the block before, as a
+    guest that only serves as the next one; that of the first block goes to the
+    last.
+    """
+    blocks = min(MOST_BLOCKS, max(1, docs.count() // DOCS_PER_BLOCK))
+    cuts = docs.approxQuantile("doc_id", [i / blocks for i in range(1, blocks)], 0.1 / blocks) if blocks > 1 else []
+    cuts = F.array(*map(F.lit, sorted({int(c) for c in cuts}))).cast("array<long>")
+    blocked = docs.withColumn("block", F.size(F.filter(cuts, lambda c: c <= F.col("doc_id"))))
+    firsts = {r[0]: r[1] for r in blocked.groupBy("block").agg(F.min("doc_id")).collect()}
+    used = sorted(firsts)
+    before = dict(zip(used, [*used[-1:], *used[:-1]], strict=True))
+    guests = F.create_map(*[F.lit(x) for b in used for x in (firsts[b], before[b])]) if used else F.create_map().cast("map<long,int>")
+    guest_of = F.element_at(guests, F.col("doc_id"))
+    host = F.struct(F.col("block").alias("block"), F.lit(False).alias("guest"))
+    guest = F.struct(guest_of.alias("block"), F.lit(True).alias("guest"))
+    placed = blocked.select("doc_id", "text", F.inline(F.when(guest_of.isNull(), F.array(host)).otherwise(F.array(host, guest))))
+    return placed, blocks
+
+
+def compare_with_next(docs: DataFrame, edit: Callable[[str, str], str]) -> DataFrame:
+    """Fingerprint every text, compare it with the next document's in ascending
+    doc_id, and with ``edit(text, next text)``.
+
+    The last document is followed by the first, a single one by itself.  Returns
+    doc_id, n_chars, fingerprint, edited_sha256, edited_fingerprint, near_edited and
+    near_next.  Null texts are empty; doc_ids must be unique and not null.  Texts are
+    parsed once, in small slices, while they stream by in order.
+    """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    placed, blocks = _in_blocks(docs)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = None  # the document whose next one has not come yet
+        for batch in batches:
+            at = 0
+            for texts in slices(batch.column("text"), SLICE_BYTES):
+                ids, block, guest = (strings(batch.column(c).slice(at, len(texts))) for c in ("doc_id", "block", "guest"))
+                at += len(texts)
+                pairs = []
+                for own in zip(ids, strings(texts), signatures(texts), block, guest, strict=True):
+                    if waiting and waiting[3] == own[3]:
+                        pairs.append((waiting, own))
+                    waiting = None if own[4] else own
+                if pairs:
+                    yield _compared(pairs, [edit(a[1], b[1]) for a, b in pairs])
+    return (placed.repartition(blocks, "block").sortWithinPartitions("block", "guest", "doc_id").mapInArrow(run, (
+        "doc_id long, n_chars long, fingerprint string, edited_sha256 string, edited_fingerprint string, "
+        "near_edited double, near_next double")))
+
+
+def _compared(pairs: list[tuple[tuple, tuple]], edited: list[str]) -> pa.RecordBatch:
+    """Result rows for documents (doc_id, text, names, ...) and their next ones."""
+    rows = []
+    prints = (p for texts in slices(pa.array(edited, pa.string()), SLICE_BYTES) for p in signatures(texts))
+    for (own, following), text, changed in zip(pairs, edited, prints, strict=True):
+        names = set(own[2].tolist())
+        rows.append((own[0], len(own[1]), own[2].tobytes().hex(), hashlib.sha256(text.encode()).hexdigest(),
+                     changed.tobytes().hex(), _common(names, set(changed.tolist())), _common(names, set(following[2].tolist()))))
+    return pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], [
+        "doc_id", "n_chars", "fingerprint", "edited_sha256", "edited_fingerprint", "near_edited", "near_next"])
