@@ -22,13 +22,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.dataset as pads
 import pyarrow.fs as pafs
-from pyspark.sql import Column, DataFrame
+import zstandard
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from alfaflow.llm.hashing import PRIME, mix
 from alfaflow.llm.runindex import RunIndex
 from alfaflow.llm.staging import scratch_path, stage
-from alfaflow.llm.tokens import slices
+from alfaflow.llm.tokens import return_memory, slices
 
 ANCHOR = 20
 BYTES_PER_BUCKET = 600_000  # of text; bounds the memory of one index
@@ -194,6 +196,7 @@ def long_matches(texts: DataFrame, shared: str, match: int, buckets: int) -> str
     anchor (by hash) their first document, and which of its own passages an
     even earlier document has."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=1)
         for part, rows_of_part in _parts(batches):
             known = np.sort(_own_values(shared, part, "hashes"))
             for batch in rows_of_part:
@@ -211,14 +214,19 @@ def long_matches(texts: DataFrame, shared: str, match: int, buckets: int) -> str
                     order, used, begin = _bucketed(buckets, anchors)
                     for bucket, a, b in zip(used, begin[:-1], begin[1:], strict=True):
                         rows = order[a:b]
-                        yield pa.record_batch([[int(bucket)], [part], [packed[rows].tobytes()], [names[rows].tobytes()],
-                                               [docs[rows].tobytes()]],
-                                              ["bucket", "part", "around", "names", "docs"])
+                        # This shrinks text far more than Spark's own fast compression.  Names follow from it.
+                        yield pa.record_batch([[int(bucket)], [part], [pack.compress(packed[rows])],
+                                               [pack.compress(docs[rows])]], ["bucket", "part", "around", "docs"])
+            return_memory()
 
     def index(table: pa.Table) -> pa.Table:
-        names, docs = (np.concatenate([np.frombuffer(x.as_py(), kind) for x in table[c]])
-                       for c, kind in (("names", np.uint64), ("docs", np.int64)))
-        around = np.concatenate([np.frombuffer(x.as_py(), np.uint8) for x in table["around"]]).reshape(len(names), -1)
+        unpack = zstandard.ZstdDecompressor()
+        around, docs = ([np.frombuffer(unpack.decompress(x.as_py()), kind) for x in table[c]]
+                        for c, kind in (("around", np.uint8), ("docs", np.int64)))
+        ends = np.cumsum(list(map(len, docs)))
+        docs = np.concatenate(docs)
+        around = np.concatenate(around).reshape(len(docs), -1)
+        names = _row_hashes(around)
         first = np.lexsort((docs, names))
         first = first[np.diff(names[first], prepend=~names[first[:1]]) != 0]
         distinct, owner = names[first], docs[first]
@@ -230,12 +238,11 @@ def long_matches(texts: DataFrame, shared: str, match: int, buckets: int) -> str
         if several.any():
             earlier[several] = earlier_passages(around[first[several]], owner[several], match)
         findings = []
-        for x in table["names"]:
-            own = np.frombuffer(x.as_py(), np.uint64)
+        for own in np.split(names, ends[:-1]):
             place = np.searchsorted(distinct, own)
             findings.append(np.stack([own, owner[place].view(np.uint64), earlier[place]], 1).tobytes())
         return pa.table({"part": table["part"], "findings": pa.array(findings, pa.binary())})
-    found = (texts.mapInArrow(collect, "bucket long, part long, around binary, names binary, docs binary")
+    found = (texts.mapInArrow(collect, "bucket long, part long, around binary, docs binary")
              .groupBy("bucket").applyInArrow(index, "part long, findings binary"))
     return _write_by_part(found, "long-matches")
 
@@ -306,18 +313,25 @@ def _cut_out(own: Passages, docs: np.ndarray, findings: np.ndarray) -> list[pa.A
     return [pa.array(np.diff(own.offsets)), spans, kept]
 
 
-def remove_repeats(docs: DataFrame, match: int = 50) -> DataFrame:
+def _as_text(kept: pa.Array) -> pa.Array:
+    """Bytes as text, without letters that a cut left incomplete."""
+    return pa.array([v.decode("utf-8", "ignore") for v in kept.to_pylist()], pa.string())
+
+
+def remove_repeats(docs: DataFrame, match: int = 50, as_text: bool = False) -> DataFrame:
     """Cut out every byte of a passage that an earlier document has.
 
     A passage is any ``match`` bytes (21 to 83) of a document's UTF-8 text that also
     start somewhere in a document with a smaller doc_id; passages are judged on
     the input, not on what is left.  Returns the columns of ``docs`` without
     text, and n_bytes, spans (start and end of each removed run) and kept (the
-    remaining bytes).  Null texts are empty; repeated rows with one doc_id do
-    not count as earlier than each other; rows without doc_id come last; input
+    remaining bytes, or with ``as_text`` the letters that are still whole).  Null
+    texts are empty; repeated rows with one doc_id do not count as earlier than
+    each other; rows without doc_id come last; input
     columns named like new ones are replaced.  ``docs`` is read once and stored.
     """
-    new = {"n_bytes": "long", "spans": "array<struct<start: long, end: long>>", "kept": "binary"}
+    new = {"n_bytes": "long", "spans": "array<struct<start: long, end: long>>",
+           "kept": "string" if as_text else "binary"}
     others = [f for f in docs.schema.fields if f.name not in {"text", *new}]
     docs = stage(docs.select(*(f"`{f.name}`" for f in others), "text", F.spark_partition_id().alias(PART)), "documents")
     texts = docs.select("doc_id", "text", PART)
@@ -337,17 +351,10 @@ def remove_repeats(docs: DataFrame, match: int = 50) -> DataFrame:
                     own = Passages(slice_, match)
                     own.keep(known)
                     rows = batch.slice(at, len(slice_))
-                    yield pa.record_batch([*(rows.column(f.name) for f in others),
-                                           *_cut_out(own, _doc_ids(batch, at, len(slice_)), findings)],
-                                          [*(f.name for f in others), *new])
+                    size, spans, kept = _cut_out(own, _doc_ids(batch, at, len(slice_)), findings)
+                    yield pa.record_batch([*(rows.column(f.name) for f in others), size, spans,
+                                           _as_text(kept) if as_text else kept], [*(f.name for f in others), *new])
                     at += len(slice_)
-    return docs.mapInArrow(run, ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in others),
-                                           *(f"{name} {kind}" for name, kind in new.items())]))
-
-
-def kept_text(kept: str) -> Column:
-    """Remaining bytes as text, without letters that a cut left incomplete."""
-    @F.arrow_udf("string")
-    def decode(values: pa.Array) -> pa.Array:
-        return pa.array([None if v is None else v.decode("utf-8", "ignore") for v in values.to_pylist()], pa.string())
-    return decode(kept)
+            return_memory()
+    added = T.StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in new.items()))
+    return docs.mapInArrow(run, T.StructType([*others, *added.fields]))
