@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from alfaflow.llm.tokens import strings
+from alfaflow.llm.tokens import forget_encoders, strings
 
 UNKNOWN = "und"
 PROFILE_SIZE = 300
@@ -135,6 +135,7 @@ def predict_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
     """
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def identify(texts: pa.Array) -> pa.Array:
+        forget_encoders()
         found = [profiles.best(t) for t in strings(texts)]
         return pa.StructArray.from_arrays([pa.array([x for x, _ in found], pa.string()),
                                            pa.array([s for _, s in found], pa.float64())], ["lang_pred", "score"])

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alfaflow.llm.order import chunk_count, running_start
-from alfaflow.llm.tokens import SLICE_BYTES, encoder, slices
+from alfaflow.llm.tokens import SLICE_BYTES, encoder, return_memory, slices
 
 PLACES_PER_CELL = 4096
 
@@ -160,6 +160,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
             for texts in slices(batch.column("text"), SLICE_BYTES):
                 yield _cut(batch.column("doc_id").slice(at, len(texts)), *encode(texts), capacity, end_id)
                 at += len(texts)
+                return_memory()
     return docs.select("doc_id", "text").mapInArrow(
         run, "doc_id long, piece int, start long, length long, ids binary")
 

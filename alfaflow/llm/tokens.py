@@ -3,11 +3,13 @@
 Both supported kinds of tokenizer split a text into words before merging and
 never join what stands on two sides of a single space, nor a letter and the
 punctuation after it.  So a text is cut there, and each distinct piece is
-encoded once per Python worker.
+encoded once per Python worker.  A special token's name in a text becomes that
+token, as in a plain call, so such names are never cut.
 """
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
 from itertools import chain, islice
@@ -81,13 +83,13 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
-        # Names of special tokens inside a text are ordinary text.
-        self.tokenizer.encode_special_tokens = True
+        names = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, names)) or r"(?!)")
         self.pieces, self.parts = _Known(), _Known()
 
     def _learn(self) -> None:
         """Encode the new pieces by way of their distinct parts."""
-        cut = [WORD_END.split(piece) for piece in self.pieces.new()]
+        cut = [[piece] if self.special.search(piece) else WORD_END.split(piece) for piece in self.pieces.new()]
         of = np.fromiter(map(self.parts.numbers.__getitem__, chain.from_iterable(cut)), np.int64)
         found = [e.ids for e in self.tokenizer.encode_batch_fast(self.parts.new(), add_special_tokens=False)]
         self.parts.add(np.fromiter(map(len, found), np.int64, len(found)),
@@ -135,6 +137,25 @@ def encoder(definition: str) -> Encoder:
     return _ENCODERS[key]
 
 
+def forget_encoders() -> None:
+    """Free what encoders left in this Python worker.
+
+    Spark hands workers on to other jobs, which need the memory for
+    themselves.  Freed memory only returns to the system when it is asked for.
+    """
+    if _ENCODERS:
+        _ENCODERS.clear()
+        return_memory()
+
+
+def return_memory() -> None:
+    """Give freed memory of this process back to the system, where it can be."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(texts: pa.Array, size: int = 4_000_000):
     """Cut an array of texts into runs of about ``size`` bytes."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))

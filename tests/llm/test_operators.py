@@ -9,9 +9,11 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from alfaflow.llm import jobs, language, parsing, planes, projections, quality, sharding
 from alfaflow.llm.packing import solve
+from alfaflow.llm.staging import stage
 from alfaflow.llm.tokens import Encoder, tokenizer_path
 
 WORDS = {"en": "the of and that with this from house water light", "fr": "les des une dans pour avec maison lumière été où"}
@@ -165,10 +167,12 @@ def test_packing_never_overfills_and_stays_near_the_bound():
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_cached_encoding_equals_plain_encoding(name):
     rng = random.Random(4)
-    texts = ["".join(rng.choices("ab  \n\t'.,!s1é ", k=14)) for _ in range(3_000)] + ["", None, "x <|endoftext|> y"]
+    texts = ["".join(rng.choices("ab  \n\t'.,!s1é ", k=14)) for _ in range(3_000)]
+    texts += ["", None, "x <|endoftext|> y", "ab<|endoftext|>.c  <|endoftext|>", "<|startoftext|>x", "endoftext|> <|"]
     encoder = Encoder(open(tokenizer_path(name), encoding="utf-8").read())
     ids, sizes = encoder.encode(pa.array(texts))
-    plain = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    fresh = Tokenizer.from_file(tokenizer_path(name))
+    plain = [fresh.encode(t or "", add_special_tokens=False).ids for t in texts]
     assert sizes.tolist() == list(map(len, plain)) and ids.tolist() == [i for p in plain for i in p]
 
 
@@ -209,6 +213,25 @@ def test_fingerprints_tell_edited_from_other_texts():
     assert parsing.likeness("", "") == 1 and parsing.likeness("", prints[0]) == 0
 
 
+def test_documents_are_compared_with_the_next_one(spark, monkeypatch):
+    monkeypatch.setattr(parsing, "DOCS_PER_BLOCK", 7)
+    rng = random.Random(2)
+    texts = {i * 3: rng.choice([None, "", "é", "same words again " * 9, " ".join(rng.choices(WORDS["en"].split(), k=300))])
+             for i in range(60)}
+    texts[100] = " ".join(rng.choices(WORDS["en"].split(), k=60_000))  # longer than a slice
+    for some in (texts, {5: "only one"}, {}):
+        df = spark.createDataFrame([(i, t, "clash") for i, t in some.items()], "doc_id long, text string, n_chars string")
+        found = {r["doc_id"]: r for r in parsing.compare_with_next(df, lambda a, b: a[:-2] + b[:5]).collect()}
+        order = sorted(some)
+        assert sorted(found) == order
+        for own, following in zip(order, order[1:] + order[:1]):
+            text, later = some[own] or "", some[following] or ""
+            edited = text[:-2] + later[:5]
+            one, two, three = (s.tobytes().hex() for s in parsing.signatures(pa.array([text, edited, later])))
+            assert tuple(found[own]) == (own, len(text), one, hashlib.sha256(edited.encode()).hexdigest(), two,
+                                         parsing.likeness(one, two), parsing.likeness(one, three))
+
+
 def test_quality_of_held_out_texts(spark, documents):
     rng = random.Random(7)
     rows = []
@@ -243,3 +266,17 @@ def test_pipeline_keeps_texts_when_no_language_is_labelled(spark, documents):
     kept = corpus_pipeline.keep_known_languages(spark, docs, folder)
     expected = [i for i, text, *_ in made_up_rows() if any(map(str.isalpha, text or ""))]
     assert sorted(r["doc_id"] for r in kept.collect()) == expected and kept.columns == docs.columns
+
+
+def test_pipeline_leaves_other_columns_alone(spark, documents):
+    import corpus_pipeline
+    folder = documents(made_up_rows())
+    names = ["score", "kept", "spans", "n_bytes", "lang_pred", "taken", "a b"]
+    docs = spark.read.parquet(f"{folder}/documents.parquet").drop("score").selectExpr(
+        "*", *[f"concat('{n}', doc_id) AS `{n}`" for n in names])
+    docs.write.parquet(f"{folder}/extra.parquet")
+    docs = spark.read.parquet(f"{folder}/extra.parquet")
+    for _, step in corpus_pipeline.STAGES[:4]:
+        docs = stage(step(spark, docs, folder), "step")
+        rows = docs.collect()
+        assert rows and all(r[n] == f"{n}{r['doc_id']}" for r in rows for n in names)
