@@ -6,6 +6,8 @@ the stage before it kept.  All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,16 @@ from alfaflow.llm.staging import stage
 from alfaflow.llm.tokens import tokenizer_path
 
 
+def _beside(docs: DataFrame, own: list[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``step`` to the columns ``own``; the others travel in one column, so
+    that none is taken for a result of the step."""
+    others = [c for c in docs.columns if c not in own]
+    if not others:
+        return step(docs).select(*docs.columns)
+    done = step(docs.select(*own, F.struct(*[F.col(f"`{c}`") for c in others]).alias("_others")))
+    return done.select(*[F.col(c) if c in own else F.col(f"_others.`{c}`") for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents in which no language can be told: null texts and texts
     without a letter.
@@ -24,8 +36,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
     profiles = language.learn_profiles(docs)
     if not profiles.languages:
         return docs.where(language.has_letter("text"))
-    found = language.predict_languages(docs, profiles)
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    known = F.col("lang_pred") != language.UNKNOWN
+    return _beside(docs, ["text"], lambda text: language.predict_languages(text, profiles).where(known))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -40,8 +52,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source_dir: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Cut passages of 50 bytes and more that an earlier document has."""
-    left = repeats.remove_repeats(docs, match=50).withColumn("text", repeats.kept_text("kept"))
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    def cut(own: DataFrame) -> DataFrame:
+        left = repeats.remove_repeats(own, match=50, as_text=True).withColumnRenamed("kept", "text")
+        return left.withColumn("n_chars", F.length("text").cast("long"))
+    return _beside(docs, ["doc_id", "text", "n_chars"], cut)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
