@@ -34,7 +34,7 @@ from alfaflow.llm.tokens import return_memory, slices
 
 ANCHOR = 20
 BYTES_PER_BUCKET = 400_000  # of text; bounds the memory of one index
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 PART = "_part"  # column with the number of a stored row's part
 LETTERS = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(PRIME))
 
