@@ -39,17 +39,19 @@ def ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     found, counts = [], []
     text = (text or "").lower()
     for at in range(0, len(text), PART_CHARS):
-        points = np.frombuffer(text[at:at + PART_CHARS].encode("utf-32-le"), np.uint32).astype(np.int64)
-        letter = _letters()[points]
-        points = np.where(letter, points, 0)
-        keep = letter.copy()
-        keep[1:] |= letter[:-1]
-        points = np.concatenate([[0], points[keep], [0]])
-        if len(points) < 3:
-            continue
+        # A part sees one character to either side, so that cutting makes no word edges.
+        end = at + PART_CHARS
+        first, last = at == 0, end >= len(text)
+        points = np.frombuffer(text[max(0, at - 1):end + 1].encode("utf-32-le"), np.uint32).astype(np.int64)
+        points = np.concatenate([[0] * first, np.where(_letters()[points], points, 0), [0] * last]).astype(np.int64)
+        keep = points > 0
+        keep[1:] |= keep[:-1]
+        keep[[0, -1]] = True
+        points = points[keep]
         a, b, c = points[:-2], points[1:-1], points[2:]
         inner = b > 0
-        pairs = (points[:-1] << 21) | points[1:]
+        # The last pair is the next part's first.
+        pairs = ((points[:-1] << 21) | points[1:])[:None if last else -1]
         grams, n = np.unique(np.concatenate([b[inner], pairs[pairs > 0], ((a << 42) | (b << 21) | c)[inner]]),
                              return_counts=True)
         found.append(grams)

@@ -109,7 +109,9 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_r
     Returns doc_id, size (words; none in a null text), source_size, target
     (the source's) and taken (words the mix takes, repeats counted).  Texts
     without words take no part and have taken 0; repeated rows count as
-    documents of their own; an empty table gives an empty result.
+    documents of their own; an empty table gives an empty result.  ``slots``
+    tells where the document stands in the mix: the first slot of each time that
+    it is taken, null if it is not.
     """
     rows = stage(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source",
                              F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
@@ -123,6 +125,9 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_r
     named = sources.select("source_no", F.col("source").alias("_source"))
     numbered = stage(rows.join(named, F.col("source").eqNullSafe(F.col("_source"))).drop("source", "_source"), "rows")
     taken = (mix(numbered.select("row", "source_no", "size"), sources.select("source_no", "source_size", "target"),
-                 max_repeats).groupBy("row").agg(F.sum("words").alias("taken")))
+                 max_repeats).groupBy("row").agg(
+                     F.sum("words").alias("taken"),
+                     F.array_compact(F.array(*[F.min(F.when(F.col("copy") == i, F.col("slot")))
+                                               for i in range(max_repeats)])).alias("slots")))
     return (numbered.join(taken, "row", "left").join(sources.drop("source", "weight"), "source_no")
-            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
+            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "slots"))

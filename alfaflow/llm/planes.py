@@ -20,13 +20,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs as pafs
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from alfaflow.llm.staging import stage
+from alfaflow.llm.staging import open_store, stage
 from alfaflow.llm.tokens import SLICE_BYTES, encoder, slices
 
 MAGIC = b"BPLANES1"
@@ -131,7 +130,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
             at = 0
             for texts in slices(batch.column("text"), SLICE_BYTES):
                 if writer is None:
-                    files, local = pafs.FileSystem.from_uri(path)
+                    files, local = open_store(path)
                     files.create_dir(local.rpartition("/")[0])
                     sink = files.open_output_stream(local)
                     writer = PlaneWriter(sink)
@@ -159,7 +158,7 @@ def read_token_files(spark: SparkSession, files: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                store, local = pafs.FileSystem.from_uri(row["path"])
+                store, local = open_store(row["path"])
                 start = row["start"]
                 with store.open_input_file(local) as source:
                     for docs, lengths, ids in read_planes(source, source.size()):

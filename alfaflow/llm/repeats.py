@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from alfaflow.llm.hashing import PRIME, mix
 from alfaflow.llm.runindex import RunIndex
-from alfaflow.llm.staging import scratch_path, stage
+from alfaflow.llm.staging import open_store, scratch_path, stage
 from alfaflow.llm.tokens import return_memory, slices
 
 ANCHOR = 20
@@ -130,7 +130,7 @@ def _bucketed(buckets: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 def _own_file(path: str, part: int) -> pa.Table | None:
     """Rows that a partitioned folder holds for one part of the input."""
-    files, local = pafs.FileSystem.from_uri(f"{path}/part={part}")
+    files, local = open_store(f"{path}/part={part}")
     if files.get_file_info(local).type == pafs.FileType.NotFound:
         return None
     return pads.dataset(local, filesystem=files, format="parquet").to_table()

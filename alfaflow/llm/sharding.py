@@ -15,6 +15,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from alfaflow.llm.staging import stage
+
 ROWS_PER_CELL = 1_000
 ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
@@ -58,13 +60,15 @@ def shard_rows(docs: DataFrame, shards: int, seed: int = 7) -> DataFrame:
     Row counts of any two shards differ by at most one, and every order of the
     rows is equally likely.  Nulls, long values and repeated rows are dealt
     like any other row; an empty table stays empty.  Columns that already bear
-    the new names are replaced.  ``docs`` must yield the same rows in the same
-    partitions each time it is read, as a stored table does; a row that was
-    not counted beforehand stops the job.
+    the new names are replaced.  ``docs`` is read once and stored with each
+    row's place in its partition, so later reads may group files as they like.
     """
     spark = docs.sparkSession
     docs = docs.drop("shard", "slot")
-    counted = {r[0]: r[1] for r in docs.groupBy(F.spark_partition_id()).count().collect()}
+    permuted = stage(docs.withColumn("_draw", F.rand(seed)).sortWithinPartitions("_draw").drop("_draw")
+                     .withColumn("_row", F.monotonically_increasing_id()), "permuted")
+    part = F.shiftright("_row", ROW_BITS)
+    counted = {r[0]: r[1] for r in permuted.groupBy(part).count().collect()}
     total = sum(counted.values())
     matrix = communication_matrix(list(counted.values()), [(total + shards - 1 - i) // shards for i in range(shards)],
                                   seed)
@@ -74,15 +78,10 @@ def shard_rows(docs: DataFrame, shards: int, seed: int = 7) -> DataFrame:
     # One short row per input partition: small by construction, checked anyway.
     deal = F.broadcast(deal) if len(bounds) * shards <= 4_000_000 else deal
 
-    permuted = (docs.withColumn("_draw", F.rand(seed)).sortWithinPartitions("_draw")
-                .withColumn("_row", F.monotonically_increasing_id())
-                .withColumn("_part", F.shiftright("_row", ROW_BITS))
-                .withColumn("_place", F.col("_row").bitwiseAND(F.lit((1 << ROW_BITS) - 1))))
+    placed = permuted.withColumns({"_part": part, "_place": F.col("_row").bitwiseAND(F.lit((1 << ROW_BITS) - 1))})
     cells = max(1, total // shards // ROWS_PER_CELL)
-    dealt = (permuted.join(deal, "_part", "left")
+    dealt = (placed.join(deal, "_part")
              .withColumn("shard", F.size(F.filter("_bounds", lambda b: b <= F.col("_place"))))
-             .withColumn("shard", F.when((F.col("shard") >= 0) & (F.col("shard") < shards), F.col("shard"))
-                         .otherwise(F.raise_error(F.lit("the input changed between two reads"))))
              .withColumn("_order", F.xxhash64(F.lit(seed), "_row"))
              .withColumn("_cell", F.pmod("_order", F.lit(cells))))
     # Each shard is permuted in cells of bounded size, which follow one another.

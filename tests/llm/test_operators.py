@@ -11,9 +11,9 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from alfaflow.llm import jobs, language, parsing, planes, projections, quality, sharding
+from alfaflow.llm import jobs, language, mixing, parsing, planes, projections, quality, sharding
 from alfaflow.llm.packing import solve
-from alfaflow.llm.staging import stage
+from alfaflow.llm.staging import arrow_uri, stage
 from alfaflow.llm.tokens import Encoder, tokenizer_path
 
 WORDS = {"en": "the of and that with this from house water light", "fr": "les des une dans pour avec maison lumière été où"}
@@ -52,6 +52,16 @@ def test_shards_have_exact_sizes_and_gapless_slots(spark, documents):
     assert max(map(len, sizes)) - min(map(len, sizes)) <= 1
 
 
+def test_shards_when_reads_group_files_differently(spark, documents):
+    found = sharding.shard_rows(spark.read.parquet(f"{documents(made_up_rows())}/documents.parquet"), shards=3)
+    expected = collect(found.select("shard", "slot", "doc_id"))
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert collect(found.select("shard", "slot", "doc_id")) == expected
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 def test_communication_matrix_keeps_both_sums_and_the_right_mean():
     parts, shards = [5, 0, 40, 3_000_000_000], [1_000_000_015, 1_000_000_015, 1_000_000_015]
     matrix = sharding.communication_matrix(parts, shards, seed=1)
@@ -141,6 +151,25 @@ def test_mix_gives_each_source_its_target(spark, documents):
     assert abs(sum(t for t, _ in targets.values()) - total) < 1e-6 * total
 
 
+def test_every_stretch_of_the_mix_holds_the_sources_in_their_shares(spark):
+    rng = random.Random(9)
+    rows = [(i, "w " * rng.randrange(1_000, 9_000), "abc"[i % 3]) for i in range(150)]
+    df = spark.createDataFrame([*rows, (900, None, "a"), (901, "", None)], "doc_id long, text string, source string")
+    found = mixing.mixed_documents(df).collect()
+    assert all((r["slots"] is None) == (r["taken"] == 0) for r in found)
+    assert all(len(r["slots"]) == -(-r["taken"] // r["size"]) for r in found if r["taken"])
+    source, total = {i: s for i, _, s in rows}, sum(r["size"] for r in found)
+    targets = {source[r["doc_id"]]: r["target"] for r in found if r["size"]}
+    begun = sorted((slot, source[r["doc_id"]], min(r["size"], r["taken"] - n * r["size"]))
+                   for r in found for n, slot in enumerate(r["slots"] or []))
+    words = dict.fromkeys(targets, 0)
+    for _, own, size in begun:
+        words[own] += size
+        done = sum(words.values())
+        # Off by at most what a document of each source, cut into blocks, holds.
+        assert all(abs(words[s] - targets[s] * done / total) < 3 * 10_000 for s in words)
+
+
 def test_packing_never_overfills_and_stays_near_the_bound():
     rng = random.Random(3)
     for _ in range(50):
@@ -176,6 +205,14 @@ def test_cached_encoding_equals_plain_encoding(name):
     assert sizes.tolist() == list(map(len, plain)) and ids.tolist() == [i for p in plain for i in p]
 
 
+@pytest.mark.parametrize(("path", "expected"), [
+    ("/lake/x", "/lake/x"), ("file:///lake/x", "file:///lake/x"), ("s3a://lake/x y", "s3://lake/x y"),
+    ("s3n://lake/x", "s3://lake/x"), ("s3://lake/x", "s3://lake/x"), ("gs://lake/x", "gs://lake/x"),
+    ("hdfs://host:8020/x", "hdfs://host:8020/x"), ("dbfs:/lake/x", "/dbfs/lake/x")])
+def test_arrow_knows_the_paths_of_spark(path, expected):
+    assert arrow_uri(path) == expected
+
+
 def test_plane_files_give_back_all_ids(spark, documents):
     buffer, rng = io.BytesIO(), np.random.default_rng(5)
     writer, ids = planes.PlaneWriter(buffer, block_ids=7), rng.integers(0, 2 ** 32, 40).astype(np.uint32)
@@ -202,6 +239,32 @@ def test_languages_of_held_out_texts(spark, documents):
     assert {found[1_000 + i]["lang_pred"] for i in range(4)} == {language.UNKNOWN}
 
 
+def test_long_texts_have_the_same_ngrams_in_parts(monkeypatch):
+    rng = random.Random(10)
+    texts = ["".join(rng.choices("abcé  .1", k=rng.randrange(40))) for _ in range(300)]
+    whole = [language.ngrams(t) for t in texts]
+    for size in (1, 2, 7):
+        monkeypatch.setattr(language, "PART_CHARS", size)
+        for text, (grams, counts) in zip(texts, whole, strict=True):
+            own, n = language.ngrams(text)
+            assert own.tolist() == grams.tolist() and n.tolist() == counts.tolist()
+
+
+def test_ngrams_match_a_plain_count():
+    text = "Ab, été  b1"
+    expected = {}
+    for word in ["ab", "été", "b"]:
+        edged = f"\0{word}\0"
+        grams = [*word, *(edged[i:i + 2] for i in range(len(edged) - 1)), *(edged[i:i + 3] for i in range(len(word)))]
+        for gram in grams:
+            number = 0
+            for letter in gram:
+                number = number << 21 | ord(letter)
+            expected[number] = expected.get(number, 0) + 1
+    grams, counts = language.ngrams(text)
+    assert dict(zip(grams.tolist(), counts.tolist(), strict=True)) == expected
+
+
 def test_fingerprints_tell_edited_from_other_texts():
     rng = random.Random(6)
     one, other = (" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(400)) for _ in range(2))
@@ -259,6 +322,19 @@ def test_pipeline_keeps_clean_documents(spark, documents):
     assert corpus_pipeline.run(spark, folder).count() > 0
 
 
+def test_pipeline_stores_documents_in_the_order_of_the_mix(spark, documents):
+    import corpus_pipeline
+    folder = documents([r for r in made_up_rows() if r[1]])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    slots = {r["doc_id"]: r["slots"] for r in mixing.mixed_documents(docs).collect()}
+    seen = {}
+    order = []
+    for r in corpus_pipeline.mix_sources(spark, docs, folder).collect():
+        seen[r["doc_id"]] = seen.get(r["doc_id"], -1) + 1
+        order.append(sorted(slots[r["doc_id"]])[seen[r["doc_id"]]])
+    assert order == sorted(order) and len(order) == sum(len(s or []) for s in slots.values())
+
+
 def test_pipeline_keeps_texts_when_no_language_is_labelled(spark, documents):
     import corpus_pipeline
     folder = documents([(i, text, None, source) for i, text, _, source in made_up_rows()])
