@@ -61,13 +61,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str)
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources have their target shares.
 
-    A document stands once for each time the mix takes words from it.
+    A document stands once for each time the mix takes words from it, in the
+    order of the mix.
     """
     taken = mixing.mixed_documents(docs, weights=(1, 2, 3), max_repeats=3).where("taken > 0")
-    copies = taken.groupBy(F.col("doc_id").alias("_doc")).agg(
-        F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("_copies"))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_doc")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns))
+    places = taken.groupBy(F.col("doc_id").alias("_doc")).agg(F.max_by("slots", F.size("slots")).alias("_slots"))
+    return (docs.join(places, F.col("doc_id").eqNullSafe(F.col("_doc")))
+            .select(*(F.col(f"`{c}`") for c in docs.columns), F.explode("_slots").alias("_slot"))
+            .repartitionByRange("_slot").sortWithinPartitions("_slot").drop("_slot"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
