@@ -3,9 +3,9 @@
 Equal passages are brought together by content: every ``match`` bytes hold at
 least one anchor, a short string whose hash is the least around it, and equal
 passages hold equal anchors.  Anchors that occur only once are dropped.  The
-bytes around each remaining anchor go to one index per range of anchors, a
-run-length Burrows-Wheeler index, through which all of them are streamed to
-find the long matches and the first document of each.
+bytes around each remaining anchor are brought together by ranges of anchors and
+go, some anchors at a time, to a run-length Burrows-Wheeler index, through which
+all of them are streamed to find the long matches and the first document of each.
 
 The input is stored once, each row with the number of the part it was written
 in.  What was found for a part is looked up by that number in a small shared
@@ -35,6 +35,7 @@ from alfaflow.llm.tokens import return_memory, slices
 ANCHOR = 20
 BYTES_PER_BUCKET = 400_000  # of text; bounds the memory of one index
 SLICE_BYTES = 1_000_000
+ROWS_PER_INDEX = 4_000  # surroundings to index at once, unless one anchor has more
 PART = "_part"  # column with the number of a stored row's part
 LETTERS = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(PRIME))
 
@@ -128,6 +129,13 @@ def _bucketed(buckets: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return order, used, np.append(begin, len(order))
 
 
+def _group_cuts(groups: np.ndarray, size: int) -> np.ndarray:
+    """Where to cut ascending group numbers into runs of about ``size`` that
+    split no group."""
+    begin = np.flatnonzero(np.diff(groups, prepend=-1))
+    return begin[1:][np.diff(begin // size) > 0]
+
+
 def _own_file(path: str, part: int) -> pa.Table | None:
     """Rows that a partitioned folder holds for one part of the input."""
     files, local = open_store(f"{path}/part={part}")
@@ -233,10 +241,12 @@ def long_matches(texts: DataFrame, shared: str, match: int, buckets: int) -> str
         # An anchor that always has the same surroundings has no other match.
         anchors = _row_hashes(around[first, match - ANCHOR:match])
         _, which, counts = np.unique(anchors, return_inverse=True, return_counts=True)
-        several = counts[which] > 1
+        several = np.flatnonzero(counts[which] > 1)
+        several = several[np.argsort(which[several], kind="stable")]
         earlier = np.zeros(len(first), np.uint64)
-        if several.any():
-            earlier[several] = earlier_passages(around[first[several]], owner[several], match)
+        for rows in np.split(several, _group_cuts(which[several], ROWS_PER_INDEX)):
+            if len(rows):
+                earlier[rows] = earlier_passages(around[first[rows]], owner[rows], match)
         findings = []
         for own in np.split(names, ends[:-1]):
             place = np.searchsorted(distinct, own)
