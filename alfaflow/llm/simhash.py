@@ -1,4 +1,5 @@
-"""SimHash near-duplicates, found by enumerating small Hamming balls."""
+"""SimHash near-duplicates, found by looking up small Hamming balls around the
+segments of each fingerprint."""
 
 from __future__ import annotations
 
@@ -8,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alfaflow.llm.components import components
@@ -16,6 +17,9 @@ from alfaflow.llm.staging import stage
 from alfaflow.llm.tokens import strings
 
 BITS = 64
+SEGMENTS = 2
+WIDTH = BITS // SEGMENTS
+MAX_SHARING = 64  # fingerprints listed under one segment value; bounds what a lookup finds
 SEED = 42
 MAX_SHINGLES = 100_000
 
@@ -48,33 +52,67 @@ def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, fingerprint long")
 
 
-def _masks(radius: int) -> list[int]:
-    """Every 64-bit mask with at most ``radius`` bits set, as signed longs."""
-    masks = [sum(1 << b for b in bits) for n in range(radius + 1) for bits in combinations(range(BITS), n)]
+def _masks(radius: int, width: int = BITS) -> list[int]:
+    """Every mask of ``width`` bits with at most ``radius`` set, as signed longs."""
+    masks = [sum(1 << b for b in bits) for n in range(radius + 1) for bits in combinations(range(width), n)]
     return [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
 
 
-def near_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
+def _apart(a: str, b: str) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
+
+
+def near_links(prints: DataFrame, max_bits: int = 2, max_sharing: int = MAX_SHARING) -> DataFrame:
     """Links (a, b) that join all fingerprints within ``max_bits`` of each other.
 
+    Of two such fingerprints some segment differs in at most ``max_bits //
+    SEGMENTS`` bits.  So a table lists the fingerprints by the value of each
+    segment, every fingerprint looks up the small Hamming ball around each of
+    its segments, and the complete distance to what it finds is checked.
+
+    A value that more than ``max_sharing`` fingerprints share stands in the
+    table without them.  Whoever looks it up, its own fingerprints included, is
+    linked by ``crowd_links`` instead, so a crowded value costs no pairs and
+    loses no link.
+    """
+    cut = [F.struct(F.lit(i).alias("segment"),
+                    F.shiftrightunsigned("fingerprint", i * WIDTH).bitwiseAND((1 << WIDTH) - 1).alias("value"))
+           for i in range(SEGMENTS)]
+    entries = prints.select("fingerprint").distinct().select("fingerprint", F.inline(F.array(*cut)))
+    shared = entries.groupBy("segment", "value").agg(F.count("*").alias("sharing"))
+    crowded = F.col("sharing") > max_sharing
+    table = (entries.join(shared.where(~crowded), ["segment", "value"])
+             .select("segment", "value", F.col("fingerprint").alias("other"))
+             .union(shared.where(crowded).select("segment", "value", F.lit(None).cast("long"))))
+    ball = F.array(*[F.lit(m).cast("long") for m in _masks(max_bits // SEGMENTS, WIDTH)])
+    lookups = (entries.select("fingerprint", "segment", "value", F.explode(ball).alias("mask"))
+               .select("fingerprint", "segment", F.col("value").bitwiseXOR(F.col("mask")).alias("value")))
+    near = (F.col("other") < F.col("fingerprint")) & (_apart("other", "fingerprint") <= max_bits)
+    found = stage(lookups.join(table, ["segment", "value"]).where(F.col("other").isNull() | near)
+                  .select("fingerprint", "other"), "near-fingerprints")
+    return found.where("other IS NOT NULL").union(crowd_links(found.where("other IS NULL"), max_bits))
+
+
+def crowd_links(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Links that join all fingerprints within ``max_bits``, however many lie
+    close together.
+
     Two values at most ``max_bits`` apart have a value between them: within
     half the distance, rounded up, of one and rounded down of the other.  So
     each fingerprint enters a table under every value of its ball, and each
     table entry links its members to the least member of the inner ball, whose
     complete distance is checked.  The table has a fixed number of rows per
-    fingerprint, however many lie close together; chains of links, not all
-    pairs, hold a group.
+    fingerprint; chains of links, not all pairs, hold a group.
     """
     inner = max_bits // 2
-    masks = F.array(*[F.lit(m) for m in _masks(max_bits - inner)])
+    masks = F.array(*[F.lit(m).cast("long") for m in _masks(max_bits - inner)])
     table = (prints.select("fingerprint").distinct()
              .select("fingerprint", F.explode(masks).alias("mask"))
              .select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("value")))
-    apart = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("value")))
-    hub = F.min(F.when(apart <= inner, F.col("fingerprint"))).over(Window.partitionBy("value"))
+    hub = F.min(F.when(_apart("fingerprint", "value") <= inner, F.col("fingerprint"))).over(Window.partitionBy("value"))
     return (table.withColumn("hub", hub)
             .where("hub <> fingerprint")
-            .where(F.bit_count(F.col("hub").bitwiseXOR(F.col("fingerprint"))) <= max_bits)
+            .where(_apart("hub", "fingerprint") <= max_bits)
             .select("fingerprint", "hub"))
 
 

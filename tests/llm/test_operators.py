@@ -4,14 +4,16 @@ small made-up tables that hold nulls, empty and long texts, ties and repeats."""
 import hashlib
 import io
 import random
+import re
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from tokenizers import Tokenizer
 
-from alfaflow.llm import jobs, language, mixing, parsing, planes, projections, quality, sharding
+from alfaflow.llm import jobs, language, mixing, parsing, planes, projections, quality, repeats, sharding, simhash
 from alfaflow.llm.packing import solve
 from alfaflow.llm.staging import arrow_uri, stage
 from alfaflow.llm.tokens import Encoder, tokenizer_path
@@ -70,7 +72,9 @@ def test_communication_matrix_keeps_both_sums_and_the_right_mean():
     assert abs(np.mean(draws) - 3) < 0.1 and abs(np.var(draws) - 6 * 0.25 * 6 / 11) < 0.1
 
 
-def test_repeated_passages_match_a_scan_of_all_substrings(spark, documents):
+@pytest.mark.parametrize("rows_per_index", [repeats.ROWS_PER_INDEX, 3])
+def test_repeated_passages_match_a_scan_of_all_substrings(spark, documents, monkeypatch, rows_per_index):
+    monkeypatch.setattr(repeats, "ROWS_PER_INDEX", rows_per_index)
     rows = made_up_rows()
     first, expected = {}, []
     data = {i: (t or "").encode() for i, t, *_ in rows}
@@ -108,6 +112,46 @@ def test_simhash_groups_match_all_pairs(spark, documents):
     assert prints[1_000] == prints[1_001] == 0  # null and empty texts
 
 
+def test_simhash_counts_the_bits_of_all_shingles():
+    for text in ["", "One", "one TWO", "a b c d a b c d", "\u00c9t\u00e9 x\ty\nz \u00e9t\u00e9"]:
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text))
+        shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(x.encode(), 42) for x in shingles]
+        expected = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint(text, 3) == expected
+
+
+@pytest.mark.parametrize("max_sharing", [simhash.MAX_SHARING, 3, 0])
+def test_crowded_segments_lose_no_link(spark, max_sharing):
+    """Made-up fingerprints: chains that drift by two bits, one half of which
+    many others share, and both ends of the range of longs."""
+    rng = random.Random(5)
+    prints = {0, (1 << 64) - 1, 1 << 63, (1 << 63) | 3}
+    for _ in range(12):
+        value = rng.getrandbits(64)
+        for _ in range(12):
+            value ^= 1 << rng.randrange(64) | 1 << rng.randrange(64)
+            prints.add(value)
+    crowd = rng.getrandbits(32)
+    prints |= {crowd << 32 | rng.getrandbits(9) << 7 for _ in range(120)}
+    group = {x: x for x in prints}
+    near = {x: [y for y in prints if (x ^ y).bit_count() <= 2] for x in prints}
+    for _ in range(40):
+        group = {x: min(group[y] for y in near[x]) for x in prints}
+    rows = [(x - (1 << 64) if x >> 63 else x,) for x in prints]
+    links = simhash.near_links(spark.createDataFrame(rows, "fingerprint long"), 2, max_sharing).collect()
+    found = {x: x for x in prints}
+    ends = [(a % (1 << 64), b % (1 << 64)) for a, b in links]
+    assert all((a ^ b).bit_count() <= 2 for a, b in ends)
+    for _ in prints:
+        before = dict(found)
+        for a, b in ends:
+            found[a] = found[b] = min(found[a], found[b])
+        if found == before:
+            break
+    assert found == group
+
+
 def test_vectors_link_as_in_the_full_matrix(spark, tmp_path):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(30, 16))
