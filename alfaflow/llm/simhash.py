@@ -74,6 +74,9 @@ def near_links(prints: DataFrame, max_bits: int = 2, max_sharing: int = MAX_SHAR
     table without them.  Whoever looks it up, its own fingerprints included, is
     linked by ``crowd_links`` instead, so a crowded value costs no pairs and
     loses no link.
+
+    The joins are merges: Spark's size estimates leave out what a ball
+    multiplies, so it would take the lookups for small enough to broadcast.
     """
     cut = [F.struct(F.lit(i).alias("segment"),
                     F.shiftrightunsigned("fingerprint", i * WIDTH).bitwiseAND((1 << WIDTH) - 1).alias("value"))
@@ -81,14 +84,14 @@ def near_links(prints: DataFrame, max_bits: int = 2, max_sharing: int = MAX_SHAR
     entries = prints.select("fingerprint").distinct().select("fingerprint", F.inline(F.array(*cut)))
     shared = entries.groupBy("segment", "value").agg(F.count("*").alias("sharing"))
     crowded = F.col("sharing") > max_sharing
-    table = (entries.join(shared.where(~crowded), ["segment", "value"])
+    table = (entries.join(shared.where(~crowded).hint("merge"), ["segment", "value"])
              .select("segment", "value", F.col("fingerprint").alias("other"))
              .union(shared.where(crowded).select("segment", "value", F.lit(None).cast("long"))))
     ball = F.array(*[F.lit(m).cast("long") for m in _masks(max_bits // SEGMENTS, WIDTH)])
     lookups = (entries.select("fingerprint", "segment", "value", F.explode(ball).alias("mask"))
                .select("fingerprint", "segment", F.col("value").bitwiseXOR(F.col("mask")).alias("value")))
     near = (F.col("other") < F.col("fingerprint")) & (_apart("other", "fingerprint") <= max_bits)
-    found = stage(lookups.join(table, ["segment", "value"]).where(F.col("other").isNull() | near)
+    found = stage(lookups.join(table.hint("merge"), ["segment", "value"]).where(F.col("other").isNull() | near)
                   .select("fingerprint", "other"), "near-fingerprints")
     return found.where("other IS NOT NULL").union(crowd_links(found.where("other IS NULL"), max_bits))
 

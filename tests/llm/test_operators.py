@@ -121,6 +121,19 @@ def test_simhash_counts_the_bits_of_all_shingles():
         assert simhash.fingerprint(text, 3) == expected
 
 
+def test_simhash_lookups_are_never_broadcast(spark, monkeypatch):
+    prints = stage(spark.createDataFrame([(i << 40 | i,) for i in range(300)], "fingerprint long"), "prints")
+    plans = []
+
+    def spy(df, label):
+        df.collect()  # the plan is final only then
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stage(df, label)
+    monkeypatch.setattr(simhash, "stage", spy)
+    simhash.near_links(prints)
+    assert len(plans) == 1 and "SortMergeJoin" in plans[0] and "BroadcastHashJoin" not in plans[0]
+
+
 @pytest.mark.parametrize("max_sharing", [simhash.MAX_SHARING, 3, 0])
 def test_crowded_segments_lose_no_link(spark, max_sharing):
     """Made-up fingerprints: chains that drift by two bits, one half of which
