@@ -189,7 +189,8 @@ def mine_hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int =
             found = table.column("anchors").combine_chunks().flatten()
             found = pa.table(found.flatten(), names=[f.name for f in found.type])
             return find(Block.read(table, size), found)
-        return stored.join(packed, "block").groupBy("block", "part").applyInArrow(run, schema)
+        # A merge, as Spark's size estimate leaves out that anchors repeat for every block.
+        return stored.join(packed.hint("merge"), "block").groupBy("block", "part").applyInArrow(run, schema)
 
     def nearest(block: Block, anchors: pa.Table) -> pa.Table:
         """The block's best rows of each anchor's label."""

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from alfaflow.llm import negatives
+from alfaflow.llm.staging import stage
 
 ROWS = "vec_id long, label long, vector array<long>, rank string"
 
@@ -38,6 +39,14 @@ def test_negatives_equal_scoring_every_pair(spark, monkeypatch, size):
     assert {tuple(r) for r in found} == brute(rows, anchors) and len(found) == len(set(found)) > 100
 
 
+def test_repeated_anchors_are_never_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(negatives, "ROWS_PER_BLOCK", 70)
+    rows = stage(spark.createDataFrame([(i, i % 3, [i % 7, i % 11, 5], "x") for i in range(300)], ROWS), "rows")
+    found = negatives.mine_hard_negatives(rows, rows.where("vec_id % 20 = 0"))
+    assert found.collect()
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_scores_lie_within_their_intervals():
     rng = np.random.default_rng(3)
     rows = np.rint(rng.normal(0, 32, (500, 128))).astype(np.int64)
