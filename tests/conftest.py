@@ -12,6 +12,7 @@ def spark():
     session = build_session(master="local[*]", conf={
         "spark.sql.shuffle.partitions": "8",
         "spark.alfaflow.lake.dir": os.path.join(scratch, "lake"),
+        "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
         "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
         "spark.driver.memory": "4g",
     })
