@@ -106,6 +106,16 @@ def test_gold_build_can_reuse_the_stored_silver_layer(spark):
         assert checks.count() == 10
 
 
+@pytest.mark.parametrize("name", ["quality_checks_run"])
+def test_a_run_leaves_silver_tables_that_others_read(spark, name):
+    from alfaflow import jobs as job_functions
+    source = data_dir("sf0.001")
+    held = job_functions.silver_layer_build(spark, source)
+    getattr(job_functions, name)(spark, source)
+    assert held.count() == job_functions.silver_indicador_integrado(spark, source).count()
+    assert len(held.collect()) == held.count()
+
+
 def test_missing_event_queue_gives_an_empty_event_table(spark, scratch_dir):
     from alfaflow import jobs as job_functions
     source = data_dir("sf0.001")
