@@ -106,7 +106,7 @@ def test_gold_build_can_reuse_the_stored_silver_layer(spark):
         assert checks.count() == 10
 
 
-@pytest.mark.parametrize("name", ["quality_checks_run"])
+@pytest.mark.parametrize("name", ["quality_checks_run", "gold_layer_build"])
 def test_a_run_leaves_silver_tables_that_others_read(spark, name):
     from alfaflow import jobs as job_functions
     source = data_dir("sf0.001")
