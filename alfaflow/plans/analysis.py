@@ -42,9 +42,13 @@ def duplicate_student_keys(students: DataFrame) -> DataFrame:
     Two grouped steps, both with map-side partial aggregation: identical
     copies collapse on each task first, then versions are counted per key.
     A key whose copies make up a large share of all rows therefore never
-    lands whole on one task.
+    lands whole on one task.  A 128-bit hash stands for the whole row, so that a
+    task holds a few numbers for each student and not ten columns.  The hash
+    skips nulls, so where they are goes into it too.
     """
-    versions = students.groupBy(*students.columns).agg(F.count(F.lit(1)).alias("__n"))
+    row = [*students.columns, *[F.col(c).isNull() for c in students.columns]]
+    versions = students.groupBy("ano", "id_aluno", F.xxhash64(*row).alias("__x"),
+                                F.xxhash64(F.lit("second"), *row).alias("__y")).agg(F.count(F.lit(1)).alias("__n"))
     per_key = versions.groupBy("ano", "id_aluno").agg(
         F.sum("__n").cast("bigint").alias("copias"),
         F.count(F.lit(1)).cast("bigint").alias("versoes"))

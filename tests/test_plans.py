@@ -111,3 +111,16 @@ def test_checks_of_the_integrated_table_share_one_scan(spark, scratch_dir):
     checks = quality.run_checks(stored)
     assert checks.count() == 10
     assert plan(checks).count("/integrado]") == 1
+
+
+def test_duplicate_keys_hold_no_whole_rows(spark):
+    text = jobs.duplicate_student_keys(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    grouped = [line for line in text.splitlines() if "HashAggregate(" in line]
+    assert grouped and not any("id_escola" in line for line in grouped)
+
+
+def test_duplicate_keys_tell_rows_apart_by_where_nulls_are(spark):
+    from alfaflow.plans.analysis import duplicate_student_keys
+    rows = [(2024, "1", "a", None), (2024, "1", None, "a"), (2024, "2", "a", None), (2024, "2", "a", None), (2024, "3", "a", "a")]
+    found = duplicate_student_keys(spark.createDataFrame(rows, "ano long, id_aluno string, serie string, rede string"))
+    assert {tuple(r) for r in found.collect()} == {(2024, "1", 2, 2), (2024, "2", 2, 1)}
