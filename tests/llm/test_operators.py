@@ -134,6 +134,21 @@ def test_simhash_lookups_are_never_broadcast(spark, monkeypatch):
     assert len(plans) == 1 and "SortMergeJoin" in plans[0] and "BroadcastHashJoin" not in plans[0]
 
 
+def test_near_copies_of_a_corpus_are_found_without_broadcast_lookups(spark, monkeypatch, documents):
+    import corpus_pipeline
+    plans = {}
+
+    def spy(df, label):
+        df.collect()  # the plan is final only then
+        plans[label] = df._jdf.queryExecution().executedPlan().toString()
+        return stage(df, label)
+    monkeypatch.setattr(simhash, "stage", spy)
+    folder = documents(made_up_rows())
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, jobs.read(spark, folder, "documents"), folder)
+    assert 0 < kept.count() < len(made_up_rows())
+    assert "BroadcastHashJoin" not in plans["near-fingerprints"]
+
+
 @pytest.mark.parametrize("max_sharing", [simhash.MAX_SHARING, 3, 0])
 def test_crowded_segments_lose_no_link(spark, max_sharing):
     """Made-up fingerprints: chains that drift by two bits, one half of which
