@@ -12,7 +12,7 @@ from __future__ import annotations
 import ctypes
 import os
 import re
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +22,14 @@ import pyarrow.compute as pc
 SPACE = re.compile(r"(?<=\S) (?=\S)")
 # A space inside a longer run of white space, where cutting is not safe.
 SPACE_RUN = r"[\s\x{1c}-\x{1f}\x{85}\pZ] ([\s\x{1c}-\x{1f}\x{85}\pZ]|$)"
-# The end of a run of letters before ASCII punctuation.
-WORD_END = re.compile(r"(?<=[^\W\d_])(?=[!-/:-@\[-`{-~])")
-# Strings remembered per worker, of about 150 bytes each.  Parts cost more to
-# encode again than pieces do.
-MAX_PIECES = 250_000
+# A letter and the ASCII punctuation after it.
+WORD_END = r"(\pL)([!-/:-@\[-`{-~])"
+# Marks where pieces are cut; a piece that holds it stays whole.
+CUT = "\0"
+# Parts remembered per worker, of about 40 bytes each.
 MAX_PARTS = 800_000
+# Parts to encode at once; the tokenizer's answers take far more memory than the ids.
+PARTS_AT_ONCE = 20_000
 # Bytes of text to encode at once: more bytes repeat more of their pieces.
 SLICE_BYTES = 8_000_000
 
@@ -42,71 +44,73 @@ def strings(array: pa.Array) -> list[str | None]:
     return array.to_numpy(zero_copy_only=False).tolist()
 
 
-class _Numbers(dict):
-    """Number of each string; an unknown one gets the next number."""
-
-    def __missing__(self, text: str) -> int:
-        self[text] = number = len(self)
-        return number
-
-
 class _Known:
-    """Ids of numbered strings, kept in one flat array."""
+    """Ids of distinct strings, kept in a few flat arrays."""
 
     def __init__(self):
-        self.numbers = _Numbers()
+        self.strings = pa.array([], pa.string())
         self.begin = np.zeros(1, np.int64)
         self.flat = np.zeros(0, np.uint32)
 
-    def new(self) -> list[str]:
-        """Strings that have a number but no ids yet."""
-        return list(islice(self.numbers, len(self.begin) - 1, None))
-
-    def add(self, sizes: np.ndarray, ids: np.ndarray) -> None:
+    def add(self, new: pa.Array, sizes: np.ndarray, ids: np.ndarray) -> None:
+        self.strings = pa.concat_arrays([self.strings, new])
         self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum(sizes)])
         self.flat = np.concatenate([self.flat, ids])
 
-    def sizes(self, numbers: np.ndarray) -> np.ndarray:
-        return self.begin[numbers + 1] - self.begin[numbers]
 
-    def ids(self, numbers: np.ndarray) -> np.ndarray:
-        size = self.sizes(numbers)
-        ends = np.cumsum(size)
-        total = int(ends[-1]) if len(ends) else 0
-        return self.flat[np.repeat(self.begin[numbers] - ends + size, size) + np.arange(total)]
+def _gather(flat: np.ndarray, begin: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The listed runs of ``flat`` one after another, and where each begins.
+
+    Run i is ``flat[begin[i]:begin[i + 1]]``.
+    """
+    size = begin[runs + 1] - begin[runs]
+    starts = np.concatenate([[0], np.cumsum(size)])
+    at = np.repeat(begin[runs] - starts[:-1], size)
+    at += np.arange(len(at))
+    return flat[at], starts
 
 
 class Encoder:
-    """Encodes texts; remembers the ids of pieces and of their parts."""
+    """Encodes texts; remembers the ids of the parts that their pieces have."""
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         names = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = re.compile("|".join(map(re.escape, names)) or r"(?!)")
-        self.pieces, self.parts = _Known(), _Known()
-
-    def _learn(self) -> None:
-        """Encode the new pieces by way of their distinct parts."""
-        cut = [[piece] if self.special.search(piece) else WORD_END.split(piece) for piece in self.pieces.new()]
-        of = np.fromiter(map(self.parts.numbers.__getitem__, chain.from_iterable(cut)), np.int64)
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(self.parts.new(), add_special_tokens=False)]
-        self.parts.add(np.fromiter(map(len, found), np.int64, len(found)),
-                       np.fromiter(chain.from_iterable(found), np.uint32))
-        ends = np.cumsum(np.fromiter(map(len, cut), np.int64, len(cut)))
-        sizes = np.diff(np.concatenate([[0], np.cumsum(self.parts.sizes(of))])[np.concatenate([[0], ends])])
-        self.pieces.add(sizes, self.parts.ids(of))
+        self.whole = "|".join(map(re.escape, [*names, CUT]))
+        self.parts = _Known()
+
+    def _cut(self, pieces: pa.Array) -> pa.ListArray:
+        """Parts of each piece; one with a special name stays whole."""
+        marked = pc.replace_substring_regex(pieces, WORD_END, rf"\1{CUT}\2")
+        whole = pc.match_substring_regex(pieces, self.whole)
+        cut = pc.split_pattern(marked, CUT)
+        if pc.any(whole).as_py():
+            cut = pa.array([[p.as_py()] if w.as_py() else c.as_py()
+                            for p, w, c in zip(pieces, whole, cut, strict=True)], cut.type)
+        return cut
+
+    def _numbers(self, parts: pa.Array) -> np.ndarray:
+        """Places of distinct parts among the known ones; new ones are encoded."""
+        if len(self.parts.strings) > MAX_PARTS:
+            self.parts = _Known()
+        found = pc.index_in(parts, value_set=self.parts.strings)
+        new = parts.filter(found.is_null())
+        numbers = found.fill_null(0).to_numpy().astype(np.int64)
+        numbers[found.is_null().to_numpy(zero_copy_only=False)] = len(self.parts.strings) + np.arange(len(new))
+        for at in range(0, len(new), PARTS_AT_ONCE):
+            some = new.slice(at, PARTS_AT_ONCE)
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(strings(some), add_special_tokens=False)]
+            self.parts.add(some, np.fromiter(map(len, ids), np.int64, len(ids)),
+                           np.fromiter(chain.from_iterable(ids), np.uint32))
+        return numbers
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the number of ids of each.
 
         Null and empty texts have no ids.
         """
-        if len(self.pieces.numbers) > MAX_PIECES:
-            self.pieces = _Known()
-        if len(self.parts.numbers) > MAX_PARTS:
-            self.parts = _Known()
         texts = texts.fill_null("")
         cut = pc.split_pattern(texts, " ")
         odd = pc.match_substring_regex(texts, SPACE_RUN)
@@ -115,15 +119,16 @@ class Encoder:
                             for t, o, c in zip(texts, odd, cut, strict=True)], cut.type)
         flat = cut.flatten().dictionary_encode()
         starts = np.asarray(cut.offsets)[:-1] - cut.offsets[0].as_py()
-        codes = np.asarray(flat.indices)
-        distinct = strings(pc.binary_join_element_wise("", flat.dictionary, " "))
-        numbers = np.fromiter(map(self.pieces.numbers.__getitem__, distinct), np.int64)[codes]
         # The first piece of a text has no space before it.
-        numbers[starts] = [self.pieces.numbers[p] for p in strings(flat.take(pa.array(starts)).dictionary_decode())]
-        if self.pieces.new():
-            self._learn()
-        sizes = np.concatenate([[0], np.cumsum(self.pieces.sizes(numbers))])
-        return self.pieces.ids(numbers), np.diff(sizes[np.append(starts, len(numbers))])
+        first = flat.take(pa.array(starts)).dictionary_decode()
+        numbers = np.array(flat.indices, np.int64)
+        numbers[starts] = len(flat.dictionary) + np.arange(len(starts))
+        parts = self._cut(pa.concat_arrays([pc.binary_join_element_wise("", flat.dictionary, " "), first]))
+        distinct = parts.flatten().dictionary_encode()
+        of = self._numbers(distinct.dictionary)[np.asarray(distinct.indices)]
+        ids, begin = _gather(self.parts.flat, self.parts.begin, of)
+        ids, begin = _gather(ids, begin[np.asarray(parts.offsets) - parts.offsets[0].as_py()], numbers)
+        return ids, np.diff(begin[np.append(starts, len(numbers))])
 
 
 _ENCODERS: dict[int, Encoder] = {}

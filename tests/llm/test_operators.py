@@ -5,6 +5,7 @@ import hashlib
 import io
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -277,6 +278,24 @@ def test_cached_encoding_equals_plain_encoding(name):
     assert sizes.tolist() == list(map(len, plain)) and ids.tolist() == [i for p in plain for i in p]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_remembered_words_take_little_memory(name):
+    encoder = Encoder(open(tokenizer_path(name), encoding="utf-8").read())
+    words = [f"{i:x}".translate(str.maketrans("0123456789", "ghijklmnop")) for i in range(2**20, 2**20 + 60_000)]
+    texts = [*(" ".join(words[i::100]) for i in range(100)), "zero\0end, it's. a\0<|endoftext|>b", "\0 x,\0 (y)", None]
+    tracemalloc.start()
+    try:
+        ids, sizes = encoder.encode(pa.array(texts))
+        held = tracemalloc.get_traced_memory()[0] - ids.nbytes - sizes.nbytes
+    finally:
+        tracemalloc.stop()
+    assert held < 60 * len(words)
+    again, _ = encoder.encode(pa.array(texts))  # now from memory
+    fresh = [e.ids for e in Tokenizer.from_file(tokenizer_path(name)).encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    assert sizes.tolist() == list(map(len, fresh))
+    assert ids.tolist() == again.tolist() == [i for own in fresh for i in own]
+
+
 @pytest.mark.parametrize(("path", "expected"), [
     ("/lake/x", "/lake/x"), ("file:///lake/x", "file:///lake/x"), ("s3a://lake/x y", "s3://lake/x y"),
     ("s3n://lake/x", "s3://lake/x"), ("s3://lake/x", "s3://lake/x"), ("gs://lake/x", "gs://lake/x"),
