@@ -3,7 +3,7 @@
 A vector is turned by a fixed rotation and its signs are kept as one bit each; what
 the signs miss is coded the same way again, ``LAYERS`` times.  Beside each code stands
 its alignment with the vector.  The alignments times inner products of code and
-query, which are counts of common bits, estimate a score.  What no code covers has a known
+query, which are sums over the bits that are set, estimate a score.  What no code covers has a known
 length, so by the Cauchy-Schwarz inequality the true score lies within a known
 distance of the estimate, always.  Only candidates whose interval reaches into the
 wanted range are scored, in integers.  No row is lost to the codes.
@@ -70,25 +70,21 @@ def encode(vectors: np.ndarray) -> Codes:
 def score_intervals(codes: Codes, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Least and greatest possible inner product of each query with each vector.
 
-    A turned query is rounded to ``QUERY_BITS`` bits a component, so that its inner
-    product with a code is a weighted sum of common-bit counts.
+    A turned query is rounded to ``QUERY_BITS`` bits a component, so that its sum over
+    the bits of a code is a whole number, which one matrix product finds exactly for
+    all queries and codes.
     """
     size = queries.shape[1]
     turned = queries @ rotation(size)
     least = turned.min(1, keepdims=True)
     step = np.maximum((turned.max(1, keepdims=True) - least) / ((1 << QUERY_BITS) - 1), 1e-12)
-    whole = np.rint((turned - least) / step).astype(np.uint8)
+    whole = np.rint((turned - least) / step)
     rounding = np.linalg.norm(turned - (least + step * whole), axis=1)
-    planes = [np.packbits((whole >> b) & 1, axis=1, bitorder="little").view(np.uint64) for b in range(QUERY_BITS)]
     total = (least + step * whole).sum(1)
 
-    shape = (len(queries), codes.bits.shape[1])
-    middle = np.zeros(shape)
+    middle = np.zeros((len(queries), codes.bits.shape[1]))
     for bits, alignment in zip(codes.bits, codes.alignments):
-        common = np.zeros(shape)
-        for b, plane in enumerate(planes):
-            for word in range(bits.shape[1]):
-                common += np.bitwise_count(plane[:, None, word] & bits[None, :, word]) * float(1 << b)
+        common = whole @ np.unpackbits(bits.view(np.uint8), axis=1, bitorder="little").T.astype(float)
         ones = np.bitwise_count(bits).sum(1)
         # A code's unit vector has +1 where its bit is set and -1 elsewhere, over the root of the size.
         inner = (2 * (least * ones + step * common) - total[:, None]) / size ** 0.5
@@ -145,6 +141,18 @@ class Block(NamedTuple):
                          array("alignments", np.float64).reshape(LAYERS, n), array("rest", np.float64)))
 
 
+def _pair_intervals(codes: Codes, ids: np.ndarray, queries: np.ndarray):
+    """Yield some rows at a time and their score intervals, which are found once
+    for all rows that share an id and so a query."""
+    _, first, query = np.unique(ids, return_index=True, return_inverse=True)
+    for at in range(0, len(first), ANCHORS_AT_ONCE):
+        low, high = score_intervals(codes, queries[first[at:at + ANCHORS_AT_ONCE]])
+        rows = np.flatnonzero((query >= at) & (query < at + ANCHORS_AT_ONCE))
+        for some in range(0, len(rows), ANCHORS_AT_ONCE):
+            part = rows[some:some + ANCHORS_AT_ONCE]
+            yield part, low[query[part] - at], high[query[part] - at]
+
+
 def _reached(least: np.ndarray, wanted: np.ndarray, count: int) -> np.ndarray:
     """For each row a bound that at least ``count`` of the ``wanted`` scores reach
     for certain; a greatest possible score below it can't be among the first."""
@@ -212,9 +220,8 @@ def mine_hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int =
         out = []
         ids, labels, positive, score = (np.asarray(anchors.column(c)) for c in ("vec_id", "label", "positive_id", "positive_score"))
         queries = matrix(anchors.column("vector").combine_chunks(), size)
-        for at in range(0, len(ids), ANCHORS_AT_ONCE):
-            part = slice(at, at + ANCHORS_AT_ONCE)
-            low, high = score_intervals(block.codes, queries[part])
+        # An anchor's intervals serve all of its positives.
+        for part, low, high in _pair_intervals(block.codes, ids, queries):
             bottom, top = least_percent * score[part, None], most_percent * score[part, None]
             other = labels[part, None] != block.labels
             sure = other & (100 * low >= bottom) & (100 * high <= top)

@@ -64,3 +64,17 @@ def test_nothing_to_search_gives_no_negatives(spark):
     assert negatives.mine_hard_negatives(none, none).count() == 0
     assert negatives.mine_hard_negatives(one, none).count() == 0
     assert negatives.mine_hard_negatives(one, one).count() == 0
+
+
+def test_positives_of_an_anchor_share_its_intervals(monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = np.rint(rng.normal(0, 32, (300, 64))).astype(np.int64)
+    ids = rng.permutation(np.repeat(np.arange(100), 5))
+    codes, searched, intervals = negatives.encode(rows), [], negatives.score_intervals
+    monkeypatch.setattr(negatives, "score_intervals", lambda c, q: (searched.append(len(q)), intervals(c, q))[1])
+    seen = []
+    for part, low, high in negatives._pair_intervals(codes, ids, rows[ids]):
+        scores = rows[ids[part]] @ rows.T
+        assert (low <= scores).all() and (scores <= high).all()
+        seen += part.tolist()
+    assert sorted(seen) == list(range(500)) and sum(searched) == 100
