@@ -1,9 +1,9 @@
 """Hard negatives for contrastive training, found with rotated one-bit codes.
 
 A vector is turned by a fixed rotation and its signs are kept as one bit each; what
-the signs miss is coded the same way again, ``LAYERS`` times.  Beside each code stands
-its alignment with the vector.  The alignments times inner products of code and
-query, which are sums over the bits that are set, estimate a score.  What no code covers has a known
+the signs miss is turned and coded the same way again, ``LAYERS`` times.  Beside each
+code stands its alignment with the vector.  The alignments times inner products of
+code and query estimate a score.  What no code covers has a known
 length, so by the Cauchy-Schwarz inequality the true score lies within a known
 distance of the estimate, always.  Only candidates whose interval reaches into the
 wanted range are scored, in integers.  No row is lost to the codes.
@@ -21,11 +21,10 @@ from pyspark.sql import functions as F
 
 from alfaflow.llm.staging import stage
 
-LAYERS = 4
-QUERY_BITS = 8
+LAYERS = 8
 ROWS_PER_BLOCK = 4096
 ANCHORS_PER_BLOCK = 1024
-ANCHORS_AT_ONCE = 64
+ANCHORS_AT_ONCE = 256
 # Share of a vector's length that rounding could add to an error.
 SLACK = 1e-9
 
@@ -56,9 +55,10 @@ class Codes(NamedTuple):
 def encode(vectors: np.ndarray) -> Codes:
     """Codes of integer vectors whose size is a multiple of 64."""
     size = vectors.shape[1]
-    rest = vectors @ rotation(size)
+    rest = vectors.astype(float)
     bits, alignments = [], []
     for _ in range(LAYERS):
+        rest = rest @ rotation(size)
         signs = rest >= 0
         bits.append(np.packbits(signs, axis=1, bitorder="little").view(np.uint64))
         alignments.append(np.abs(rest).sum(1) / size ** 0.5)
@@ -70,28 +70,19 @@ def encode(vectors: np.ndarray) -> Codes:
 def score_intervals(codes: Codes, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Least and greatest possible inner product of each query with each vector.
 
-    A turned query is rounded to ``QUERY_BITS`` bits a component, so that its sum over
-    the bits of a code is a whole number, which one matrix product finds exactly for
-    all queries and codes.
+    One matrix product in single precision sums the estimates of all codes.
     """
     size = queries.shape[1]
-    turned = queries @ rotation(size)
-    least = turned.min(1, keepdims=True)
-    step = np.maximum((turned.max(1, keepdims=True) - least) / ((1 << QUERY_BITS) - 1), 1e-12)
-    whole = np.rint((turned - least) / step)
-    rounding = np.linalg.norm(turned - (least + step * whole), axis=1)
-    total = (least + step * whole).sum(1)
-
-    middle = np.zeros((len(queries), codes.bits.shape[1]))
+    turned, signs = [queries.astype(float)], []
     for bits, alignment in zip(codes.bits, codes.alignments):
-        common = whole @ np.unpackbits(bits.view(np.uint8), axis=1, bitorder="little").T.astype(float)
-        ones = np.bitwise_count(bits).sum(1)
+        turned.append(turned[-1] @ rotation(size))
         # A code's unit vector has +1 where its bit is set and -1 elsewhere, over the root of the size.
-        inner = (2 * (least * ones + step * common) - total[:, None]) / size ** 0.5
-        middle += alignment * inner
-    # The rest is orthogonal to the last code, so that part of the query can't meet it.
-    free = np.sqrt(np.maximum((queries.astype(float) ** 2).sum(1)[:, None] - (np.abs(inner) - rounding[:, None]).clip(0) ** 2, 0))
-    width = codes.rest * free * (1 + SLACK) + rounding[:, None] * codes.alignments.sum(0) + SLACK * (1 + np.abs(middle))
+        scale = (alignment / size ** 0.5).astype(np.float32)[:, None]
+        signs.append(np.where(np.unpackbits(bits.view(np.uint8), axis=1, bitorder="little"), scale, -scale))
+    middle = np.hstack(turned[1:]).astype(np.float32) @ np.hstack(signs).T
+    # Twice what single precision could add to an error of the sum.
+    rounding = size * LAYERS * 2.0 ** -23 * codes.alignments.sum(0)
+    width = np.outer(np.linalg.norm(turned[0], axis=1), codes.rest + rounding).astype(np.float32)
     return middle - width, middle + width
 
 
@@ -140,17 +131,22 @@ class Block(NamedTuple):
                    Codes(array("bits", np.uint64).reshape(LAYERS, n, size // 64),
                          array("alignments", np.float64).reshape(LAYERS, n), array("rest", np.float64)))
 
+    def labelled(self, label: int) -> Block:
+        """The vectors of one label."""
+        rows = np.flatnonzero(self.labels == label)
+        bits, alignments, rest = self.codes
+        return Block(self.ids[rows], self.labels[rows], self.vectors[rows], Codes(bits[:, rows], alignments[:, rows], rest[rows]))
+
 
 def _pair_intervals(codes: Codes, ids: np.ndarray, queries: np.ndarray):
-    """Yield some rows at a time and their score intervals, which are found once
-    for all rows that share an id and so a query."""
-    _, first, query = np.unique(ids, return_index=True, return_inverse=True)
+    """Yield the rows that share an id, and so a query, with the one row of score
+    intervals that holds for all of them."""
+    _, first, counts = np.unique(ids, return_index=True, return_counts=True)
+    groups = np.split(np.argsort(ids, kind="stable"), np.cumsum(counts)[:-1])
     for at in range(0, len(first), ANCHORS_AT_ONCE):
         low, high = score_intervals(codes, queries[first[at:at + ANCHORS_AT_ONCE]])
-        rows = np.flatnonzero((query >= at) & (query < at + ANCHORS_AT_ONCE))
-        for some in range(0, len(rows), ANCHORS_AT_ONCE):
-            part = rows[some:some + ANCHORS_AT_ONCE]
-            yield part, low[query[part] - at], high[query[part] - at]
+        for i, part in enumerate(groups[at:at + ANCHORS_AT_ONCE]):
+            yield part, low[[i]], high[[i]]
 
 
 def _reached(least: np.ndarray, wanted: np.ndarray, count: int) -> np.ndarray:
@@ -205,14 +201,16 @@ def mine_hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int =
         out = []
         ids, labels = (np.asarray(anchors.column(c)) for c in ("vec_id", "label"))
         queries = matrix(anchors.column("vector").combine_chunks(), size)
-        for at in range(0, len(ids), ANCHORS_AT_ONCE):
-            part = slice(at, at + ANCHORS_AT_ONCE)
-            low, high = score_intervals(block.codes, queries[part])
-            fits = (labels[part, None] == block.labels) & (ids[part, None] != block.ids)
-            anchor, row = np.nonzero(fits & (high >= _reached(low, fits, positives)))
-            scores = np.einsum("ij,ij->i", queries[part][anchor], block.vectors[row])
-            first = best(anchor, scores, block.ids[row], positives)
-            out.append((ids[part][anchor[first]], block.ids[row[first]], scores[first]))
+        for label in np.unique(labels):
+            same, rows = np.flatnonzero(labels == label), block.labelled(label)
+            for at in range(0, len(same), ANCHORS_AT_ONCE):
+                part = same[at:at + ANCHORS_AT_ONCE]
+                low, high = score_intervals(rows.codes, queries[part])
+                fits = ids[part, None] != rows.ids
+                anchor, row = np.nonzero(fits & (high >= _reached(low, fits, positives)))
+                scores = np.einsum("ij,ij->i", queries[part][anchor], rows.vectors[row])
+                first = best(anchor, scores, rows.ids[row], positives)
+                out.append((ids[part][anchor[first]], rows.ids[row[first]], scores[first]))
         return pa.table([np.concatenate(c) for c in zip(*out)], names=["anchor_id", "positive_id", "positive_score"])
 
     def within(block: Block, anchors: pa.Table) -> pa.Table:
@@ -220,19 +218,23 @@ def mine_hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int =
         out = []
         ids, labels, positive, score = (np.asarray(anchors.column(c)) for c in ("vec_id", "label", "positive_id", "positive_score"))
         queries = matrix(anchors.column("vector").combine_chunks(), size)
-        # An anchor's intervals serve all of its positives.
         for part, low, high in _pair_intervals(block.codes, ids, queries):
-            bottom, top = least_percent * score[part, None], most_percent * score[part, None]
-            other = labels[part, None] != block.labels
-            sure = other & (100 * low >= bottom) & (100 * high <= top)
-            maybe = other & (100 * high >= bottom) & (100 * low <= top) & (high >= _reached(low, sure, negatives))
-            pair, row = np.nonzero(maybe)
-            scores = np.einsum("ij,ij->i", queries[part][pair], block.vectors[row])
-            fits = (100 * scores >= bottom[pair, 0]) & (100 * scores <= top[pair, 0])
-            pair, row, scores = pair[fits], row[fits], scores[fits]
-            first = best(pair, scores, block.ids[row], negatives)
-            pair = pair[first]
-            out.append((ids[part][pair], positive[part][pair], score[part][pair], block.ids[row[first]], scores[first]))
+            bottom, top = least_percent * score[part], most_percent * score[part]
+            row = np.flatnonzero((labels[part[0]] != block.labels) & (100 * high[0] >= bottom.min()))
+            low, high = low[:, row], high[:, row]
+            sure = (100 * low >= bottom[:, None]) & (100 * high <= top[:, None])
+            maybe = (100 * high >= bottom[:, None]) & (100 * low <= top[:, None])
+            row = row[(maybe & (high >= _reached(low, sure, negatives))).any(0)]
+            scores = block.vectors[row] @ queries[part[0]]
+            order = np.lexsort((block.ids[row], -scores))
+            row, scores = row[order], scores[order]
+            # In this order each positive's range is one run of rows.
+            start = np.searchsorted(-100 * scores, -top)
+            end = np.searchsorted(-100 * scores, -bottom, side="right")
+            n = np.clip(end - start, 0, negatives)
+            pair = np.repeat(part, n)
+            place = np.arange(len(pair)) + np.repeat(start - np.cumsum(n) + n, n)
+            out.append((ids[pair], positive[pair], score[pair], block.ids[row[place]], scores[place]))
         return pa.table([np.concatenate(c) for c in zip(*out)],
                         names=["anchor_id", "positive_id", "positive_score", "negative_id", "negative_score"])
 

@@ -58,6 +58,16 @@ def test_scores_lie_within_their_intervals():
     assert np.median((high - low)[3:, 3:] / np.outer(lengths[:37], lengths)) < 0.5
 
 
+@pytest.mark.parametrize("largest", [40, 2 ** 24])
+def test_intervals_are_narrow_enough_to_rule_out_most_rows(largest):
+    rows = np.random.default_rng(4).integers(-largest, largest, (400, 64), endpoint=True)
+    low, high = negatives.score_intervals(negatives.encode(rows), rows[:50])
+    scores = rows[:50] @ rows.T
+    assert (low <= scores).all() and (scores <= high).all()
+    lengths = np.linalg.norm(rows, axis=1)
+    assert np.median((high - low) / np.outer(lengths[:50], lengths)) < 0.05
+
+
 def test_nothing_to_search_gives_no_negatives(spark):
     none = spark.createDataFrame([], ROWS)
     one = spark.createDataFrame([(1, 1, [1, 2], "x"), (2, 2, [1, 1], "x")], ROWS)
