@@ -116,6 +116,21 @@ def test_a_run_leaves_silver_tables_that_others_read(spark, name):
     assert len(held.collect()) == held.count()
 
 
+def test_gold_builds_side_by_side_leave_each_others_tables(spark):
+    from alfaflow import jobs as job_functions
+    from alfaflow.concurrent import run_all
+    from alfaflow.plans.layers import gold_path
+    source = data_dir("sf0.001")
+    held = job_functions.gold_meta_vs_resultado(spark, source)
+    job_functions.silver_layer_build(spark, source)
+    builds = run_all({str(i): lambda: job_functions.gold_layer_build(spark, source, reuse_silver=True).collect() for i in range(3)})
+    assert builds["0"] == builds["1"] == builds["2"]
+    newest = spark.read.parquet(gold_path(spark, job_functions._lake(spark, source).gold, "meta_vs_resultado"))
+    assert newest.count() == len(held.collect()) == {r["tabela"]: r["linhas"] for r in builds["0"]}["gold.meta_vs_resultado"]
+    assert not set(newest.inputFiles()) & set(held.inputFiles())
+    assert newest.exceptAll(held).count() == 0
+
+
 def test_missing_event_queue_gives_an_empty_event_table(spark, scratch_dir):
     from alfaflow import jobs as job_functions
     source = data_dir("sf0.001")
